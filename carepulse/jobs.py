@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carepulse.plans import bundles, cms111, staging
-from carepulse.sources.tables import read_raw
+from carepulse.operators import checks
+from carepulse.plans import bundles, cms111, diagnostics, quality, staging
+from carepulse.sources.tables import read_raw, read_table
 from carepulse.warehouse import Warehouse
 
 
@@ -145,3 +146,117 @@ def cms111_measure(spark: SparkSession, folder: str) -> DataFrame:
 
 def cms111_facility_medians(spark: SparkSession, folder: str) -> DataFrame:
     return cms111.cms111_facility_medians(_wh(spark, folder).cms111_measure)
+
+
+# CMS122 diagnostics
+def _measure_snapshot(spark: SparkSession, folder: str) -> Warehouse:
+    """Marts written once, so every diagnostic reads the same snapshot."""
+    wh = _wh(spark, folder)
+    return wh.snapshot(f"{wh.scratch}/marts", ("dim_patient", "fact_encounter", "fact_observation", "cms122_measure"))
+
+
+def cms122_cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _measure_snapshot(spark, folder)
+    return diagnostics.cohort_funnel(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
+
+
+def cms122_numerator_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.numerator_breakdown(_wh(spark, folder).cms122_measure)
+
+
+def cms122_hba1c_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.hba1c_distribution(_wh(spark, folder).cms122_measure)
+
+
+def cms122_hba1c_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.hba1c_histogram(spark, _wh(spark, folder).cms122_measure)
+
+
+def cms122_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.measure_rate(_wh(spark, folder).cms122_measure)
+
+
+def cms122_scenario_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return diagnostics.scenario_rates(spark, diagnostics.measure_rate(_wh(spark, folder).cms122_measure))
+
+
+def cms122_denominator_audit(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _measure_snapshot(spark, folder)
+    return diagnostics.denominator_audit(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
+
+
+def cms122_numerator_audit(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _measure_snapshot(spark, folder)
+    return diagnostics.numerator_audit(wh.cms122_measure, wh.cms122_candidates)
+
+
+def cms122_diagnostics_report(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _measure_snapshot(spark, folder)
+    measure = wh.cms122_measure
+    return diagnostics.diagnostics_report(
+        diagnostics.cohort_funnel(wh.dim_patient, wh.fact_encounter, measure, wh.start, wh.end),
+        diagnostics.numerator_breakdown(measure),
+        diagnostics.hba1c_distribution(measure),
+        diagnostics.measure_rate(measure),
+        diagnostics.denominator_audit(wh.dim_patient, wh.fact_encounter, measure, wh.start, wh.end),
+        diagnostics.numerator_audit(measure, wh.cms122_candidates),
+    )
+
+
+# data quality
+def _staging_models(wh: Warehouse) -> dict[str, DataFrame]:
+    return {name: getattr(wh, name) for name in staging.STAGING_MODELS}
+
+
+def value_set_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.value_set_one_to_one(read_table(spark, folder, "value_sets"))
+
+
+def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_key_report(_staging_models(_wh(spark, folder)))
+
+
+def not_null_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.not_null_report(_staging_models(_wh(spark, folder)))
+
+
+def accepted_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.accepted_values_report(_staging_models(_wh(spark, folder)))
+
+
+def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_reference_report(_staging_models(_wh(spark, folder)))
+
+
+def staging_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.staging_schema_tests(_staging_models(_wh(spark, folder)))
+
+
+def mart_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    snap = wh.snapshot(f"{wh.scratch}/marts")
+    return quality.mart_schema_tests({name: getattr(snap, name) for name in Warehouse.MART_TABLES})
+
+
+def implausible_hba1c_check(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.implausible_hba1c_check(_wh(spark, folder).stg_observation)
+
+
+def raw_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw gate results; :func:`carepulse.operators.checks.gate` turns them into a stop."""
+    return quality.raw_checkpoint(read_raw(spark, folder, "raw_bundles"))
+
+
+def staging_clinical_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.staging_clinical_checkpoint(_wh(spark, folder).stg_observation)
+
+
+def check_suite_summary(spark: SparkSession, folder: str, suite: str = "raw") -> DataFrame:
+    """Pass/fail summary of one suite: 'raw', 'staging_clinical', 'staging_schema' or 'mart_schema'."""
+    runners = {
+        "raw": raw_checkpoint,
+        "staging_clinical": staging_clinical_checkpoint,
+        "staging_schema": staging_schema_tests,
+        "mart_schema": mart_schema_tests,
+    }
+    return checks.suite_summary(runners[suite](spark, folder), suite)
