@@ -9,11 +9,20 @@ collected to the driver.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepulse.operators import checks
-from carepulse.plans import bundles, cms111, diagnostics, quality, staging
-from carepulse.sources.tables import read_raw, read_table
+from carepulse.operators.supersede import supersession_flags
+from carepulse.plans import bundles, cms111, diagnostics, quality, refresh, staging
+from carepulse.sources import ingest, terminology
+from carepulse.sources import landing as lf
+from carepulse.sources import manifest as mf
+from carepulse.sources.ingest import LoadContext, run_feed, stores_under
+from carepulse.sources.tables import read_raw, read_table, table_path, workspace
+from carepulse.streaming import ingest_stream
 from carepulse.warehouse import Warehouse
 
 
@@ -260,3 +269,143 @@ def check_suite_summary(spark: SparkSession, folder: str, suite: str = "raw") ->
         "mart_schema": mart_schema_tests,
     }
     return checks.suite_summary(runners[suite](spark, folder), suite)
+
+
+# landing, ingestion and manifest
+def _landing(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "landing_files")
+
+
+def _earlier_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {feed: read_raw(spark, folder, table) for feed, (table, _) in lf.RAW_TABLES.items()}
+
+
+def _context(spark: SparkSession, load_id: str | None = None) -> LoadContext:
+    return LoadContext(
+        load_id=load_id or f"load-{uuid.uuid4()}",
+        load_time=mf.now(),
+        user=spark.sparkContext.sparkUser(),
+        role=DEFAULT_ROLE,
+    )
+
+
+DEFAULT_ROLE = "LOADER_ROLE"
+
+
+def route_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    return lf.route_files(_landing(spark, folder))
+
+
+def stage_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    return lf.stage_metadata(spark, _landing(spark, folder))
+
+
+def new_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    return lf.new_files(lf.route_files(_landing(spark, folder)), _earlier_raw(spark, folder))
+
+
+def _classified_new(spark: SparkSession, folder: str) -> DataFrame:
+    routed = lf.route_files(_landing(spark, folder), with_content=True)
+    return lf.classify(lf.new_files(routed, _earlier_raw(spark, folder)))
+
+
+def quarantine_unparsable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected new files, written to a quarantine table and read back."""
+    path = f"{workspace(spark, 'quarantine')}/quarantine"
+    lf.quarantine_rows(_classified_new(spark, folder)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_file_results(spark: SparkSession, folder: str) -> DataFrame:
+    routed = lf.route_files(_landing(spark, folder))
+    new = lf.new_files(routed, _earlier_raw(spark, folder))
+    rejected = lf.quarantine_rows(_classified_new(spark, folder))
+    return lf.file_results(routed, new, rejected)
+
+
+def manifest_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    return mf.current_state(read_table(spark, folder, "load_manifest"))
+
+
+def failed_load_errors(spark: SparkSession, folder: str) -> DataFrame:
+    return mf.failed_load_errors(read_table(spark, folder, "load_manifest"))
+
+
+def _ingest_one(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    ws = workspace(spark, f"ingest-{feed}")
+    stores = stores_under(ws, _earlier_raw(spark, folder))
+    ctx = _context(spark)
+    run_feed(spark, _landing(spark, folder), stores[feed], ctx, f"{ws}/load_manifest", f"{ws}/quarantine")
+    return stores[feed].loaded_by(spark, ctx.load_id)
+
+
+def ingest_patient_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, "patient")
+
+
+def ingest_organization_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, "organization")
+
+
+def ingest_practitioner_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return _ingest_one(spark, folder, "practitioner")
+
+
+def run_ingestion(spark: SparkSession, folder: str) -> DataFrame:
+    """One run over all feeds; returns the manifest rows it wrote."""
+    ws = workspace(spark, "ingestion")
+    ctx = _context(spark)
+    ingest.run_ingestion(
+        spark, _landing(spark, folder), stores_under(ws, _earlier_raw(spark, folder)), ctx,
+        f"{ws}/load_manifest", f"{ws}/quarantine",
+    )
+    return mf.read_manifest(spark, f"{ws}/load_manifest").where(F.col("load_id") == ctx.load_id)
+
+
+def stream_ingest_patient_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """The patient feed as a stream over the landing listing; returns the rows it loaded."""
+    ws = workspace(spark, "stream-ingest")
+    store = stores_under(ws, _earlier_raw(spark, folder))["patient"]
+    files = ingest_stream.listing_stream(spark, table_path(folder, "landing_files"))
+    return ingest_stream.run_patient_stream(
+        spark, files, store, _context(spark), f"{ws}/load_manifest", f"{ws}/quarantine", f"{ws}/checkpoint"
+    )
+
+
+def _supersede(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    table, key = lf.RAW_TABLES[feed]
+    path = f"{workspace(spark, 'supersede')}/{table}_supersession"
+    flags = supersession_flags(read_raw(spark, folder, table), key, refresh.ENTITY_TYPES[feed])
+    flags.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def supersede_organization_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return _supersede(spark, folder, "organization")
+
+
+def supersede_practitioner_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return _supersede(spark, folder, "practitioner")
+
+
+def load_terminology(spark: SparkSession, folder: str) -> DataFrame:
+    """Store both terminology seeds as all-text tables; report their row counts."""
+    paths = terminology.write_terminology(
+        read_table(spark, folder, "value_sets"), read_table(spark, folder, "code_systems"),
+        workspace(spark, "terminology"),
+    )
+    return terminology.table_counts({name: spark.read.parquet(p) for name, p in paths.items()})
+
+
+def rebuild_marts(spark: SparkSession, folder: str) -> DataFrame:
+    wh = _wh(spark, folder)
+    return refresh.rebuild_marts(spark, wh, f"{wh.scratch}/marts")
+
+
+def orchestrated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    ws = workspace(spark, "refresh")
+    steps = refresh.orchestrated_refresh(
+        spark, _landing(spark, folder), stores_under(ws, _earlier_raw(spark, folder)), _context(spark),
+        read_table(spark, folder, "value_sets"), read_table(spark, folder, "code_systems"), ws,
+    )
+    return spark.createDataFrame(steps, "step string, status string")
