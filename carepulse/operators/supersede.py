@@ -13,21 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carepulse.functions import fhir
-
 
 def parsed_document(raw: DataFrame) -> Column:
     """The raw document as a variant; NULL when it is not valid JSON."""
     return F.try_parse_json(F.col("raw_bundle"))
 
 
-def entity_ids(doc: Column, resource_type: str) -> Column:
+# Only the fields supersession needs; the JSON reader skips everything else
+# without building the rest of the document.
+_ENTRY_IDS_SCHEMA = "struct<entry: array<struct<resource: struct<resourceType: string, id: string>>>>"
+
+
+def entity_ids(raw_bundle: Column, resource_type: str) -> Column:
     """Distinct ids of the top-level entries whose ``resourceType`` is exactly ``resource_type``."""
-    entries = fhir.items(doc, "$.entry")
-    chosen = F.filter(entries, lambda e: fhir.text(e, "$.resource.resourceType") == resource_type)
-    return F.array_distinct(
-        F.filter(F.transform(chosen, lambda e: fhir.text(e, "$.resource.id")), lambda i: i.isNotNull())
-    )
+    doc = F.from_json(raw_bundle, _ENTRY_IDS_SCHEMA)
+    chosen = F.filter(doc["entry"], lambda e: e["resource"]["resourceType"] == resource_type)
+    ids = F.transform(chosen, lambda e: e["resource"]["id"])
+    return F.array_distinct(F.filter(ids, lambda i: i.isNotNull()))
 
 
 def load_times(raw: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def entity_rows(raw: DataFrame, key: str, resource_type: str) -> DataFrame:
     repeated copies collapse in the distinct, which shuffles only ids.
     """
     ids = raw.select(
-        key, "load_id", F.explode(entity_ids(parsed_document(raw), resource_type)).alias("entity_id")
+        key, "load_id", F.explode(entity_ids(F.col("raw_bundle"), resource_type)).alias("entity_id")
     )
     return ids.distinct()
 
@@ -55,7 +57,10 @@ def supersession_flags(raw: DataFrame, key: str, resource_type: str) -> DataFram
     load time with it.  Only narrow id rows take part in the shuffles.
     """
     times = load_times(raw)
-    ents = entity_rows(raw, key, resource_type).join(times, "load_id")
+    # The narrow id table feeds both the per-entity maximum and the join back;
+    # a reliable checkpoint (in spark.checkpoint.dir) parses documents once
+    # and cuts the lineage back to the raw scan.
+    ents = entity_rows(raw, key, resource_type).join(times, "load_id").checkpoint()
     latest = ents.groupBy("entity_id").agg(F.max("load_time").alias("latest_load_time"))
     flagged = (
         ents.join(latest, "entity_id")

@@ -16,7 +16,11 @@ from carepulse.functions import fhir
 from carepulse.functions.time import minutes_between
 from carepulse.plans.bundles import resources_of
 
-R = F.col("resource")
+
+
+def _res() -> Column:
+    """The resource variant column of an entry row."""
+    return F.col("resource")
 
 # LOINC codes that flag an observation as an HbA1c result in staging.
 HBA1C_LOINC_CODES = ["4548-4", "17856-6", "59261-8"]
@@ -26,7 +30,7 @@ ACTIVE_CLINICAL_STATUSES = ["active", "recurrence", "relapse"]
 
 
 def _cc(path: str, field: str) -> Column:
-    return fhir.coding(R, path, field)
+    return fhir.coding(_res(), path, field)
 
 
 def _lineage() -> list[Column]:
@@ -50,10 +54,10 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     ``keep_incomplete=True`` keeps such patients with NULLs instead.
     """
     pats = resources_of(entries, "Patient")
-    identifiers = fhir.items(R, "$.identifier")
-    extensions = fhir.items(R, "$.extension")
-    address_ext = fhir.items(R, "$.address[0].extension")
-    telecom = fhir.items(R, "$.telecom")
+    identifiers = fhir.items(_res(), "$.identifier")
+    extensions = fhir.items(_res(), "$.extension")
+    address_ext = fhir.items(_res(), "$.address[0].extension")
+    telecom = fhir.items(_res(), "$.telecom")
 
     def is_mr(x: Column) -> Column:
         return fhir.text(x, "$.type.coding[0].code") == "MR"
@@ -79,7 +83,7 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
         )
         return F.array_max(vals)
 
-    deceased_text = fhir.text(R, "$.deceasedDateTime")
+    deceased_text = fhir.text(_res(), "$.deceasedDateTime")
     rows = pats.where(F.lit(True) if keep_incomplete else complete)
     mrn_col = (
         F.explode_outer(F.when(fhir.non_empty(mrns), mrns))
@@ -87,13 +91,13 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
         else F.explode(mrns)
     )
     return rows.select(
-        fhir.text(R, "$.id").alias("patient_id"),
+        fhir.text(_res(), "$.id").alias("patient_id"),
         mrn_col.alias("medical_record_number"),
-        fhir.text(R, "$.name[0].given[0]").alias("first_name"),
-        fhir.text(R, "$.name[0].family").alias("last_name"),
-        fhir.text(R, "$.name[0].prefix[0]").alias("name_prefix"),
-        fhir.strict_date(fhir.text(R, "$.birthDate")).alias("birth_date"),
-        fhir.text(R, "$.gender").alias("gender"),
+        fhir.text(_res(), "$.name[0].given[0]").alias("first_name"),
+        fhir.text(_res(), "$.name[0].family").alias("last_name"),
+        fhir.text(_res(), "$.name[0].prefix[0]").alias("name_prefix"),
+        fhir.strict_date(fhir.text(_res(), "$.birthDate")).alias("birth_date"),
+        fhir.text(_res(), "$.gender").alias("gender"),
         fhir.greatest_of(
             extensions, _url_contains("us-core-birthsex"), lambda x: fhir.text(x, "$.valueCode")
         ).alias("birth_sex"),
@@ -104,50 +108,50 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
         _cc("$.maritalStatus", "display").alias("marital_status_display"),
         (
             deceased_text.isNotNull()
-            | F.coalesce(fhir.flag(R, "$.deceasedBoolean"), F.lit(False))
+            | F.coalesce(fhir.flag(_res(), "$.deceasedBoolean"), F.lit(False))
         ).alias("is_deceased"),
         deceased_text.try_cast("timestamp").alias("deceased_datetime"),
-        fhir.flag(R, "$.multipleBirthBoolean").alias("is_multiple_birth"),
-        fhir.text(R, "$.address[0].line[0]").alias("address_line_1"),
-        fhir.text(R, "$.address[0].city").alias("city"),
-        fhir.text(R, "$.address[0].state").alias("state"),
-        fhir.text(R, "$.address[0].postalCode").alias("postal_code"),
-        fhir.text(R, "$.address[0].country").alias("country"),
+        fhir.flag(_res(), "$.multipleBirthBoolean").alias("is_multiple_birth"),
+        fhir.text(_res(), "$.address[0].line[0]").alias("address_line_1"),
+        fhir.text(_res(), "$.address[0].city").alias("city"),
+        fhir.text(_res(), "$.address[0].state").alias("state"),
+        fhir.text(_res(), "$.address[0].postalCode").alias("postal_code"),
+        fhir.text(_res(), "$.address[0].country").alias("country"),
         geo("latitude").alias("latitude"),
         geo("longitude").alias("longitude"),
         fhir.greatest_of(
             telecom, lambda x: fhir.text(x, "$.system") == "phone", lambda x: fhir.text(x, "$.value")
         ).alias("phone"),
-        fhir.text(R, "$.meta.profile[0]").alias("fhir_profile"),
-        fhir.sub_document(R, "$.identifier").alias("identifiers_json"),
+        fhir.text(_res(), "$.meta.profile[0]").alias("fhir_profile"),
+        fhir.sub_document(_res(), "$.identifier").alias("identifiers_json"),
         *_lineage(),
     )
 
 
 def stg_encounter(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
     """Finished encounters that list at least one participant, one row per entry."""
-    encs = resources_of(entries, "Encounter").where(fhir.text(R, "$.status") == "finished")
-    participants = fhir.items(R, "$.participant")
+    encs = resources_of(entries, "Encounter").where(fhir.text(_res(), "$.status") == "finished")
+    participants = fhir.items(_res(), "$.participant")
     if not keep_incomplete:
         encs = encs.where(fhir.non_empty(participants))
 
     def is_pprf(p: Column) -> Column:
         return fhir.text(p, "$.type[0].coding[0].code") == "PPRF"
 
-    start_text = fhir.text(R, "$.period.start")
+    start_text = fhir.text(_res(), "$.period.start")
     start = start_text.try_cast("timestamp")
-    end = fhir.instant(R, "$.period.end")
-    class_code = fhir.text(R, "$.class.code")
+    end = fhir.instant(_res(), "$.period.end")
+    class_code = fhir.text(_res(), "$.class.code")
     return encs.select(
-        fhir.text(R, "$.id").alias("encounter_id"),
-        fhir.uuid_ref(R, "$.subject").alias("patient_id"),
-        fhir.text(R, "$.status").alias("status"),
+        fhir.text(_res(), "$.id").alias("encounter_id"),
+        fhir.uuid_ref(_res(), "$.subject").alias("patient_id"),
+        fhir.text(_res(), "$.status").alias("status"),
         class_code.alias("encounter_class_code"),
-        fhir.text(R, "$.class.system").alias("encounter_class_system"),
+        fhir.text(_res(), "$.class.system").alias("encounter_class_system"),
         _cc("$.type[0]", "code").alias("type_code"),
         _cc("$.type[0]", "display").alias("type_display"),
         _cc("$.type[0]", "system").alias("type_system"),
-        fhir.sub_document(R, "$.type[0].coding").alias("type_codings_json"),
+        fhir.sub_document(_res(), "$.type[0].coding").alias("type_codings_json"),
         start.alias("encounter_start"),
         end.alias("encounter_end"),
         fhir.written_date(start_text).alias("encounter_start_date"),
@@ -161,20 +165,20 @@ def stg_encounter(entries: DataFrame, keep_incomplete: bool = False) -> DataFram
         fhir.greatest_of(participants, is_pprf, lambda p: fhir.text(p, "$.individual.display")).alias(
             "practitioner_display"
         ),
-        fhir.bar_ref(R, "$.serviceProvider").alias("service_provider_id"),
-        fhir.text(R, "$.serviceProvider.display").alias("service_provider_display"),
-        fhir.text(R, "$.location[0].location.display").alias("location_display"),
+        fhir.bar_ref(_res(), "$.serviceProvider").alias("service_provider_id"),
+        fhir.text(_res(), "$.serviceProvider.display").alias("service_provider_display"),
+        fhir.text(_res(), "$.location[0].location.display").alias("location_display"),
         _cc("$.hospitalization.dischargeDisposition", "code").alias("discharge_disposition_code"),
         _cc("$.hospitalization.dischargeDisposition", "display").alias("discharge_disposition_display"),
-        fhir.text(R, "$.diagnosis[0].condition.reference").alias("primary_diagnosis_reference"),
+        fhir.text(_res(), "$.diagnosis[0].condition.reference").alias("primary_diagnosis_reference"),
         _cc("$.diagnosis[0].use", "code").alias("primary_diagnosis_use_code"),
         F.coalesce(class_code == "EMER", F.lit(False)).alias("is_ed_encounter"),
         F.coalesce(class_code == "IMP", F.lit(False)).alias("is_inpatient_encounter"),
-        fhir.sub_document(R, "$.type").alias("types_json"),
-        fhir.sub_document(R, "$.reasonCode").alias("reason_codes_json"),
-        fhir.sub_document(R, "$.participant").alias("participants_json"),
-        fhir.sub_document(R, "$.location").alias("locations_json"),
-        fhir.sub_document(R, "$.diagnosis").alias("diagnoses_json"),
+        fhir.sub_document(_res(), "$.type").alias("types_json"),
+        fhir.sub_document(_res(), "$.reasonCode").alias("reason_codes_json"),
+        fhir.sub_document(_res(), "$.participant").alias("participants_json"),
+        fhir.sub_document(_res(), "$.location").alias("locations_json"),
+        fhir.sub_document(_res(), "$.diagnosis").alias("diagnoses_json"),
         *_lineage(),
     )
 
@@ -182,7 +186,7 @@ def stg_encounter(entries: DataFrame, keep_incomplete: bool = False) -> DataFram
 def _choice_instant(prefix: str) -> Column:
     """``<prefix>DateTime``, else ``<prefix>Period.start``, as an instant."""
     return F.coalesce(
-        fhir.text(R, f"$.{prefix}DateTime"), fhir.text(R, f"$.{prefix}Period.start")
+        fhir.text(_res(), f"$.{prefix}DateTime"), fhir.text(_res(), f"$.{prefix}Period.start")
     ).try_cast("timestamp")
 
 
@@ -195,24 +199,24 @@ def stg_condition(entries: DataFrame) -> DataFrame:
         (verification == "confirmed") & clinical.isin(ACTIVE_CLINICAL_STATUSES), F.lit(False)
     )
     return conds.select(
-        fhir.text(R, "$.id").alias("condition_id"),
-        fhir.uuid_ref(R, "$.subject").alias("patient_id"),
+        fhir.text(_res(), "$.id").alias("condition_id"),
+        fhir.uuid_ref(_res(), "$.subject").alias("patient_id"),
         clinical.alias("clinical_status"),
         verification.alias("verification_status"),
         _cc("$.code", "code").alias("condition_code"),
         _cc("$.code", "display").alias("condition_display"),
         _cc("$.code", "system").alias("condition_code_system"),
-        fhir.text(R, "$.code.text").alias("condition_text"),
-        fhir.sub_document(R, "$.code.coding").alias("condition_codings_json"),
+        fhir.text(_res(), "$.code.text").alias("condition_text"),
+        fhir.sub_document(_res(), "$.code.coding").alias("condition_codings_json"),
         _choice_instant("onset").alias("onset_datetime"),
         _choice_instant("abatement").alias("abatement_datetime"),
-        fhir.instant(R, "$.recordedDate").alias("recorded_date"),
+        fhir.instant(_res(), "$.recordedDate").alias("recorded_date"),
         _cc("$.category[0]", "code").alias("category_code"),
         _cc("$.category[0]", "display").alias("category_display"),
-        fhir.uuid_ref(R, "$.encounter").alias("encounter_id"),
+        fhir.uuid_ref(_res(), "$.encounter").alias("encounter_id"),
         active.alias("is_active_confirmed"),
-        fhir.sub_document(R, "$.code.coding").alias("codings_json"),
-        fhir.sub_document(R, "$.category").alias("categories_json"),
+        fhir.sub_document(_res(), "$.code.coding").alias("codings_json"),
+        fhir.sub_document(_res(), "$.category").alias("categories_json"),
         *_lineage(),
     )
 
@@ -221,38 +225,38 @@ def stg_observation(entries: DataFrame) -> DataFrame:
     """Observations, one row per entry: numeric, coded and text results and ranges."""
     obs = resources_of(entries, "Observation")
     effective_text = F.coalesce(
-        fhir.text(R, "$.effectiveDateTime"), fhir.text(R, "$.effectivePeriod.start")
+        fhir.text(_res(), "$.effectiveDateTime"), fhir.text(_res(), "$.effectivePeriod.start")
     )
     code = _cc("$.code", "code")
     return obs.select(
-        fhir.text(R, "$.id").alias("observation_id"),
-        fhir.uuid_ref(R, "$.subject").alias("patient_id"),
-        fhir.uuid_ref(R, "$.encounter").alias("encounter_id"),
-        fhir.text(R, "$.status").alias("status"),
+        fhir.text(_res(), "$.id").alias("observation_id"),
+        fhir.uuid_ref(_res(), "$.subject").alias("patient_id"),
+        fhir.uuid_ref(_res(), "$.encounter").alias("encounter_id"),
+        fhir.text(_res(), "$.status").alias("status"),
         code.alias("observation_code"),
         _cc("$.code", "display").alias("observation_display"),
         _cc("$.code", "system").alias("observation_code_system"),
-        fhir.text(R, "$.code.text").alias("observation_text"),
-        fhir.sub_document(R, "$.code.coding").alias("observation_codings_json"),
+        fhir.text(_res(), "$.code.text").alias("observation_text"),
+        fhir.sub_document(_res(), "$.code.coding").alias("observation_codings_json"),
         _cc("$.category[0]", "code").alias("category_code"),
         _cc("$.category[0]", "display").alias("category_display"),
         effective_text.try_cast("timestamp").alias("effective_datetime"),
         fhir.written_date(effective_text).alias("effective_date"),
-        fhir.instant(R, "$.issued").alias("issued_datetime"),
-        fhir.number(R, "$.valueQuantity.value").alias("value_quantity"),
-        fhir.text(R, "$.valueQuantity.unit").alias("value_unit"),
-        fhir.text(R, "$.valueQuantity.system").alias("value_unit_system"),
-        fhir.text(R, "$.valueQuantity.code").alias("value_unit_code"),
+        fhir.instant(_res(), "$.issued").alias("issued_datetime"),
+        fhir.number(_res(), "$.valueQuantity.value").alias("value_quantity"),
+        fhir.text(_res(), "$.valueQuantity.unit").alias("value_unit"),
+        fhir.text(_res(), "$.valueQuantity.system").alias("value_unit_system"),
+        fhir.text(_res(), "$.valueQuantity.code").alias("value_unit_code"),
         _cc("$.valueCodeableConcept", "code").alias("value_concept_code"),
         _cc("$.valueCodeableConcept", "display").alias("value_concept_display"),
         _cc("$.valueCodeableConcept", "system").alias("value_concept_system"),
-        fhir.text(R, "$.valueString").alias("value_string"),
+        fhir.text(_res(), "$.valueString").alias("value_string"),
         _cc("$.dataAbsentReason", "code").alias("data_absent_reason_code"),
         _cc("$.dataAbsentReason", "display").alias("data_absent_reason_display"),
         _cc("$.interpretation[0]", "code").alias("interpretation_code"),
         _cc("$.interpretation[0]", "display").alias("interpretation_display"),
-        fhir.number(R, "$.referenceRange[0].low.value").alias("reference_range_low"),
-        fhir.number(R, "$.referenceRange[0].high.value").alias("reference_range_high"),
+        fhir.number(_res(), "$.referenceRange[0].low.value").alias("reference_range_low"),
+        fhir.number(_res(), "$.referenceRange[0].high.value").alias("reference_range_high"),
         F.coalesce(code.isin(HBA1C_LOINC_CODES), F.lit(False)).alias("is_hba1c"),
         *_lineage(),
     )
@@ -263,35 +267,35 @@ def stg_medication_request(entries: DataFrame) -> DataFrame:
     meds = resources_of(entries, "MedicationRequest")
     dose = "$.dosageInstruction[0]"
     return meds.select(
-        fhir.text(R, "$.id").alias("medication_request_id"),
-        fhir.uuid_ref(R, "$.subject").alias("patient_id"),
-        fhir.uuid_ref(R, "$.encounter").alias("encounter_id"),
-        fhir.text(R, "$.status").alias("status"),
-        fhir.text(R, "$.intent").alias("intent"),
+        fhir.text(_res(), "$.id").alias("medication_request_id"),
+        fhir.uuid_ref(_res(), "$.subject").alias("patient_id"),
+        fhir.uuid_ref(_res(), "$.encounter").alias("encounter_id"),
+        fhir.text(_res(), "$.status").alias("status"),
+        fhir.text(_res(), "$.intent").alias("intent"),
         _cc("$.medicationCodeableConcept", "code").alias("medication_code"),
         _cc("$.medicationCodeableConcept", "display").alias("medication_display"),
         _cc("$.medicationCodeableConcept", "system").alias("medication_code_system"),
-        fhir.text(R, "$.medicationCodeableConcept.text").alias("medication_text"),
-        fhir.sub_document(R, "$.medicationCodeableConcept.coding").alias("medication_codings_json"),
-        fhir.instant(R, "$.authoredOn").alias("authored_on"),
-        fhir.bar_ref(R, "$.requester").alias("requester_npi"),
-        fhir.text(R, "$.requester.display").alias("requester_display"),
-        fhir.text(R, f"{dose}.text").alias("dosage_text"),
-        fhir.whole_number(R, f"{dose}.timing.repeat.frequency").alias("dosage_frequency"),
-        fhir.number(R, f"{dose}.timing.repeat.period").alias("dosage_period"),
-        fhir.text(R, f"{dose}.timing.repeat.periodUnit").alias("dosage_period_unit"),
-        fhir.number(R, f"{dose}.doseAndRate[0].doseQuantity.value").alias("dose_quantity_value"),
-        fhir.text(R, f"{dose}.doseAndRate[0].doseQuantity.unit").alias("dose_quantity_unit"),
-        fhir.whole_number(R, "$.dispenseRequest.numberOfRepeatsAllowed").alias("refills_allowed"),
-        fhir.number(R, "$.dispenseRequest.quantity.value").alias("dispense_quantity"),
-        fhir.text(R, "$.dispenseRequest.quantity.unit").alias("dispense_quantity_unit"),
-        fhir.instant(R, "$.dispenseRequest.validityPeriod.start").alias("validity_start"),
-        fhir.instant(R, "$.dispenseRequest.validityPeriod.end").alias("validity_end"),
+        fhir.text(_res(), "$.medicationCodeableConcept.text").alias("medication_text"),
+        fhir.sub_document(_res(), "$.medicationCodeableConcept.coding").alias("medication_codings_json"),
+        fhir.instant(_res(), "$.authoredOn").alias("authored_on"),
+        fhir.bar_ref(_res(), "$.requester").alias("requester_npi"),
+        fhir.text(_res(), "$.requester.display").alias("requester_display"),
+        fhir.text(_res(), f"{dose}.text").alias("dosage_text"),
+        fhir.whole_number(_res(), f"{dose}.timing.repeat.frequency").alias("dosage_frequency"),
+        fhir.number(_res(), f"{dose}.timing.repeat.period").alias("dosage_period"),
+        fhir.text(_res(), f"{dose}.timing.repeat.periodUnit").alias("dosage_period_unit"),
+        fhir.number(_res(), f"{dose}.doseAndRate[0].doseQuantity.value").alias("dose_quantity_value"),
+        fhir.text(_res(), f"{dose}.doseAndRate[0].doseQuantity.unit").alias("dose_quantity_unit"),
+        fhir.whole_number(_res(), "$.dispenseRequest.numberOfRepeatsAllowed").alias("refills_allowed"),
+        fhir.number(_res(), "$.dispenseRequest.quantity.value").alias("dispense_quantity"),
+        fhir.text(_res(), "$.dispenseRequest.quantity.unit").alias("dispense_quantity_unit"),
+        fhir.instant(_res(), "$.dispenseRequest.validityPeriod.start").alias("validity_start"),
+        fhir.instant(_res(), "$.dispenseRequest.validityPeriod.end").alias("validity_end"),
         _cc("$.reasonCode[0]", "code").alias("reason_code"),
         _cc("$.reasonCode[0]", "display").alias("reason_display"),
         _cc("$.reasonCode[0]", "system").alias("reason_system"),
-        fhir.sub_document(R, "$.dosageInstruction").alias("dosage_instructions_json"),
-        fhir.sub_document(R, "$.reasonCode").alias("reason_codes_json"),
+        fhir.sub_document(_res(), "$.dosageInstruction").alias("dosage_instructions_json"),
+        fhir.sub_document(_res(), "$.reasonCode").alias("reason_codes_json"),
         *_lineage(),
     )
 
@@ -300,12 +304,12 @@ def patient_identifiers(entries: DataFrame, type_code: str = "MR") -> DataFrame:
     """Each patient's distinct identifier values of one type, with the greatest system."""
     pats = resources_of(entries, "Patient")
     chosen = F.filter(
-        fhir.items(R, "$.identifier"),
+        fhir.items(_res(), "$.identifier"),
         lambda x: (fhir.text(x, "$.type.coding[0].code") == type_code)
         & fhir.text(x, "$.value").isNotNull(),
     )
     ids = pats.select(
-        fhir.text(R, "$.id").alias("patient_id"),
+        fhir.text(_res(), "$.id").alias("patient_id"),
         F.explode(
             F.transform(
                 chosen,
