@@ -35,6 +35,8 @@ class Warehouse:
         period_end: dt.date = cms122.PERIOD_END,
         scratch: str | None = None,
         raw: DataFrame | None = None,
+        value_sets: DataFrame | None = None,
+        code_systems: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -42,6 +44,10 @@ class Warehouse:
         self.end = period_end
         self._scratch = scratch
         self._raw = raw
+        if value_sets is not None:
+            self.__dict__["value_sets"] = value_sets
+        if code_systems is not None:
+            self.__dict__["code_systems"] = code_systems
 
     @cached_property
     def scratch(self) -> str:
@@ -175,7 +181,10 @@ class Warehouse:
         Dimension first, then facts, then measures.  Reading the written
         tables gives later queries one consistent snapshot and cuts lineage.
         """
-        snap = Warehouse(self.spark, self.folder, self.start, self.end, self.scratch, self._raw)
+        snap = Warehouse(
+            self.spark, self.folder, self.start, self.end, self.scratch, self._raw,
+            self.value_sets, self.code_systems,
+        )
         for name in tables:
             getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
             snap.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
