@@ -3,7 +3,7 @@
 -- tests can compare the Spark jobs with an independent computation.
 -- Period: 2024-01-01 to 2024-12-31.
 WITH
-bundle_rows AS (
+bundle_rows AS MATERIALIZED (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, row_number() OVER (PARTITION BY raw_bundle_id ORDER BY source_filename) AS rn
         FROM raw_bundles
@@ -12,13 +12,22 @@ bundle_rows AS (
 load_times AS (
     SELECT load_id, min(datetime_loaded) AS load_time FROM raw_bundles GROUP BY load_id
 ),
-bundle_patient_ids AS (
-    SELECT DISTINCT b.raw_bundle_id, b.load_id, e.value ->> '$.resource.id' AS patient_id
-    FROM bundle_rows b, json_each(b.raw_bundle, '$.entry') e
-    WHERE json_valid(b.raw_bundle)
-      AND json_type(b.raw_bundle, '$.entry') = 'ARRAY'
-      AND e.value ->> '$.resource.resourceType' = 'Patient'
-      AND e.value ->> '$.resource.id' IS NOT NULL
+bundle_entry_lists AS MATERIALIZED (
+    -- The entry array is extracted once per document, then unnested.
+    SELECT raw_bundle_id, load_id, json_extract(raw_bundle, '$.entry[*]') AS entry_list
+    FROM bundle_rows
+    WHERE json_valid(raw_bundle) AND json_type(raw_bundle, '$.entry') = 'ARRAY'
+),
+raw_entries AS MATERIALIZED (
+    SELECT raw_bundle_id, load_id,
+           CAST(generate_subscripts(entry_list, 1) - 1 AS BIGINT) AS entry_index,
+           unnest(entry_list) AS e
+    FROM bundle_entry_lists
+),
+bundle_patient_ids AS MATERIALIZED (
+    SELECT DISTINCT raw_bundle_id, load_id, e ->> '$.resource.id' AS patient_id
+    FROM raw_entries
+    WHERE e ->> '$.resource.resourceType' = 'Patient' AND e ->> '$.resource.id' IS NOT NULL
 ),
 timed_patient_ids AS (
     SELECT p.*, t.load_time FROM bundle_patient_ids p JOIN load_times t USING (load_id)
@@ -28,24 +37,23 @@ later_copies AS (
     FROM timed_patient_ids a JOIN timed_patient_ids c
       ON a.patient_id = c.patient_id AND c.load_time > a.load_time
 ),
-patient_flags AS (
+patient_flags AS MATERIALIZED (
     SELECT b.raw_bundle_id, b.load_id, b.source_filename,
            (b.is_superseded OR l.raw_bundle_id IS NOT NULL) AS is_superseded
     FROM bundle_rows b LEFT JOIN later_copies l USING (raw_bundle_id)
 ),
-current_bundles AS (
+current_bundles AS MATERIALIZED (
     SELECT b.* REPLACE (false AS is_superseded)
     FROM bundle_rows b JOIN patient_flags f USING (raw_bundle_id)
     WHERE NOT f.is_superseded
 ),
-entries AS (
-    SELECT c.raw_bundle_id, CAST(e.key AS BIGINT) AS entry_index,
-           e.value -> '$.resource' AS r,
-           e.value ->> '$.resource.resourceType' AS resource_type,
-           e.value ->> '$.resource.id' AS resource_id,
+entries AS MATERIALIZED (
+    SELECT x.raw_bundle_id, x.entry_index,
+           x.e -> '$.resource' AS r,
+           x.e ->> '$.resource.resourceType' AS resource_type,
+           x.e ->> '$.resource.id' AS resource_id,
            c.source_filename, c.datetime_loaded AS loaded_at
-    FROM current_bundles c, json_each(c.raw_bundle, '$.entry') e
-    WHERE json_valid(c.raw_bundle) AND json_type(c.raw_bundle, '$.entry') = 'ARRAY'
+    FROM raw_entries x JOIN current_bundles c USING (raw_bundle_id)
 ),
 patient_resources AS (
     SELECT r, source_filename, loaded_at FROM entries WHERE resource_type = 'Patient'
@@ -61,7 +69,7 @@ complete_patients AS (
                     AND json_array_length(g.value, '$.extension') > 0)
       AND json_array_length(p.r, '$.telecom') > 0
 ),
-stg_patient_core AS (
+stg_patient_core AS MATERIALIZED (
     SELECT
         p.r ->> '$.id' AS patient_id,
         m.mrn AS medical_record_number,
@@ -82,7 +90,7 @@ stg_patient_core AS (
             FROM json_each(p.r, '$.identifier') i
            WHERE i.value ->> '$.type.coding[0].code' = 'MR') m
 ),
-stg_condition_min AS (
+stg_condition_min AS MATERIALIZED (
     SELECT
         r ->> '$.id' AS condition_id,
         split_part(r ->> '$.subject.reference', 'urn:uuid:', 2) AS patient_id,
@@ -104,11 +112,11 @@ diabetic_patients AS (
     WHERE c.verification_status = 'confirmed'
       AND c.clinical_status IN ('active', 'recurrence', 'relapse')
 ),
-dim_patient_min AS (
+dim_patient_min AS MATERIALIZED (
     SELECT s.*, (d.patient_id IS NOT NULL) AS is_diabetic
     FROM stg_patient_core s LEFT JOIN diabetic_patients d USING (patient_id)
 ),
-stg_encounter_min AS (
+stg_encounter_min AS MATERIALIZED (
     SELECT
         r ->> '$.id' AS encounter_id,
         split_part(r ->> '$.subject.reference', 'urn:uuid:', 2) AS patient_id,
@@ -131,7 +139,7 @@ stg_encounter_min AS (
     WHERE resource_type = 'Encounter' AND r ->> '$.status' = 'finished'
       AND json_array_length(r, '$.participant') > 0
 ),
-stg_observation_min AS (
+stg_observation_min AS MATERIALIZED (
     SELECT
         r ->> '$.id' AS observation_id,
         split_part(r ->> '$.subject.reference', 'urn:uuid:', 2) AS patient_id,
@@ -158,7 +166,7 @@ denominator AS (
     WHERE d.is_diabetic AND NOT d.is_deceased
       AND (2024 - year(d.birth_date)) BETWEEN 18 AND 75
 ),
-hba1c_candidates AS (
+hba1c_candidates AS MATERIALIZED (
     SELECT o.observation_id, o.patient_id, o.effective_datetime, o.effective_date,
            o.value_quantity, o.data_absent_reason_code
     FROM stg_observation_min o LEFT JOIN dim_patient_min d USING (patient_id)
@@ -175,7 +183,7 @@ latest_hba1c AS (
         FROM hba1c_candidates
     ) WHERE rn = 1
 ),
-measure_cms122 AS (
+measure_cms122 AS MATERIALIZED (
     SELECT d.*,
         CASE WHEN l.patient_id IS NULL THEN 'NO_RESULT'
              WHEN l.value_quantity > 9.0 THEN 'POOR_CONTROL'
@@ -186,10 +194,10 @@ measure_cms122 AS (
         l.data_absent_reason_code
     FROM denominator d LEFT JOIN latest_hba1c l USING (patient_id)
 ),
-fact_encounter_min AS (
+fact_encounter_min AS MATERIALIZED (
     SELECT e.* FROM stg_encounter_min e LEFT JOIN dim_patient_min d USING (patient_id)
 ),
-ed_visits AS (
+ed_visits AS MATERIALIZED (
     SELECT DISTINCT e.encounter_id AS ed_encounter_id, e.patient_id, e.encounter_start AS ed_arrival,
            e.encounter_end AS ed_departure, e.encounter_duration_minutes AS ed_time_minutes,
            e.service_provider_id, e.service_provider_display, e.discharge_disposition_code
@@ -202,14 +210,14 @@ ed_visits AS (
              WHERE m.value_set_oid = '2.16.840.1.113883.3.464.1003.101.12.1010'
                AND m.fhir_uri = e.type_system AND m.code = e.type_code))
 ),
-admission_pairs AS (
+admission_pairs AS MATERIALIZED (
     SELECT DISTINCT v.ed_encounter_id, a.encounter_id AS admission_encounter_id, v.patient_id,
            v.ed_departure, a.encounter_start AS admission_start
     FROM ed_visits v JOIN fact_encounter_min a
       ON a.patient_id = v.patient_id AND a.is_inpatient_encounter
      AND a.encounter_start BETWEEN v.ed_departure AND v.ed_departure + INTERVAL 24 HOUR
 ),
-admitted_visits AS (
+admitted_visits AS MATERIALIZED (
     SELECT DISTINCT ed_encounter_id, patient_id, ed_arrival, ed_departure, ed_time_minutes,
            service_provider_id, service_provider_display
     FROM ed_visits v
