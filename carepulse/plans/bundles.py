@@ -8,6 +8,8 @@ whole bundle.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +94,29 @@ def explode_entries(bundles: DataFrame) -> DataFrame:
     )
 
 
+# Shredding infers a typed layout for variant values per file.  Entries mix
+# many resource shapes, so the inferred layout fits few of them and the write
+# costs about three times as much with no gain when staging reads paths back.
+_SHREDDING_CONF = "spark.sql.variant.writeShredding.enabled"
+
+
+@contextmanager
+def _session_conf(spark, key: str, value: str):
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
 def write_entries(entries: DataFrame, path: str) -> None:
     """Store entries partitioned by resource type, the layout staging reads."""
-    entries.write.mode("overwrite").partitionBy("resource_type").parquet(path)
+    with _session_conf(entries.sparkSession, _SHREDDING_CONF, "false"):
+        entries.write.mode("overwrite").partitionBy("resource_type").parquet(path)
 
 
 def read_entries(spark, path: str) -> DataFrame:

@@ -97,9 +97,17 @@ stg_condition_min AS MATERIALIZED (
         r ->> '$.clinicalStatus.coding[0].code' AS clinical_status,
         r ->> '$.verificationStatus.coding[0].code' AS verification_status,
         r ->> '$.code.coding[0].code' AS condition_code,
-        r ->> '$.code.coding[0].system' AS condition_code_system
+        r ->> '$.code.coding[0].system' AS condition_code_system,
+        TRY_CAST(coalesce(r ->> '$.onsetDateTime', r ->> '$.onsetPeriod.start') AS TIMESTAMPTZ) AS onset_datetime
     FROM entries WHERE resource_type = 'Condition'
 ),
+stg_medication_request_min AS MATERIALIZED (
+    SELECT
+        r ->> '$.id' AS medication_request_id,
+        split_part(r ->> '$.subject.reference', 'urn:uuid:', 2) AS patient_id,
+        r ->> '$.status' AS status
+    FROM entries WHERE resource_type = 'MedicationRequest'
+),
 code_map AS (
     SELECT DISTINCT vs.value_set_oid, cs.fhir_uri, vs.code
     FROM value_sets vs JOIN code_systems cs ON vs.code_system_oid = cs.vsac_oid
@@ -224,4 +232,59 @@ admitted_visits AS MATERIALIZED (
     WHERE EXISTS (SELECT 1 FROM admission_pairs p
                    WHERE p.ed_encounter_id = v.ed_encounter_id AND p.patient_id = v.patient_id
                      AND p.ed_departure = v.ed_departure)
+),
+diag_funnel AS (
+    SELECT 1 AS step_order, 'All patients' AS step, count(*) AS patient_count FROM dim_patient_min
+    UNION ALL SELECT 2, 'Diabetic diagnosis', count(*) FILTER (WHERE is_diabetic) FROM dim_patient_min
+    UNION ALL SELECT 3, 'Alive', count(*) FILTER (WHERE is_diabetic AND NOT is_deceased) FROM dim_patient_min
+    UNION ALL SELECT 4, 'Age 18-75', count(*) FILTER (
+        WHERE is_diabetic AND NOT is_deceased AND (2024 - year(birth_date)) BETWEEN 18 AND 75) FROM dim_patient_min
+    UNION ALL SELECT 5, 'Qualifying encounter in 2024', count(DISTINCT patient_id) FILTER (
+        WHERE is_diabetic AND NOT is_deceased AND (2024 - year(birth_date)) BETWEEN 18 AND 75
+          AND patient_id IN (SELECT patient_id FROM qualifying_patients)) FROM dim_patient_min
+    UNION ALL SELECT 6, 'Final denominator', count(*) FROM measure_cms122
+),
+diag_breakdown AS (
+    SELECT coalesce(numerator_reason, 'CONTROLLED (not in numerator)') AS category,
+           count(*) AS patient_count,
+           CAST(round(CAST(count(*) * 100 AS DECIMAL(38, 6)) / sum(count(*)) OVER (), 1) AS DOUBLE) AS pct
+    FROM measure_cms122 GROUP BY 1
+),
+diag_distribution AS (
+    SELECT count(*) AS tested_patients, avg(hba1c_value) AS mean_hba1c,
+           CAST(quantile_cont(hba1c_value, 0.5) AS DOUBLE) AS median_hba1c,
+           min(hba1c_value) AS min_hba1c, max(hba1c_value) AS max_hba1c,
+           CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE hba1c_value > 9.0) * 100.0 / count(*) END AS pct_above_9
+    FROM measure_cms122 WHERE hba1c_value IS NOT NULL
+),
+diag_rate AS (
+    SELECT count(*) AS denominator,
+           count(*) FILTER (WHERE numerator_reason = 'NO_RESULT') AS no_result,
+           count(*) FILTER (WHERE hba1c_value > 9.0) AS poor_tested,
+           count(*) FILTER (WHERE numerator_reason = 'ABSENT_RESULT') AS absent_result,
+           count(*) FILTER (WHERE numerator_reason IS NOT NULL) AS numerator,
+           CASE WHEN count(*) > 0
+                THEN count(*) FILTER (WHERE numerator_reason IS NOT NULL) * 100.0 / count(*) END AS rate
+    FROM measure_cms122
+),
+diag_denominator_audit AS (
+    SELECT i.independent_count, m.measure_rows, i.independent_count = m.measure_rows AS matches
+    FROM (SELECT count(DISTINCT patient_id) AS independent_count FROM dim_patient_min
+          WHERE is_diabetic AND NOT is_deceased AND (2024 - year(birth_date)) BETWEEN 18 AND 75
+            AND patient_id IN (SELECT patient_id FROM qualifying_patients)) i,
+         (SELECT count(*) AS measure_rows FROM measure_cms122) m
+),
+diag_numerator_audit AS (
+    SELECT DISTINCT m.patient_id, 'no_result_has_candidates' AS violation_type, p.n AS detail_count
+    FROM measure_cms122 m
+    JOIN (SELECT patient_id, count(*) AS n FROM hba1c_candidates GROUP BY patient_id) p USING (patient_id)
+    WHERE m.numerator_reason = 'NO_RESULT'
+    UNION ALL
+    SELECT DISTINCT patient_id, 'poor_control_not_above_9', CAST(NULL AS BIGINT)
+    FROM measure_cms122
+    WHERE numerator_reason = 'POOR_CONTROL' AND (hba1c_value IS NULL OR hba1c_value <= 9.0)
+    UNION ALL
+    SELECT DISTINCT m.patient_id, 'missed_poor_control', CAST(NULL AS BIGINT)
+    FROM measure_cms122 m LEFT JOIN latest_hba1c l USING (patient_id)
+    WHERE m.numerator_reason IS NULL AND (l.value_quantity > 9.0 OR l.patient_id IS NULL)
 )
