@@ -32,7 +32,11 @@ ED_VISIT_COLUMNS = [
 
 
 def cms111_ed_visits(
-    encounters: DataFrame, ed_codes: DataFrame, start=PERIOD_START, end=PERIOD_END
+    encounters: DataFrame,
+    ed_codes: DataFrame,
+    start=PERIOD_START,
+    end=PERIOD_END,
+    size_checked: bool = False,
 ) -> DataFrame:
     """Finished ED visits in the period lasting more than 0 minutes.
 
@@ -44,7 +48,7 @@ def cms111_ed_visits(
         & in_period(F.col("encounter_start_date"), start, end)
         & (F.col("encounter_duration_minutes") > 0)
     )
-    rows = mark_in_value_set(rows, "type_system", "type_code", ed_codes, "_ed_type")
+    rows = mark_in_value_set(rows, "type_system", "type_code", ed_codes, "_ed_type", size_checked)
     rows = rows.where(F.col("_ed_type") | F.col("is_ed_encounter"))
     return rows.select(
         F.col("encounter_id").alias("ed_encounter_id"),

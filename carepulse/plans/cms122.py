@@ -60,13 +60,17 @@ def cms122_denominator(
 
 
 def cms122_hba1c_candidates(
-    observations: DataFrame, hba1c_codes: DataFrame, start=PERIOD_START, end=PERIOD_END
+    observations: DataFrame,
+    hba1c_codes: DataFrame,
+    start=PERIOD_START,
+    end=PERIOD_END,
+    size_checked: bool = False,
 ) -> DataFrame:
     """Final HbA1c results (by value set, not by the staging flag) dated in the period."""
     rows = observations.where(
         (F.col("status") == "final") & in_period(F.col("effective_date"), start, end)
     )
-    rows = in_value_set(rows, "observation_code_system", "observation_code", hba1c_codes)
+    rows = in_value_set(rows, "observation_code_system", "observation_code", hba1c_codes, size_checked)
     return rows.select(
         "observation_id",
         "patient_id",

@@ -4,8 +4,9 @@ Facts carry copies of patient attributes so that measures and analysts filter
 them without joining back.  Each fact is a left join of its staging model to
 the dimension: orphan records (unknown patients, ``''`` ids from
 ``Patient/<id>`` references) survive with NULL patient columns.  The join
-strategy is left to adaptive execution, which broadcasts a small dimension
-and splits a patient with a very long history across tasks.
+dimension is broadcast after its row count is checked, so the large fact
+side is never shuffled; past the limit the join is a shuffle join, where
+adaptive execution splits a patient with a very long history across tasks.
 """
 
 from __future__ import annotations
@@ -14,14 +15,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.time import years_between
-from carepulse.operators.joins import mark_present
+from carepulse.operators.joins import mark_present, sized_broadcast
 from carepulse.operators.terminology import in_value_set
 
 
-def diabetes_conditions(conditions: DataFrame, diabetes_codes: DataFrame) -> DataFrame:
+def diabetes_conditions(
+    conditions: DataFrame, diabetes_codes: DataFrame, size_checked: bool = False
+) -> DataFrame:
     """Active, confirmed conditions whose first coding is in the Diabetes value set."""
     active = conditions.where(F.col("is_active_confirmed"))
-    matched = in_value_set(active, "condition_code_system", "condition_code", diabetes_codes)
+    matched = in_value_set(active, "condition_code_system", "condition_code", diabetes_codes, size_checked)
     return matched.select(
         "condition_id",
         "patient_id",
@@ -44,8 +47,14 @@ def dim_patient(patients: DataFrame, diabetic_conditions: DataFrame) -> DataFram
     return flagged.select(*cols, "is_diabetic")
 
 
+# Patient context rows broadcast to the fact joins after a count; past this
+# many rows the facts and the dimension are joined by a shuffle instead.
+DIMENSION_BROADCAST_ROWS = 1_000_000
+
+
 def _enrich(fact: DataFrame, dim: DataFrame, attrs: list[str]) -> DataFrame:
     ctx = dim.select(F.col("patient_id").alias("_dim_patient_id"), *attrs)
+    ctx = sized_broadcast(ctx, DIMENSION_BROADCAST_ROWS)
     joined = fact.join(ctx, fact["patient_id"] == ctx["_dim_patient_id"], "left")
     return joined.select(*fact.columns, *attrs)
 

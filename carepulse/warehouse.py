@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carepulse.operators.joins import sized_broadcast
 from carepulse.plans import bundles, cms111, cms122, marts, staging
 from carepulse.sources import terminology
 from carepulse.sources.tables import read_raw, read_table, workspace
@@ -67,7 +68,11 @@ class Warehouse:
         return read_table(self.spark, self.folder, "code_systems")
 
     def codes(self, oid: str) -> DataFrame:
-        return terminology.value_set_codes(self.value_sets, self.code_systems, oid)
+        """A value set's codes, size-checked once and hinted for broadcast."""
+        memo = self.__dict__.setdefault("_codes", {})
+        if oid not in memo:
+            memo[oid] = sized_broadcast(terminology.value_set_codes(self.value_sets, self.code_systems, oid))
+        return memo[oid]
 
     # bundles
     @cached_property
@@ -114,7 +119,9 @@ class Warehouse:
     # marts
     @cached_property
     def diabetes_conditions(self) -> DataFrame:
-        return marts.diabetes_conditions(self.stg_condition, self.codes(terminology.DIABETES_OID))
+        return marts.diabetes_conditions(
+            self.stg_condition, self.codes(terminology.DIABETES_OID), size_checked=True
+        )
 
     @cached_property
     def dim_patient(self) -> DataFrame:
@@ -144,7 +151,8 @@ class Warehouse:
     @cached_property
     def cms122_candidates(self) -> DataFrame:
         return cms122.cms122_hba1c_candidates(
-            self.fact_observation, self.codes(terminology.HBA1C_LAB_TEST_OID), self.start, self.end
+            self.fact_observation, self.codes(terminology.HBA1C_LAB_TEST_OID), self.start, self.end,
+            size_checked=True,
         )
 
     @cached_property
@@ -154,7 +162,8 @@ class Warehouse:
     @cached_property
     def cms111_ed_visits(self) -> DataFrame:
         return cms111.cms111_ed_visits(
-            self.fact_encounter, self.codes(terminology.ED_VISIT_OID), self.start, self.end
+            self.fact_encounter, self.codes(terminology.ED_VISIT_OID), self.start, self.end,
+            size_checked=True,
         )
 
     @cached_property
@@ -178,18 +187,21 @@ class Warehouse:
     def snapshot(self, path: str, tables=MART_TABLES) -> "Warehouse":
         """Write the mart tables under ``path`` and return a warehouse reading them back.
 
-        Dimension first, then facts, then measures.  Reading the written
-        tables gives later queries one consistent snapshot and cuts lineage.
+        Tables are written in dependency order (dimension, facts, measures)
+        and each is built from the tables already written, so the dimension
+        is computed once rather than once per fact, every later query reads
+        one consistent snapshot, and lineage is cut at each table.
         """
         snap = Warehouse(
             self.spark, self.folder, self.start, self.end, self.scratch, self._raw,
             self.value_sets, self.code_systems,
         )
-        for name in tables:
-            getattr(self, name).write.mode("overwrite").parquet(f"{path}/{name}")
-            snap.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+        snap.__dict__["_codes"] = self.__dict__.setdefault("_codes", {})
+        snap.__dict__["flags"] = self.flags
+        snap.__dict__["entries"] = self.entries
         for name in staging.STAGING_MODELS:
             snap.__dict__[name] = getattr(self, name)
-        snap.__dict__["entries"] = self.entries
-        snap.__dict__["flags"] = self.flags
+        for name in tables:
+            getattr(snap, name).write.mode("overwrite").parquet(f"{path}/{name}")
+            snap.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
         return snap
