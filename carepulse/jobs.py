@@ -409,3 +409,17 @@ def orchestrated_refresh(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "value_sets"), read_table(spark, folder, "code_systems"), ws,
     )
     return spark.createDataFrame(steps, "step string, status string")
+
+
+def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load and stage: recorded rows_loaded against distinct raw rows present."""
+    counts = None
+    for feed, (table, key) in lf.RAW_TABLES.items():
+        part = (
+            read_table(spark, folder, table)
+            .groupBy("load_id")
+            .agg(F.count_distinct(key).alias("raw_rows"))
+            .withColumn("stage_name", F.lit(lf.STAGE_NAMES[feed]))
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    return mf.reconcile(mf.current_state(read_table(spark, folder, "load_manifest")), counts)

@@ -49,8 +49,13 @@ def eligible_patients(dim: DataFrame, end=PERIOD_END) -> DataFrame:
 def cms122_denominator(
     dim: DataFrame, encounters: DataFrame, start=PERIOD_START, end=PERIOD_END
 ) -> DataFrame:
-    """Distinct eligible patients with a qualifying encounter (a semi join, no fan-out)."""
-    qualifying = qualifying_encounters(encounters, start, end).select("patient_id")
+    """Distinct eligible patients with a qualifying encounter (a semi join, no fan-out).
+
+    Encounters are reduced to distinct patient ids before the join, so the
+    shuffle carries one row per patient and partition instead of one per
+    encounter.
+    """
+    qualifying = qualifying_encounters(encounters, start, end).select("patient_id").distinct()
     return (
         eligible_patients(dim, end)
         .join(qualifying, "patient_id", "left_semi")

@@ -189,7 +189,7 @@ def denominator_audit(
         (F.col("status") == "finished")
         & F.col("encounter_class_code").isin("AMB", "EMER", "IMP", "OBSENC")
         & F.col("encounter_start_date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
-    ).select("patient_id")
+    ).select("patient_id").distinct()
     eligible = dim.where(F.col("is_diabetic") & ~F.col("is_deceased") & _age_ok(end))
     independent = eligible.join(enc, "patient_id", "left_semi").agg(
         F.count_distinct("patient_id").alias("independent_count")
