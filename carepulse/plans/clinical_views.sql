@@ -287,4 +287,123 @@ diag_numerator_audit AS (
     SELECT DISTINCT m.patient_id, 'missed_poor_control', CAST(NULL AS BIGINT)
     FROM measure_cms122 m LEFT JOIN latest_hba1c l USING (patient_id)
     WHERE m.numerator_reason IS NULL AND (l.value_quantity > 9.0 OR l.patient_id IS NULL)
+),
+stg_patient_full AS MATERIALIZED (
+SELECT p.r ->> '$.id' AS patient_id, m.mrn AS medical_record_number,
+  p.r ->> '$.name[0].given[0]' AS first_name, p.r ->> '$.name[0].family' AS last_name,
+  p.r ->> '$.name[0].prefix[0]' AS name_prefix,
+  CASE WHEN regexp_matches(p.r ->> '$.birthDate', '^\d{4}-\d{2}-\d{2}$') THEN TRY_CAST(p.r ->> '$.birthDate' AS DATE) END AS birth_date,
+  p.r ->> '$.gender' AS gender,
+  (SELECT max(x.value ->> '$.valueCode') FROM json_each(p.r, '$.extension') x WHERE (x.value ->> '$.url') LIKE '%us-core-birthsex%') AS birth_sex,
+  (SELECT max(t.value ->> '$.valueString') FROM json_each(p.r, '$.extension') x, json_each(x.value, '$.extension') t
+    WHERE (x.value ->> '$.url') LIKE '%us-core-race%' AND t.value ->> '$.url' = 'text') AS race,
+  (SELECT max(t.value ->> '$.valueString') FROM json_each(p.r, '$.extension') x, json_each(x.value, '$.extension') t
+    WHERE (x.value ->> '$.url') LIKE '%us-core-ethnicity%' AND t.value ->> '$.url' = 'text') AS ethnicity,
+  p.r ->> '$.communication[0].language.coding[0].code' AS primary_language_code,
+  p.r ->> '$.maritalStatus.coding[0].code' AS marital_status_code,
+  p.r ->> '$.maritalStatus.coding[0].display' AS marital_status_display,
+  ((p.r ->> '$.deceasedDateTime') IS NOT NULL OR coalesce(TRY_CAST(p.r ->> '$.deceasedBoolean' AS BOOLEAN), false)) AS is_deceased,
+  TRY_CAST(p.r ->> '$.deceasedDateTime' AS TIMESTAMPTZ) AS deceased_datetime,
+  TRY_CAST(p.r ->> '$.multipleBirthBoolean' AS BOOLEAN) AS is_multiple_birth,
+  p.r ->> '$.address[0].line[0]' AS address_line_1, p.r ->> '$.address[0].city' AS city,
+  p.r ->> '$.address[0].state' AS state, p.r ->> '$.address[0].postalCode' AS postal_code,
+  p.r ->> '$.address[0].country' AS country,
+  (SELECT max(TRY_CAST(t.value ->> '$.valueDecimal' AS DOUBLE)) FROM json_each(p.r, '$.address[0].extension') x, json_each(x.value, '$.extension') t
+    WHERE (x.value ->> '$.url') LIKE '%geolocation%' AND t.value ->> '$.url' = 'latitude') AS latitude,
+  (SELECT max(TRY_CAST(t.value ->> '$.valueDecimal' AS DOUBLE)) FROM json_each(p.r, '$.address[0].extension') x, json_each(x.value, '$.extension') t
+    WHERE (x.value ->> '$.url') LIKE '%geolocation%' AND t.value ->> '$.url' = 'longitude') AS longitude,
+  (SELECT max(x.value ->> '$.value') FROM json_each(p.r, '$.telecom') x WHERE x.value ->> '$.system' = 'phone') AS phone,
+  p.r ->> '$.meta.profile[0]' AS fhir_profile,
+  p.r -> '$.identifier' AS identifiers_json,
+  p.source_filename, p.loaded_at
+FROM complete_patients p,
+  (SELECT DISTINCT i.value ->> '$.value' AS mrn FROM json_each(p.r, '$.identifier') i WHERE i.value ->> '$.type.coding[0].code' = 'MR') m
+),
+stg_encounter_full AS MATERIALIZED (
+SELECT r ->> '$.id' AS encounter_id, split_part(r ->> '$.subject.reference', 'urn:uuid:', 2) AS patient_id,
+  r ->> '$.status' AS status, r ->> '$.class.code' AS encounter_class_code, r ->> '$.class.system' AS encounter_class_system,
+  r ->> '$.type[0].coding[0].code' AS type_code, r ->> '$.type[0].coding[0].display' AS type_display,
+  r ->> '$.type[0].coding[0].system' AS type_system, r -> '$.type[0].coding' AS type_codings_json,
+  TRY_CAST(r ->> '$.period.start' AS TIMESTAMPTZ) AS encounter_start, TRY_CAST(r ->> '$.period.end' AS TIMESTAMPTZ) AS encounter_end,
+  TRY_CAST(substr(r ->> '$.period.start', 1, 10) AS DATE) AS encounter_start_date,
+  CAST(floor(epoch(TRY_CAST(r ->> '$.period.end' AS TIMESTAMPTZ)) / 60) - floor(epoch(TRY_CAST(r ->> '$.period.start' AS TIMESTAMPTZ)) / 60) AS BIGINT) AS encounter_duration_minutes,
+  r ->> '$.reasonCode[0].coding[0].code' AS reason_code, r ->> '$.reasonCode[0].coding[0].display' AS reason_display,
+  r ->> '$.reasonCode[0].coding[0].system' AS reason_system,
+  (SELECT max(split_part(x.value ->> '$.individual.reference', '|', 2)) FROM json_each(r, '$.participant') x WHERE x.value ->> '$.type[0].coding[0].code' = 'PPRF') AS practitioner_npi,
+  (SELECT max(x.value ->> '$.individual.display') FROM json_each(r, '$.participant') x WHERE x.value ->> '$.type[0].coding[0].code' = 'PPRF') AS practitioner_display,
+  split_part(r ->> '$.serviceProvider.reference', '|', 2) AS service_provider_id, r ->> '$.serviceProvider.display' AS service_provider_display,
+  r ->> '$.location[0].location.display' AS location_display,
+  r ->> '$.hospitalization.dischargeDisposition.coding[0].code' AS discharge_disposition_code,
+  r ->> '$.hospitalization.dischargeDisposition.coding[0].display' AS discharge_disposition_display,
+  r ->> '$.diagnosis[0].condition.reference' AS primary_diagnosis_reference,
+  r ->> '$.diagnosis[0].use.coding[0].code' AS primary_diagnosis_use_code,
+  coalesce(r ->> '$.class.code' = 'EMER', false) AS is_ed_encounter, coalesce(r ->> '$.class.code' = 'IMP', false) AS is_inpatient_encounter,
+  r -> '$.type' AS types_json, r -> '$.reasonCode' AS reason_codes_json,
+  r -> '$.participant' AS participants_json, r -> '$.location' AS locations_json,
+  r -> '$.diagnosis' AS diagnoses_json,
+  source_filename, loaded_at
+FROM entries WHERE resource_type = 'Encounter' AND r ->> '$.status' = 'finished' AND json_array_length(r, '$.participant') > 0
+),
+stg_condition_full AS MATERIALIZED (
+SELECT r ->> '$.id' AS condition_id, split_part(r ->> '$.subject.reference', 'urn:uuid:', 2) AS patient_id,
+  r ->> '$.clinicalStatus.coding[0].code' AS clinical_status, r ->> '$.verificationStatus.coding[0].code' AS verification_status,
+  r ->> '$.code.coding[0].code' AS condition_code, r ->> '$.code.coding[0].display' AS condition_display,
+  r ->> '$.code.coding[0].system' AS condition_code_system, r ->> '$.code.text' AS condition_text, r -> '$.code.coding' AS condition_codings_json,
+  TRY_CAST(coalesce(r ->> '$.onsetDateTime', r ->> '$.onsetPeriod.start') AS TIMESTAMPTZ) AS onset_datetime,
+  TRY_CAST(coalesce(r ->> '$.abatementDateTime', r ->> '$.abatementPeriod.start') AS TIMESTAMPTZ) AS abatement_datetime,
+  TRY_CAST(r ->> '$.recordedDate' AS TIMESTAMPTZ) AS recorded_date,
+  r ->> '$.category[0].coding[0].code' AS category_code, r ->> '$.category[0].coding[0].display' AS category_display,
+  split_part(r ->> '$.encounter.reference', 'urn:uuid:', 2) AS encounter_id,
+  coalesce(r ->> '$.verificationStatus.coding[0].code' = 'confirmed' AND r ->> '$.clinicalStatus.coding[0].code' IN ('active','recurrence','relapse'), false) AS is_active_confirmed,
+  r -> '$.code.coding' AS codings_json, r -> '$.category' AS categories_json,
+  source_filename, loaded_at
+FROM entries WHERE resource_type = 'Condition'
+),
+stg_observation_full AS MATERIALIZED (
+SELECT r ->> '$.id' AS observation_id, split_part(r ->> '$.subject.reference', 'urn:uuid:', 2) AS patient_id,
+  split_part(r ->> '$.encounter.reference', 'urn:uuid:', 2) AS encounter_id, r ->> '$.status' AS status,
+  r ->> '$.code.coding[0].code' AS observation_code, r ->> '$.code.coding[0].display' AS observation_display,
+  r ->> '$.code.coding[0].system' AS observation_code_system, r ->> '$.code.text' AS observation_text, r -> '$.code.coding' AS observation_codings_json,
+  r ->> '$.category[0].coding[0].code' AS category_code, r ->> '$.category[0].coding[0].display' AS category_display,
+  TRY_CAST(coalesce(r ->> '$.effectiveDateTime', r ->> '$.effectivePeriod.start') AS TIMESTAMPTZ) AS effective_datetime,
+  TRY_CAST(substr(coalesce(r ->> '$.effectiveDateTime', r ->> '$.effectivePeriod.start'), 1, 10) AS DATE) AS effective_date,
+  TRY_CAST(r ->> '$.issued' AS TIMESTAMPTZ) AS issued_datetime,
+  TRY_CAST(r ->> '$.valueQuantity.value' AS DOUBLE) AS value_quantity, r ->> '$.valueQuantity.unit' AS value_unit,
+  r ->> '$.valueQuantity.system' AS value_unit_system, r ->> '$.valueQuantity.code' AS value_unit_code,
+  r ->> '$.valueCodeableConcept.coding[0].code' AS value_concept_code, r ->> '$.valueCodeableConcept.coding[0].display' AS value_concept_display,
+  r ->> '$.valueCodeableConcept.coding[0].system' AS value_concept_system, r ->> '$.valueString' AS value_string,
+  r ->> '$.dataAbsentReason.coding[0].code' AS data_absent_reason_code, r ->> '$.dataAbsentReason.coding[0].display' AS data_absent_reason_display,
+  r ->> '$.interpretation[0].coding[0].code' AS interpretation_code, r ->> '$.interpretation[0].coding[0].display' AS interpretation_display,
+  TRY_CAST(r ->> '$.referenceRange[0].low.value' AS DOUBLE) AS reference_range_low,
+  TRY_CAST(r ->> '$.referenceRange[0].high.value' AS DOUBLE) AS reference_range_high,
+  coalesce(r ->> '$.code.coding[0].code' IN ('4548-4', '17856-6', '59261-8'), false) AS is_hba1c,
+  source_filename, loaded_at
+FROM entries WHERE resource_type = 'Observation'
+),
+stg_medication_request_full AS MATERIALIZED (
+SELECT r ->> '$.id' AS medication_request_id, split_part(r ->> '$.subject.reference', 'urn:uuid:', 2) AS patient_id,
+  split_part(r ->> '$.encounter.reference', 'urn:uuid:', 2) AS encounter_id, r ->> '$.status' AS status, r ->> '$.intent' AS intent,
+  r ->> '$.medicationCodeableConcept.coding[0].code' AS medication_code, r ->> '$.medicationCodeableConcept.coding[0].display' AS medication_display,
+  r ->> '$.medicationCodeableConcept.coding[0].system' AS medication_code_system, r ->> '$.medicationCodeableConcept.text' AS medication_text, r -> '$.medicationCodeableConcept.coding' AS medication_codings_json,
+  TRY_CAST(r ->> '$.authoredOn' AS TIMESTAMPTZ) AS authored_on,
+  split_part(r ->> '$.requester.reference', '|', 2) AS requester_npi, r ->> '$.requester.display' AS requester_display,
+  r ->> '$.dosageInstruction[0].text' AS dosage_text,
+  CAST(round(TRY_CAST(r ->> '$.dosageInstruction[0].timing.repeat.frequency' AS DOUBLE)) AS BIGINT) AS dosage_frequency,
+  TRY_CAST(r ->> '$.dosageInstruction[0].timing.repeat.period' AS DOUBLE) AS dosage_period,
+  r ->> '$.dosageInstruction[0].timing.repeat.periodUnit' AS dosage_period_unit,
+  TRY_CAST(r ->> '$.dosageInstruction[0].doseAndRate[0].doseQuantity.value' AS DOUBLE) AS dose_quantity_value,
+  r ->> '$.dosageInstruction[0].doseAndRate[0].doseQuantity.unit' AS dose_quantity_unit,
+  CAST(round(TRY_CAST(r ->> '$.dispenseRequest.numberOfRepeatsAllowed' AS DOUBLE)) AS BIGINT) AS refills_allowed,
+  TRY_CAST(r ->> '$.dispenseRequest.quantity.value' AS DOUBLE) AS dispense_quantity, r ->> '$.dispenseRequest.quantity.unit' AS dispense_quantity_unit,
+  TRY_CAST(r ->> '$.dispenseRequest.validityPeriod.start' AS TIMESTAMPTZ) AS validity_start,
+  TRY_CAST(r ->> '$.dispenseRequest.validityPeriod.end' AS TIMESTAMPTZ) AS validity_end,
+  r ->> '$.reasonCode[0].coding[0].code' AS reason_code, r ->> '$.reasonCode[0].coding[0].display' AS reason_display,
+  r ->> '$.reasonCode[0].coding[0].system' AS reason_system,
+  r -> '$.dosageInstruction' AS dosage_instructions_json, r -> '$.reasonCode' AS reason_codes_json,
+  source_filename, loaded_at
+FROM entries WHERE resource_type = 'MedicationRequest'
+),
+dim_patient_full AS MATERIALIZED (
+    SELECT s.*, (d.patient_id IS NOT NULL) AS is_diabetic
+    FROM stg_patient_full s LEFT JOIN diabetic_patients d USING (patient_id)
 )

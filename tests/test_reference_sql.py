@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import datetime as dt
+import json
 import math
 import os
 
@@ -13,7 +14,12 @@ import pytest
 from carepulse import jobs
 from carepulse.plans.reference_sql import reference_queries
 
-QUERIES = sorted(reference_queries())
+QUERIES = sorted(reference_queries(include_json=True))
+
+
+def _norm_json(v):
+    """JSON text compared as parsed JSON: key order ignored, 1 and 1.0 equal."""
+    return None if v is None else json.dumps(json.loads(v, parse_int=float), sort_keys=True)
 
 
 def _norm(v):
@@ -39,8 +45,13 @@ def duck(data_dir):
 def test_job_matches_reference_sql(spark, duck, name):
     folder, con = duck
     df = getattr(jobs, name)(spark, folder)
-    got = collections.Counter(tuple(_norm(x) for x in r) for r in df.collect())
-    res = con.execute(reference_queries()[name])
-    want = collections.Counter(tuple(_norm(x) for x in r) for r in res.fetchall())
+    res = con.execute(reference_queries(include_json=True)[name])
     assert df.columns == [d[0] for d in res.description]
+    parse = [c.endswith("_json") for c in df.columns]
+
+    def row(values):
+        return tuple(_norm_json(v) if p else _norm(v) for v, p in zip(values, parse))
+
+    got = collections.Counter(row(r) for r in df.collect())
+    want = collections.Counter(row(r) for r in res.fetchall())
     assert got == want
