@@ -37,6 +37,7 @@ def supersede_patient_bundles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_patient_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw patient bundles the staging models read: one copy per row id, none superseded."""
     return _wh(spark, folder).current
 
 
@@ -46,44 +47,54 @@ def bundle_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resource_type_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Resources per FHIR type across current bundles: entries, distinct ids, bundles."""
     return bundles.resource_type_census(_wh(spark, folder).entries)
 
 
 def duplicate_resources_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Resources found in more than one entry, telling identical copies from conflicting versions."""
     return bundles.duplicate_resources(_wh(spark, folder).entries)
 
 
 def reloaded_patients(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients delivered in two or more raw bundles, with their load span and current copies."""
     wh = _wh(spark, folder)
     return bundles.reloaded_patients(wh.raw, wh.flags)
 
 
 def empty_bundle_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw bundles whose entry array is missing, not an array or empty; passes when empty."""
     return bundles.empty_bundle_check(read_raw(spark, folder, "raw_bundles"))
 
 
 # staging
 def stg_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Patients flattened to one typed row per patient resource and medical record number."""
     return _wh(spark, folder).stg_patient
 
 
 def stg_encounter(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished encounters with participants, flattened with class, times, duration and performer."""
     return _wh(spark, folder).stg_encounter
 
 
 def stg_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Conditions flattened with code, statuses, onset, abatement and the active-confirmed flag."""
     return _wh(spark, folder).stg_condition
 
 
 def stg_observation(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations flattened with numeric, coded and text results, ranges and the HbA1c flag."""
     return _wh(spark, folder).stg_observation
 
 
 def stg_medication_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Medication requests flattened with medication, requester, first dosage and dispense details."""
     return _wh(spark, folder).stg_medication_request
 
 
 def patient_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each patient's distinct medical record numbers with their identifier system."""
     return staging.patient_identifiers(_wh(spark, folder).entries, "MR")
 
 
@@ -96,26 +107,32 @@ def value_set_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diabetes_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, confirmed conditions coded in the Diabetes value set: the evidence for is_diabetic."""
     return _wh(spark, folder).diabetes_conditions
 
 
 def dim_patient(spark: SparkSession, folder: str) -> DataFrame:
+    """Patient dimension (staged patients plus is_diabetic), fully rebuilt and read back."""
     return _rebuilt(spark, folder, "dim_patient")
 
 
 def fact_encounter(spark: SparkSession, folder: str) -> DataFrame:
+    """Encounter fact with patient context and age at encounter, fully rebuilt and read back."""
     return _rebuilt(spark, folder, "fact_encounter")
 
 
 def fact_condition(spark: SparkSession, folder: str) -> DataFrame:
+    """Condition fact with patient context, fully rebuilt and read back."""
     return _rebuilt(spark, folder, "fact_condition")
 
 
 def fact_observation(spark: SparkSession, folder: str) -> DataFrame:
+    """Observation fact with patient context, fully rebuilt and read back."""
     return _rebuilt(spark, folder, "fact_observation")
 
 
 def fact_medication_request(spark: SparkSession, folder: str) -> DataFrame:
+    """Medication request fact with patient context, fully rebuilt and read back."""
     return _rebuilt(spark, folder, "fact_medication_request")
 
 
@@ -129,31 +146,38 @@ def _rebuilt(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 # CMS122
 def cms122_denominator(spark: SparkSession, folder: str) -> DataFrame:
+    """CMS122 eligible population: living diabetics aged 18 to 75 with a qualifying 2024 encounter."""
     return _wh(spark, folder).cms122_denominator
 
 
 def cms122_hba1c_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Final HbA1c results in the value set dated in 2024: the inputs to classification."""
     return _wh(spark, folder).cms122_candidates
 
 
 def cms122_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """CMS122 measure table: each denominator patient classified by the latest HbA1c result."""
     return _rebuilt(spark, folder, "cms122_measure")
 
 
 # CMS111
 def cms111_ed_visits(spark: SparkSession, folder: str) -> DataFrame:
+    """2024 ED visits lasting more than 0 minutes, by ED value set or emergency class."""
     return _wh(spark, folder).cms111_ed_visits
 
 
 def ed_admission_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every inpatient stay starting within 24 hours after each ED departure, with the gap."""
     return _wh(spark, folder).ed_admission_pairs
 
 
 def cms111_measure(spark: SparkSession, folder: str) -> DataFrame:
+    """CMS111 measure table: admitted ED visits with overall and per-facility median ED time."""
     return _rebuilt(spark, folder, "cms111_measure")
 
 
 def cms111_facility_medians(spark: SparkSession, folder: str) -> DataFrame:
+    """Admitted ED visits and exact median ED time per facility."""
     return cms111.cms111_facility_medians(_wh(spark, folder).cms111_measure)
 
 
@@ -165,41 +189,50 @@ def _measure_snapshot(spark: SparkSession, folder: str) -> Warehouse:
 
 
 def cms122_cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """How the CMS122 population narrows from all patients to the final denominator."""
     wh = _measure_snapshot(spark, folder)
     return diagnostics.cohort_funnel(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
 
 
 def cms122_numerator_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """CMS122 patients per numerator reason with one-decimal shares, largest first."""
     return diagnostics.numerator_breakdown(_wh(spark, folder).cms122_measure)
 
 
 def cms122_hba1c_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, median, range and share above 9.0 of tested patients' latest HbA1c."""
     return diagnostics.hba1c_distribution(_wh(spark, folder).cms122_measure)
 
 
 def cms122_hba1c_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Density histogram of tested patients' latest HbA1c: 55 bins of 0.25 from 2.0."""
     return diagnostics.hba1c_histogram(spark, _wh(spark, folder).cms122_measure)
 
 
 def cms122_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline CMS122 counts and poor-control rate."""
     return diagnostics.measure_rate(_wh(spark, folder).cms122_measure)
 
 
 def cms122_scenario_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual CMS122 rate beside a benchmark and rates implied by given poor-control shares."""
     return diagnostics.scenario_rates(spark, diagnostics.measure_rate(_wh(spark, folder).cms122_measure))
 
 
 def cms122_denominator_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Independent recount of the CMS122 denominator against the measure table."""
     wh = _measure_snapshot(spark, folder)
     return diagnostics.denominator_audit(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
 
 
 def cms122_numerator_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """CMS122 patients whose classification contradicts their HbA1c results (none when correct)."""
     wh = _measure_snapshot(spark, folder)
     return diagnostics.numerator_audit(wh.cms122_measure, wh.cms122_candidates)
 
 
 def cms122_diagnostics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every CMS122 diagnostic as labelled numbers, from one snapshot of the marts."""
     wh = _measure_snapshot(spark, folder)
     measure = wh.cms122_measure
     return diagnostics.diagnostics_report(
@@ -218,36 +251,44 @@ def _staging_models(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def value_set_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
+    """Value-set names with several OIDs and OIDs with several names."""
     return quality.value_set_one_to_one(read_table(spark, folder, "value_sets"))
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values repeated within a staging model, and whether the repeats are identical."""
     return quality.duplicate_key_report(_staging_models(_wh(spark, folder)))
 
 
 def not_null_report(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of every declared not-null staging column, with severity."""
     return quality.not_null_report(_staging_models(_wh(spark, folder)))
 
 
 def accepted_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the accepted code lists of the staging models, with counts."""
     return quality.accepted_values_report(_staging_models(_wh(spark, folder)))
 
 
 def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Clinical rows whose patient reference matches no staged patient."""
     return quality.orphan_reference_report(_staging_models(_wh(spark, folder)))
 
 
 def staging_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The thirty declared staging tests, one result row each."""
     return quality.staging_schema_tests(_staging_models(_wh(spark, folder)))
 
 
 def mart_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The forty declared tests of the dimension, facts and measures, on a fresh snapshot."""
     wh = _wh(spark, folder)
     snap = wh.snapshot(f"{wh.scratch}/marts")
     return quality.mart_schema_tests({name: getattr(snap, name) for name in Warehouse.MART_TABLES})
 
 
 def implausible_hba1c_check(spark: SparkSession, folder: str) -> DataFrame:
+    """HbA1c results outside 3.0 to 20.0; passes when empty."""
     return quality.implausible_hba1c_check(_wh(spark, folder).stg_observation)
 
 
@@ -257,6 +298,7 @@ def raw_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staging_clinical_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged-observation gate results: HbA1c range, patient id, row count."""
     return quality.staging_clinical_checkpoint(_wh(spark, folder).stg_observation)
 
 
@@ -293,14 +335,17 @@ DEFAULT_ROLE = "LOADER_ROLE"
 
 
 def route_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON landing file with the feed its name routes it to."""
     return lf.route_files(_landing(spark, folder))
 
 
 def stage_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Files and bytes per feed in the landing folder, loaded or not."""
     return lf.stage_metadata(spark, _landing(spark, folder))
 
 
 def new_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files that no earlier load of their feed has loaded."""
     return lf.new_files(lf.route_files(_landing(spark, folder)), _earlier_raw(spark, folder))
 
 
@@ -317,6 +362,7 @@ def quarantine_unparsable_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_file_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landing file: loaded, rejected with a reason, or already loaded."""
     routed = lf.route_files(_landing(spark, folder))
     new = lf.new_files(routed, _earlier_raw(spark, folder))
     rejected = lf.quarantine_rows(_classified_new(spark, folder))
@@ -324,10 +370,12 @@ def load_file_results(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest_current_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest state of every load on every stage from the append-only manifest."""
     return mf.current_state(read_table(spark, folder, "load_manifest"))
 
 
 def failed_load_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Error payloads of manifest rows unpacked into type, message and time."""
     return mf.failed_load_errors(read_table(spark, folder, "load_manifest"))
 
 
@@ -340,14 +388,17 @@ def _ingest_one(spark: SparkSession, folder: str, feed: str) -> DataFrame:
 
 
 def ingest_patient_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new patient files once; returns the raw rows this load appended."""
     return _ingest_one(spark, folder, "patient")
 
 
 def ingest_organization_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new facility files once; returns the raw rows this load appended."""
     return _ingest_one(spark, folder, "organization")
 
 
 def ingest_practitioner_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new practitioner files once; returns the raw rows this load appended."""
     return _ingest_one(spark, folder, "practitioner")
 
 
@@ -398,11 +449,13 @@ def load_terminology(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Register staging views and rebuild the seven marts in order; returns their row counts."""
     wh = _wh(spark, folder)
     return refresh.rebuild_marts(spark, wh, f"{wh.scratch}/marts")
 
 
 def orchestrated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The scheduled run with both gates; returns each step's status."""
     ws = workspace(spark, "refresh")
     steps = refresh.orchestrated_refresh(
         spark, _landing(spark, folder), stores_under(ws, _earlier_raw(spark, folder)), _context(spark),
