@@ -45,13 +45,18 @@ def _url_is(value: str):
     return lambda x: fhir.text(x, "$.url") == value
 
 
-def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
+def stg_patient(entries: DataFrame, keep_incomplete: bool = False, compat: bool = False) -> DataFrame:
     """Patients: one row per patient resource and distinct medical record number.
 
     A patient without an MR identifier, without an extension that has nested
     extensions, without a geolocation on its first address, or without any
     telecom entry is left out, which defines the modelled population.
     ``keep_incomplete=True`` keeps such patients with NULLs instead.
+
+    ``compat=True`` reproduces an older flattening for comparison with its
+    outputs: ethnicity becomes the greatest ``text`` child of any extension
+    whenever an ethnicity extension exists (so race ``White`` can win over
+    ``Not Hispanic or Latino``), and identical rows are collapsed.
     """
     pats = resources_of(entries, "Patient")
     identifiers = fhir.items(_res(), "$.identifier")
@@ -83,6 +88,14 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
         )
         return F.array_max(vals)
 
+    compat_ethnicity = F.when(
+        fhir.exists_where(extensions, _url_contains("us-core-ethnicity")),
+        F.array_max(
+            fhir.nested_values(
+                extensions, lambda x: F.lit(True), _url_is("text"), lambda x: fhir.text(x, "$.valueString")
+            )
+        ),
+    )
     deceased_text = fhir.text(_res(), "$.deceasedDateTime")
     rows = pats.where(F.lit(True) if keep_incomplete else complete)
     mrn_col = (
@@ -90,7 +103,7 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
         if keep_incomplete
         else F.explode(mrns)
     )
-    return rows.select(
+    out = rows.select(
         fhir.text(_res(), "$.id").alias("patient_id"),
         mrn_col.alias("medical_record_number"),
         fhir.text(_res(), "$.name[0].given[0]").alias("first_name"),
@@ -102,7 +115,7 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
             extensions, _url_contains("us-core-birthsex"), lambda x: fhir.text(x, "$.valueCode")
         ).alias("birth_sex"),
         inner_text("us-core-race").alias("race"),
-        inner_text("us-core-ethnicity").alias("ethnicity"),
+        (compat_ethnicity if compat else inner_text("us-core-ethnicity")).alias("ethnicity"),
         _cc("$.communication[0].language", "code").alias("primary_language_code"),
         _cc("$.maritalStatus", "code").alias("marital_status_code"),
         _cc("$.maritalStatus", "display").alias("marital_status_display"),
@@ -126,6 +139,7 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
         fhir.sub_document(_res(), "$.identifier").alias("identifiers_json"),
         *_lineage(),
     )
+    return out.distinct() if compat else out
 
 
 def stg_encounter(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:

@@ -143,3 +143,13 @@ def test_orphan_facts_keep_null_patient_context(spark, scratch):
     facts = {r["observation_id"]: r for r in warehouse(spark, scratch, res).fact_observation.collect()}
     assert facts["o7"]["gender"] is None and facts["o7"]["is_diabetic"] is None
     assert facts["o1"]["is_diabetic"] is True
+
+
+def test_compat_ethnicity_takes_greatest_text_of_any_extension(spark, scratch):
+    from carepulse.plans.staging import stg_patient
+
+    wh = warehouse(spark, scratch, base_resources() + [patient()])
+    fixed = stg_patient(wh.entries).collect()
+    compat = stg_patient(wh.entries, compat=True).collect()
+    assert [r["ethnicity"] for r in fixed] == ["Not Hispanic or Latino"] * 2
+    assert [r["ethnicity"] for r in compat] == ["White"]
