@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carepulse.operators.checks import gate
 from carepulse.operators.supersede import supersession_flags
 from carepulse.plans import quality, staging
+from carepulse.plans.cms122 import PERIOD_END, PERIOD_START
 from carepulse.sources import landing as lf
 from carepulse.sources.ingest import LoadContext, RawStore, run_ingestion
 from carepulse.warehouse import Warehouse
@@ -85,12 +86,17 @@ def orchestrated_refresh(
         state["flags"] = persist_supersession(spark, stores, os.path.join(folder, "supersession"))
 
     def stage():
-        wh = Warehouse(spark, folder, scratch=os.path.join(folder, "work"), raw=stores["patient"].table(spark))
-        wh.__dict__["flags"] = state["flags"]["patient"]
-        wh.__dict__["value_sets"] = value_sets
-        wh.__dict__["code_systems"] = code_systems
-        if period_start and period_end:
-            wh.start, wh.end = period_start, period_end
+        wh = Warehouse(
+            spark,
+            folder,
+            period_start or PERIOD_START,
+            period_end or PERIOD_END,
+            scratch=os.path.join(folder, "work"),
+            raw=stores["patient"].table(spark),
+            value_sets=value_sets,
+            code_systems=code_systems,
+            flags=state["flags"]["patient"],
+        )
         for name in staging.STAGING_MODELS:
             getattr(wh, name).createOrReplaceTempView(name)
         state["wh"] = wh

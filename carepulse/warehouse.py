@@ -25,7 +25,9 @@ class Warehouse:
     """Models over the tables in ``folder`` for one measurement period.
 
     ``scratch`` is where derived tables (entries, flags) are written; when
-    omitted a fresh folder under ``spark.checkpoint.dir`` is taken.
+    omitted a fresh folder under ``spark.checkpoint.dir`` is taken.  ``raw``,
+    ``value_sets``, ``code_systems`` and ``flags`` replace the tables read from
+    ``folder`` (for example rows just loaded, or flags already persisted).
     """
 
     def __init__(
@@ -38,6 +40,7 @@ class Warehouse:
         raw: DataFrame | None = None,
         value_sets: DataFrame | None = None,
         code_systems: DataFrame | None = None,
+        flags: DataFrame | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -49,6 +52,8 @@ class Warehouse:
             self.__dict__["value_sets"] = value_sets
         if code_systems is not None:
             self.__dict__["code_systems"] = code_systems
+        if flags is not None:
+            self.__dict__["flags"] = flags
 
     @cached_property
     def scratch(self) -> str:
