@@ -27,3 +27,12 @@ def test_flattening_needs_no_shuffle(spark, scratch):
     wh = warehouse(spark, scratch, base_resources())
     for name in ("stg_encounter", "stg_condition", "stg_observation", "stg_medication_request"):
         assert "Exchange" not in _plan(getattr(wh, name)), name
+
+
+def test_staging_reads_only_its_resource_type_partition(spark, scratch):
+    wh = warehouse(spark, scratch, base_resources())
+    for name, rtype in (("stg_patient", "Patient"), ("stg_observation", "Observation")):
+        plan = _plan(getattr(wh, name))
+        scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
+        assert scan and all(f"PartitionFilters: [isnotnull(resource_type" in line for line in scan), name
+        assert all(f"(resource_type#" in line and f"= {rtype})" in line for line in scan), name
