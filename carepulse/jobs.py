@@ -23,11 +23,12 @@ from carepulse.sources import manifest as mf
 from carepulse.sources.ingest import LoadContext, run_feed, stores_under
 from carepulse.sources.tables import read_raw, read_table, table_path, workspace
 from carepulse.streaming import ingest_stream
+from carepulse.plans.cms122 import PERIOD_END, PERIOD_START
 from carepulse.warehouse import Warehouse
 
 
-def _wh(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse(spark, folder)
+def _wh(spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END) -> Warehouse:
+    return Warehouse(spark, folder, period_start, period_end)
 
 
 # bundles and supersession
@@ -93,17 +94,19 @@ def stg_medication_request(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder).stg_medication_request
 
 
-def patient_identifiers(spark: SparkSession, folder: str) -> DataFrame:
+def patient_identifiers(spark: SparkSession, folder: str, type_code: str = "MR") -> DataFrame:
     """Each patient's distinct medical record numbers with their identifier system."""
-    return staging.patient_identifiers(_wh(spark, folder).entries, "MR")
+    return staging.patient_identifiers(_wh(spark, folder).entries, type_code)
 
 
 # terminology and marts
-def value_set_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Codes of the Diabetes value set, the one the patient dimension uses."""
-    from carepulse.sources.terminology import DIABETES_OID
-
-    return _wh(spark, folder).codes(DIABETES_OID)
+def value_set_codes(
+    spark: SparkSession, folder: str, value_set_oid: str = terminology.DIABETES_OID
+) -> DataFrame:
+    """FHIR system URIs and codes of one value set (by default Diabetes, used by the dimension)."""
+    return terminology.value_set_codes(
+        read_table(spark, folder, "value_sets"), read_table(spark, folder, "code_systems"), value_set_oid
+    )
 
 
 def diabetes_conditions(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,14 +148,18 @@ def _rebuilt(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 # CMS122
-def cms122_denominator(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_denominator(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """CMS122 eligible population: living diabetics aged 18 to 75 with a qualifying 2024 encounter."""
-    return _wh(spark, folder).cms122_denominator
+    return _wh(spark, folder, period_start, period_end).cms122_denominator
 
 
-def cms122_hba1c_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_hba1c_candidates(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Final HbA1c results in the value set dated in 2024: the inputs to classification."""
-    return _wh(spark, folder).cms122_candidates
+    return _wh(spark, folder, period_start, period_end).cms122_candidates
 
 
 def cms122_measure(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,14 +168,18 @@ def cms122_measure(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # CMS111
-def cms111_ed_visits(spark: SparkSession, folder: str) -> DataFrame:
+def cms111_ed_visits(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """2024 ED visits lasting more than 0 minutes, by ED value set or emergency class."""
-    return _wh(spark, folder).cms111_ed_visits
+    return _wh(spark, folder, period_start, period_end).cms111_ed_visits
 
 
-def ed_admission_pairs(spark: SparkSession, folder: str) -> DataFrame:
+def ed_admission_pairs(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Every inpatient stay starting within 24 hours after each ED departure, with the gap."""
-    return _wh(spark, folder).ed_admission_pairs
+    return _wh(spark, folder, period_start, period_end).ed_admission_pairs
 
 
 def cms111_measure(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,9 +187,11 @@ def cms111_measure(spark: SparkSession, folder: str) -> DataFrame:
     return _rebuilt(spark, folder, "cms111_measure")
 
 
-def cms111_facility_medians(spark: SparkSession, folder: str) -> DataFrame:
+def cms111_facility_medians(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Admitted ED visits and exact median ED time per facility."""
-    return cms111.cms111_facility_medians(_wh(spark, folder).cms111_measure)
+    return cms111.cms111_facility_medians(_wh(spark, folder, period_start, period_end).cms111_measure)
 
 
 # CMS122 diagnostics
@@ -194,29 +207,39 @@ def cms122_cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return diagnostics.cohort_funnel(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
 
 
-def cms122_numerator_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_numerator_breakdown(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """CMS122 patients per numerator reason with one-decimal shares, largest first."""
-    return diagnostics.numerator_breakdown(_wh(spark, folder).cms122_measure)
+    return diagnostics.numerator_breakdown(_wh(spark, folder, period_start, period_end).cms122_measure)
 
 
-def cms122_hba1c_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_hba1c_distribution(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Count, mean, median, range and share above 9.0 of tested patients' latest HbA1c."""
-    return diagnostics.hba1c_distribution(_wh(spark, folder).cms122_measure)
+    return diagnostics.hba1c_distribution(_wh(spark, folder, period_start, period_end).cms122_measure)
 
 
-def cms122_hba1c_histogram(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_hba1c_histogram(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Density histogram of tested patients' latest HbA1c: 55 bins of 0.25 from 2.0."""
-    return diagnostics.hba1c_histogram(spark, _wh(spark, folder).cms122_measure)
+    return diagnostics.hba1c_histogram(spark, _wh(spark, folder, period_start, period_end).cms122_measure)
 
 
-def cms122_rate(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_rate(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Headline CMS122 counts and poor-control rate."""
-    return diagnostics.measure_rate(_wh(spark, folder).cms122_measure)
+    return diagnostics.measure_rate(_wh(spark, folder, period_start, period_end).cms122_measure)
 
 
-def cms122_scenario_rates(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_scenario_rates(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Actual CMS122 rate beside a benchmark and rates implied by given poor-control shares."""
-    return diagnostics.scenario_rates(spark, diagnostics.measure_rate(_wh(spark, folder).cms122_measure))
+    return diagnostics.scenario_rates(spark, diagnostics.measure_rate(_wh(spark, folder, period_start, period_end).cms122_measure))
 
 
 def cms122_denominator_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,19 +310,28 @@ def mart_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
     return quality.mart_schema_tests({name: getattr(snap, name) for name in Warehouse.MART_TABLES})
 
 
-def implausible_hba1c_check(spark: SparkSession, folder: str) -> DataFrame:
+def implausible_hba1c_check(
+    spark: SparkSession,
+    folder: str,
+    low: float = quality.HBA1C_PLAUSIBLE_LOW,
+    high: float = quality.HBA1C_PLAUSIBLE_HIGH,
+) -> DataFrame:
     """HbA1c results outside 3.0 to 20.0; passes when empty."""
-    return quality.implausible_hba1c_check(_wh(spark, folder).stg_observation)
+    return quality.implausible_hba1c_check(_wh(spark, folder).stg_observation, low, high)
 
 
-def raw_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+def raw_checkpoint(
+    spark: SparkSession, folder: str, min_rows: int = quality.RAW_MIN_ROWS, max_rows: int = quality.RAW_MAX_ROWS
+) -> DataFrame:
     """Raw gate results; :func:`carepulse.operators.checks.gate` turns them into a stop."""
-    return quality.raw_checkpoint(read_raw(spark, folder, "raw_bundles"))
+    return quality.raw_checkpoint(read_raw(spark, folder, "raw_bundles"), min_rows, max_rows)
 
 
-def staging_clinical_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
+def staging_clinical_checkpoint(
+    spark: SparkSession, folder: str, min_rows: int = quality.OBS_MIN_ROWS, max_rows: int = quality.OBS_MAX_ROWS
+) -> DataFrame:
     """Staged-observation gate results: HbA1c range, patient id, row count."""
-    return quality.staging_clinical_checkpoint(_wh(spark, folder).stg_observation)
+    return quality.staging_clinical_checkpoint(_wh(spark, folder).stg_observation, min_rows, max_rows)
 
 
 def check_suite_summary(spark: SparkSession, folder: str, suite: str = "raw") -> DataFrame:
