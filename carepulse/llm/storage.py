@@ -1,0 +1,15 @@
+"""Intermediate tables in the shared folder of the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet and read it back.
+
+    Cuts the lineage at files that every executor can reach, so that a lost
+    executor costs no recomputation of earlier steps.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
