@@ -123,7 +123,9 @@ def fit(labelled: DataFrame, folder: str, sample: int = SAMPLE_PER_LANGUAGE, cen
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
     chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = rows.join(sizes, "lang").where(chance < sample / F.col("rows")).select("lang", "text")
+    # The few chosen ids are written first, so that texts stay where they are in the join.
+    ids = rows.select("doc_id", "lang").join(sizes, "lang").where(chance < sample / F.col("rows")).select("doc_id").distinct()
+    chosen = rows.join(saved(ids, f"{folder}/ids"), "doc_id", "left_semi").select("lang", "text")
     chosen = saved(chosen, f"{folder}/sample")
 
     def frequencies(group: pd.DataFrame) -> pd.DataFrame:

@@ -38,8 +38,9 @@ LEAST_EVIDENCE = 20.0
 # Weight of the suffix's distribution in that of a context, in observations per distinct next byte.
 SMOOTHING = 1.0
 END = b"\n"
-# Texts per block in which word counts are looked up.
-BLOCK_CHARS = 16_000_000
+# Bytes of text in a block for which word counts are looked up, and in a buffer whose runs are counted at once.
+BLOCK_BYTES = 8_000_000
+BUFFER_BYTES = 4_000_000
 
 
 def symbols(text: bytes) -> np.ndarray:
@@ -69,7 +70,7 @@ def gram_counts(documents: DataFrame) -> DataFrame:
             for text in utf8_texts(batch.column(0)):
                 buffer += [pad, symbols(text.replace(b"\0", b" "))]
                 size += len(buffer[-1])
-                if size > BLOCK_CHARS:
+                if size > BUFFER_BYTES:
                     yield count(buffer)
                     buffer, size = [], 0
         if buffer:
@@ -79,18 +80,18 @@ def gram_counts(documents: DataFrame) -> DataFrame:
     return grams.groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _contexts(grams: DataFrame, total: int) -> pd.DataFrame:
-    """Next-byte counts of every context that is frequent enough: ``length``, ``context``, ``next``, ``n``."""
+def _contexts(grams: DataFrame, total: int, folder: str) -> list[pd.DataFrame]:
+    """Next-byte counts of every context that is frequent enough, by length: ``context``, ``next``, ``n``."""
     levels = []
-    for length in range(DEPTH + 1):
-        code = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
-        by_next = grams.groupBy(F.shiftright(code, 8).alias("context"), code.bitwiseAND(F.lit(255)).alias("next")).agg(F.sum("n").alias("n"))
+    for length in range(DEPTH, -1, -1):
+        # Each length is summed up from the next longer one, which has far fewer rows than the texts.
+        if length < DEPTH:
+            shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
+            grams = saved(grams.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), f"{folder}/grams-{length}")
+        by_next = grams.select(F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("next"), "n")
         common = by_next.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_SHARE * total).select("context")
-        levels.append(by_next.join(common, "context").select(F.lit(length).alias("length"), "context", "next", "n"))
-    out = levels[0]
-    for level in levels[1:]:
-        out = out.unionByName(level)
-    return out.toPandas()
+        levels.append(by_next.join(common, "context").toPandas())
+    return levels[::-1]
 
 
 @dataclass
@@ -123,39 +124,43 @@ class SuffixTree:
         return total
 
 
-def build_tree(contexts: pd.DataFrame) -> SuffixTree:
+def build_tree(levels: list[pd.DataFrame]) -> SuffixTree:
     """Keep the contexts that diverge from their suffix and smooth their distributions.
 
-    A context's suffixes are kept with it, so that the longest state is found by
-    walking back one byte at a time.
+    ``levels`` has the counts by context length.  A context's suffixes are kept
+    with it, so that the longest state is found by walking back one byte at a time.
     """
-    tables: dict[tuple[int, int], np.ndarray] = {}
-    for (length, context), rows in contexts.groupby(["length", "context"], sort=True):
-        counts = np.zeros(256)
-        counts[rows["next"].to_numpy()] = rows["n"].to_numpy()
-        tables[int(length), int(context)] = counts
-    uniform = np.full(256, 1 / 256)
-    smooth: dict[tuple[int, int], np.ndarray] = {}
-    kept = {(0, 0)}
-    for (length, context), counts in sorted(tables.items()):
-        suffix = (length - 1, context & (1 << 8 * max(0, length - 1)) - 1)
-        lower = smooth.get(suffix, uniform)
-        weight = SMOOTHING * np.count_nonzero(counts)
-        smooth[length, context] = own = (counts + weight * lower) / (counts.sum() + weight)
-        seen = counts > 0
-        if length and (counts[seen] * np.log(own[seen] / lower[seen])).sum() >= LEAST_EVIDENCE:
-            while (length, context) not in kept:
-                kept.add((length, context))
-                length, context = length - 1, context & (1 << 8 * (length - 1)) - 1
-    order = sorted(kept)
-    number = {key: i + 1 for i, key in enumerate(order)}
-    child = np.zeros((len(order) + 1, 256), dtype=np.int32)
-    log10 = np.zeros((len(order) + 1, 256), dtype=np.float32)
-    for (length, context), i in number.items():
-        log10[i] = np.log10(smooth.get((length, context), uniform))
+    contexts, parents, chances, kept = [], [], [], []
+    lower = np.full((1, 256), 1 / 256, dtype=np.float32)
+    for length, rows in enumerate(levels):
+        own, at = np.unique(rows["context"].to_numpy(dtype=np.int64), return_inverse=True)
+        if not length and not len(own):
+            own = np.zeros(1, dtype=np.int64)
+        counts = np.zeros((len(own), 256), dtype=np.float32)
+        counts[at, rows["next"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy()
+        suffix = own & (1 << 8 * max(0, length - 1)) - 1
+        parent = np.searchsorted(contexts[-1], suffix) if length else np.zeros(len(own), dtype=int)
+        weight = SMOOTHING * np.count_nonzero(counts, axis=1, keepdims=True)
+        below = lower[parent]
+        smooth = (counts + weight * below) / np.maximum(counts.sum(axis=1, keepdims=True) + weight, 1e-9)
+        smooth = np.where(weight > 0, smooth, below)
+        evidence = (counts * np.log(smooth / below)).sum(axis=1, dtype=np.float64)
+        contexts.append(own)
+        parents.append(parent)
+        chances.append(smooth)
+        kept.append(evidence >= LEAST_EVIDENCE if length else np.ones(len(own), dtype=bool))
+        lower = smooth
+    for length in range(len(levels) - 1, 0, -1):
+        kept[length - 1][parents[length][kept[length]]] = True
+    size = 1 + sum(int(k.sum()) for k in kept)
+    child, log10 = np.zeros((size, 256), dtype=np.int32), np.zeros((size, 256), dtype=np.float32)
+    first, above = 1, np.zeros(0, dtype=int)
+    for length, keep in enumerate(kept):
+        number = np.cumsum(keep) - 1 + first
+        log10[number[keep]] = np.log10(chances[length][keep])
         if length:
-            suffix = (length - 1, context & (1 << 8 * (length - 1)) - 1)
-            child[number[suffix], context >> 8 * (length - 1)] = i
+            child[above[parents[length][keep]], contexts[length][keep] >> 8 * (length - 1)] = number[keep]
+        first, above = first + int(keep.sum()), number
     return SuffixTree(child, log10)
 
 
@@ -163,7 +168,7 @@ def train(documents: DataFrame, folder: str) -> SuffixTree:
     """Learn from every ``text``; null counts as empty."""
     grams = saved(gram_counts(documents), f"{folder}/grams")
     total = grams.agg(F.sum("n")).first()[0] or 0
-    return build_tree(_contexts(grams, total))
+    return build_tree(_contexts(grams, total, folder))
 
 
 def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> DataFrame:
@@ -183,7 +188,7 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col(held_out).alias("held_out")
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-size // BLOCK_CHARS))
+    blocks = max(1, -(-size // BLOCK_BYTES))
     # The hash of the text deals out rows without an id as well.
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
