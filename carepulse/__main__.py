@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,10 @@ def job_names() -> list[str]:
     )
 
 
+# Jobs that report failures as rows, and what marks such a row.
+FAILURES = {"run_ingestion": "load_status = 'FAILED' and error_message is not null", "orchestrated_refresh": "status = 'failed'"}
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="carepulse", description="Run one carepulse job.")
     parser.add_argument("job", choices=job_names())
@@ -43,6 +48,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(truncate=False)
+    if args.job in FAILURES and not result.where(FAILURES[args.job]).isEmpty():
+        sys.exit(f"{args.job} did not finish; the log and the result name the failure")
 
 
 if __name__ == "__main__":

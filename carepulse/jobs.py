@@ -27,8 +27,16 @@ from carepulse.plans.cms122 import PERIOD_END, PERIOD_START
 from carepulse.warehouse import Warehouse
 
 
-def _wh(spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END) -> Warehouse:
-    return Warehouse(spark, folder, period_start, period_end)
+# Resource types that the staging models read.
+MODELLED = ("Patient", "Encounter", "Condition", "Observation", "MedicationRequest")
+
+
+def _wh(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END,
+    types: tuple[str, ...] | None = MODELLED,
+) -> Warehouse:
+    """The model graph; it stores only entries of ``types`` (None: all)."""
+    return Warehouse(spark, folder, period_start, period_end, entry_types=types)
 
 
 # bundles and supersession
@@ -44,17 +52,17 @@ def current_patient_bundles(spark: SparkSession, folder: str) -> DataFrame:
 
 def bundle_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Entries of current bundles, stored by resource type, shown with JSON text."""
-    return bundles.entries_view(_wh(spark, folder).entries)
+    return bundles.entries_view(_wh(spark, folder, types=None).entries)
 
 
 def resource_type_census(spark: SparkSession, folder: str) -> DataFrame:
     """Resources per FHIR type across current bundles: entries, distinct ids, bundles."""
-    return bundles.resource_type_census(_wh(spark, folder).entries)
+    return bundles.resource_type_census(_wh(spark, folder, types=None).entries)
 
 
 def duplicate_resources_report(spark: SparkSession, folder: str) -> DataFrame:
     """Resources found in more than one entry, telling identical copies from conflicting versions."""
-    return bundles.duplicate_resources(_wh(spark, folder).entries)
+    return bundles.duplicate_resources(_wh(spark, folder, types=None).entries)
 
 
 def reloaded_patients(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,32 +79,32 @@ def empty_bundle_check(spark: SparkSession, folder: str) -> DataFrame:
 # staging
 def stg_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Patients flattened to one typed row per patient resource and medical record number."""
-    return _wh(spark, folder).stg_patient
+    return _wh(spark, folder, types=("Patient",)).stg_patient
 
 
 def stg_encounter(spark: SparkSession, folder: str) -> DataFrame:
     """Finished encounters with participants, flattened with class, times, duration and performer."""
-    return _wh(spark, folder).stg_encounter
+    return _wh(spark, folder, types=("Encounter",)).stg_encounter
 
 
 def stg_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Conditions flattened with code, statuses, onset, abatement and the active-confirmed flag."""
-    return _wh(spark, folder).stg_condition
+    return _wh(spark, folder, types=("Condition",)).stg_condition
 
 
 def stg_observation(spark: SparkSession, folder: str) -> DataFrame:
     """Observations flattened with numeric, coded and text results, ranges and the HbA1c flag."""
-    return _wh(spark, folder).stg_observation
+    return _wh(spark, folder, types=("Observation",)).stg_observation
 
 
 def stg_medication_request(spark: SparkSession, folder: str) -> DataFrame:
     """Medication requests flattened with medication, requester, first dosage and dispense details."""
-    return _wh(spark, folder).stg_medication_request
+    return _wh(spark, folder, types=("MedicationRequest",)).stg_medication_request
 
 
 def patient_identifiers(spark: SparkSession, folder: str, type_code: str = "MR") -> DataFrame:
     """Each patient's distinct medical record numbers with their identifier system."""
-    return staging.patient_identifiers(_wh(spark, folder).entries, type_code)
+    return staging.patient_identifiers(_wh(spark, folder, types=("Patient",)).entries, type_code)
 
 
 # terminology and marts
@@ -111,7 +119,7 @@ def value_set_codes(
 
 def diabetes_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Active, confirmed conditions coded in the Diabetes value set: the evidence for is_diabetic."""
-    return _wh(spark, folder).diabetes_conditions
+    return _wh(spark, folder, types=("Condition",)).diabetes_conditions
 
 
 def dim_patient(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +170,9 @@ def cms122_hba1c_candidates(
     return _wh(spark, folder, period_start, period_end).cms122_candidates
 
 
-def cms122_measure(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_measure(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """CMS122 measure table: each denominator patient classified by the latest HbA1c result."""
     return _rebuilt(spark, folder, "cms122_measure")
 
@@ -182,7 +192,9 @@ def ed_admission_pairs(
     return _wh(spark, folder, period_start, period_end).ed_admission_pairs
 
 
-def cms111_measure(spark: SparkSession, folder: str) -> DataFrame:
+def cms111_measure(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """CMS111 measure table: admitted ED visits with overall and per-facility median ED time."""
     return _rebuilt(spark, folder, "cms111_measure")
 
@@ -201,7 +213,9 @@ def _measure_snapshot(spark: SparkSession, folder: str) -> Warehouse:
     return wh.snapshot(f"{wh.scratch}/marts", ("dim_patient", "fact_encounter", "fact_observation", "cms122_measure"))
 
 
-def cms122_cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_cohort_funnel(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """How the CMS122 population narrows from all patients to the final denominator."""
     wh = _measure_snapshot(spark, folder)
     return diagnostics.cohort_funnel(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
@@ -242,19 +256,25 @@ def cms122_scenario_rates(
     return diagnostics.scenario_rates(spark, diagnostics.measure_rate(_wh(spark, folder, period_start, period_end).cms122_measure))
 
 
-def cms122_denominator_audit(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_denominator_audit(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Independent recount of the CMS122 denominator against the measure table."""
     wh = _measure_snapshot(spark, folder)
     return diagnostics.denominator_audit(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
 
 
-def cms122_numerator_audit(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_numerator_audit(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """CMS122 patients whose classification contradicts their HbA1c results (none when correct)."""
     wh = _measure_snapshot(spark, folder)
     return diagnostics.numerator_audit(wh.cms122_measure, wh.cms122_candidates)
 
 
-def cms122_diagnostics_report(spark: SparkSession, folder: str) -> DataFrame:
+def cms122_diagnostics_report(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
     """Every CMS122 diagnostic as labelled numbers, from one snapshot of the marts."""
     wh = _measure_snapshot(spark, folder)
     measure = wh.cms122_measure
@@ -317,7 +337,7 @@ def implausible_hba1c_check(
     high: float = quality.HBA1C_PLAUSIBLE_HIGH,
 ) -> DataFrame:
     """HbA1c results outside 3.0 to 20.0; passes when empty."""
-    return quality.implausible_hba1c_check(_wh(spark, folder).stg_observation, low, high)
+    return quality.implausible_hba1c_check(_wh(spark, folder, types=("Observation",)).stg_observation, low, high)
 
 
 def raw_checkpoint(
@@ -331,7 +351,7 @@ def staging_clinical_checkpoint(
     spark: SparkSession, folder: str, min_rows: int = quality.OBS_MIN_ROWS, max_rows: int = quality.OBS_MAX_ROWS
 ) -> DataFrame:
     """Staged-observation gate results: HbA1c range, patient id, row count."""
-    return quality.staging_clinical_checkpoint(_wh(spark, folder).stg_observation, min_rows, max_rows)
+    return quality.staging_clinical_checkpoint(_wh(spark, folder, types=("Observation",)).stg_observation, min_rows, max_rows)
 
 
 def check_suite_summary(spark: SparkSession, folder: str, suite: str = "raw") -> DataFrame:
@@ -480,18 +500,24 @@ def load_terminology(spark: SparkSession, folder: str) -> DataFrame:
     return terminology.table_counts({name: spark.read.parquet(p) for name, p in paths.items()})
 
 
-def rebuild_marts(spark: SparkSession, folder: str) -> DataFrame:
-    """Register staging views and rebuild the seven marts in order; returns their row counts."""
-    wh = _wh(spark, folder)
-    return refresh.rebuild_marts(spark, wh, f"{wh.scratch}/marts")
+def rebuild_marts(
+    spark: SparkSession, folder: str, output: str | None = None, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
+    """Register staging views and rebuild the seven marts in order below ``output``; returns their row counts."""
+    wh = _wh(spark, folder, period_start, period_end)
+    return refresh.rebuild_marts(spark, wh, output or f"{wh.scratch}/marts")
+
 
+def orchestrated_refresh(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The scheduled run with both gates; returns each step's status.
 
-def orchestrated_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """The scheduled run with both gates; returns each step's status."""
+    ``options`` are those of :func:`carepulse.plans.refresh.orchestrated_refresh`:
+    the measurement period and the row bounds of both gates.
+    """
     ws = workspace(spark, "refresh")
     steps = refresh.orchestrated_refresh(
         spark, _landing(spark, folder), stores_under(ws, _earlier_raw(spark, folder)), _context(spark),
-        read_table(spark, folder, "value_sets"), read_table(spark, folder, "code_systems"), ws,
+        read_table(spark, folder, "value_sets"), read_table(spark, folder, "code_systems"), ws, **options,
     )
     return spark.createDataFrame(steps, "step string, status string")
 

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions import fhir
 from carepulse.operators.joins import dedupe_copies, sized_broadcast
 from carepulse.operators.supersede import (
     entity_rows,
-    parsed_document,
     superseded_keys,
     supersession_flags,
 )
@@ -68,6 +67,14 @@ def current_bundles(raw: DataFrame, flags: DataFrame | None = None) -> DataFrame
     return drop_row_id(kept).select(*RAW_COLUMNS).withColumn("is_superseded", F.lit(False))
 
 
+def document_entries(text: Column) -> Column:
+    """The top-level ``entry`` array, each element a variant of its own.
+
+    A variant holds at most 128 MiB; a document may be larger as long as its entries are not.
+    """
+    return F.from_json(text, "entry array<variant>")["entry"]
+
+
 def explode_entries(bundles: DataFrame) -> DataFrame:
     """One row per element of each document's top-level ``entry`` array.
 
@@ -75,12 +82,11 @@ def explode_entries(bundles: DataFrame) -> DataFrame:
     paths from it without parsing text again.  Documents without an entry
     array, or that are not JSON, give no rows.
     """
-    doc = parsed_document(bundles)
     exploded = bundles.select(
         "raw_bundle_id",
         "source_filename",
         F.col("datetime_loaded").alias("loaded_at"),
-        F.posexplode(fhir.items(doc, "$.entry")).alias("entry_index", "entry"),
+        F.posexplode(document_entries(F.col("raw_bundle"))).alias("entry_index", "entry"),
     )
     resource = F.try_variant_get(F.col("entry"), "$.resource", "variant")
     return exploded.select(
@@ -116,7 +122,8 @@ def _session_conf(spark, key: str, value: str):
 def write_entries(entries: DataFrame, path: str) -> None:
     """Store entries partitioned by resource type, the layout staging reads."""
     with _session_conf(entries.sparkSession, _SHREDDING_CONF, "false"):
-        entries.write.mode("overwrite").partitionBy("resource_type").parquet(path)
+        # Tasks with rows of every type would each write a small file per type.
+        entries.hint("rebalance", "resource_type").write.mode("overwrite").partitionBy("resource_type").parquet(path)
 
 
 def read_entries(spark, path: str) -> DataFrame:
@@ -186,7 +193,7 @@ def reloaded_patients(raw: DataFrame, flags: DataFrame) -> DataFrame:
 
 def empty_bundle_rows(raw: DataFrame) -> DataFrame:
     """Raw rows (repeats included) whose document has no non-empty ``entry`` array."""
-    entries = fhir.items(parsed_document(raw), "$.entry")
+    entries = document_entries(F.col("raw_bundle"))
     return raw.where(F.coalesce(F.size(entries), F.lit(0)) <= 0)
 
 

@@ -8,6 +8,7 @@ block.  Mart tables are overwritten only after both gates pass.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from carepulse.sources import landing as lf
 from carepulse.sources.ingest import LoadContext, RawStore, run_ingestion
 from carepulse.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 STEPS = ["ingest", "raw_checkpoint", "supersede", "staging", "staging_checkpoint", "marts"]
 ENTITY_TYPES = {"patient": "Patient", "organization": "Organization", "practitioner": "Practitioner"}
 
@@ -119,6 +122,7 @@ def orchestrated_refresh(
             actions[step]()
             status[step] = "succeeded"
         except Exception:
+            logger.exception("the refresh stopped at step %s", step)
             status[step] = "failed"
             failed = True
     return [(s, status[s]) for s in STEPS]

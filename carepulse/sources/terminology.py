@@ -35,6 +35,8 @@ def read_seed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
     """A seed CSV with a header, every column read as text and nothing trimmed."""
     return (
         spark.read.option("header", True)
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .schema(text_schema(columns))

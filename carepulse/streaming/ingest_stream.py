@@ -11,6 +11,7 @@ quarantine table, a batch replayed after a failure appends nothing twice.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from carepulse.sources import landing as lf
 from carepulse.sources import manifest as mf
-from carepulse.sources.ingest import LoadContext, RawStore, ingest_feed
-from carepulse.sources.tables import LANDING_SCHEMA, path_exists
+from carepulse.sources.ingest import LoadContext, RawStore, ingest_feed, quarantined_names
+from carepulse.sources.tables import LANDING_SCHEMA
 
 
 def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -58,12 +59,6 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
-def _quarantined_names(spark: SparkSession, quarantine_path: str, feed: str) -> DataFrame | None:
-    if not path_exists(spark, quarantine_path):
-        return None
-    return spark.read.parquet(quarantine_path).where(F.col("feed") == feed).select("file_name").distinct()
-
-
 def earliest_per_name(batch: DataFrame) -> DataFrame:
     """One listing row per file name: the first version that arrived."""
     best = batch.groupBy("file_name").agg(
@@ -88,19 +83,31 @@ def start_patient_stream(
     checkpoint_path: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream; each micro-batch is one audited patient load."""
+    """Start the stream; each micro-batch is one audited patient load.
+
+    A batch's load id is that of ``ctx`` with the batch number, so that a
+    repeated batch closes the same load.
+    """
     stage = lf.STAGE_NAMES["patient"]
 
     def load_batch(batch: DataFrame, epoch_id: int) -> None:
+        load = replace(ctx, load_id=f"{ctx.load_id}-{epoch_id}")
         routed = lf.route_files(batch).where(F.col("feed") == "patient")
         meta = routed.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("length"), F.lit(0)).alias("b")).first()
         common = dict(
-            load_id=ctx.load_id, stage_name=stage, file_count=int(meta["n"]), total_bytes=int(meta["b"]),
+            load_id=load.load_id, stage_name=stage, file_count=int(meta["n"]), total_bytes=int(meta["b"]),
             user=ctx.user, role=ctx.role,
         )
         mf.append_manifest_row(spark, manifest_path, status=mf.PENDING, **common)
-        seen = _quarantined_names(spark, quarantine_path, "patient")
-        result = ingest_feed(spark, earliest_per_name(batch), store, ctx, quarantine_path, seen)
+        try:
+            seen = quarantined_names(spark, quarantine_path, "patient")
+            result = ingest_feed(spark, earliest_per_name(batch), store, load, quarantine_path, seen)
+        except Exception as err:
+            mf.append_manifest_row(
+                spark, manifest_path, status=mf.FAILED, rows_loaded=0, rows_rejected=0,
+                error_message=mf.error_payload(err, mf.now()), **common,
+            )
+            raise
         mf.append_manifest_row(
             spark, manifest_path, status=result.status, rows_loaded=result.rows_loaded,
             rows_rejected=result.rows_rejected, **common,
@@ -120,7 +127,7 @@ def run_patient_stream(
     quarantine_path: str,
     checkpoint_path: str,
 ) -> DataFrame:
-    """Process every file available now, stop, and return the raw rows of this load."""
+    """Process every file available now, stop, and return the raw rows of all this stream's batches."""
     query = start_patient_stream(spark, files, store, ctx, manifest_path, quarantine_path, checkpoint_path)
     query.awaitTermination()
-    return store.loaded_by(spark, ctx.load_id)
+    return store.table(spark).where(F.col("load_id").startswith(f"{ctx.load_id}-"))

@@ -14,6 +14,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carepulse.operators.joins import sized_broadcast
 from carepulse.plans import bundles, cms111, cms122, marts, staging
@@ -41,6 +42,7 @@ class Warehouse:
         value_sets: DataFrame | None = None,
         code_systems: DataFrame | None = None,
         flags: DataFrame | None = None,
+        entry_types: tuple[str, ...] | None = None,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -48,6 +50,7 @@ class Warehouse:
         self.end = period_end
         self._scratch = scratch
         self._raw = raw
+        self.entry_types = entry_types
         if value_sets is not None:
             self.__dict__["value_sets"] = value_sets
         if code_systems is not None:
@@ -93,8 +96,12 @@ class Warehouse:
 
     @cached_property
     def entries(self) -> DataFrame:
+        """Stored entries, of ``entry_types`` only where those are given."""
         path = f"{self.scratch}/bundle_entries"
-        bundles.write_entries(bundles.explode_entries(self.current), path)
+        entries = bundles.explode_entries(self.current)
+        if self.entry_types:
+            entries = entries.where(F.col("resource_type").isin(*self.entry_types))
+        bundles.write_entries(entries, path)
         return bundles.read_entries(self.spark, path)
 
     # staging

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from carepulse.sources import landing as lf
 from carepulse.sources import manifest as mf
 from carepulse.sources.ingest import LoadContext, RawStore, run_feed
@@ -34,6 +36,8 @@ def test_reasons_for_rejected_documents(spark):
         "two": (GOOD + "\n" + GOOD, "invalid"),
         "two_commas": (GOOD + "," + GOOD, "invalid"),
         "truncated": (GOOD[:-3], "invalid"),
+        "bracket": (GOOD + "]", "invalid"),
+        "brackets": (GOOD + "],[" + GOOD, "invalid"),
         "dup_keys": ('{"a": 1, "a": 2}', "invalid"),
     }
     df = spark.createDataFrame([(k, v[0]) for k, v in cases.items()], "k string, content string")
@@ -68,14 +72,14 @@ def test_feed_loads_once_and_rerun_is_skipped(spark, scratch):
     assert (first.rows_loaded, first.rows_rejected, first.status) == (1, 2, "PARTIAL")
     loaded = store.loaded_by(spark, "L1").collect()
     assert [r["source_filename"] for r in loaded] == ["O'Neil a+b.json"]
-    # Rejected files stay new for the batch feed, so a rerun rejects them again but loads nothing.
     again = run_feed(spark, files, store, LoadContext("L2", T0, "u", "r"), manifest, quarantine)
-    assert again.rows_loaded == 0
+    assert (again.rows_loaded, again.rows_rejected) == (0, 0)
+    assert spark.read.parquet(quarantine).count() == 2
     only_good = listing(spark, [("O'Neil a+b.json", GOOD)])
     third = run_feed(spark, only_good, store, LoadContext("L3", T0, "u", "r"), manifest, quarantine)
     assert third.status == "SKIPPED"
     states = {r["load_id"]: r["load_status"] for r in mf.current_state(mf.read_manifest(spark, manifest)).collect()}
-    assert states == {"L1": "PARTIAL", "L2": "FAILED", "L3": "SKIPPED"}
+    assert states == {"L1": "PARTIAL", "L2": "SKIPPED", "L3": "SKIPPED"}
     assert spark.read.parquet(os.path.join(scratch, "raw")).count() == 1
 
 
@@ -93,7 +97,9 @@ def test_stream_survives_restart_without_repeats(spark, scratch):
         listing(spark, batch).coalesce(1).write.mode("append").parquet(arrivals)
         out = run_patient_stream(spark, listing_stream(spark, arrivals), store, ctx, *paths)
         assert out.count() == i + 1
-    rows = store.loaded_by(spark, "S1").collect()
+    rows = out.collect()
+    state = mf.current_state(mf.read_manifest(spark, paths[0]))
+    assert {r["load_id"]: r["rows_loaded"] for r in state.collect()} == {"S1-0": 1, "S1-1": 1, "S1-2": 1}
     assert sorted(r["source_filename"] for r in rows) == ["a.json", "b.json", "c.json"]
     assert {r["raw_bundle"] for r in rows} == {GOOD}
 
@@ -116,3 +122,40 @@ def test_manifest_current_state_prefers_closing_row_on_ties(spark):
                               MANIFEST_SCHEMA)
     ).collect()
     assert errors[0]["error_type"] == "E" and errors[0]["error_text"] is None and errors[0]["error_time"] is None
+
+
+def test_large_documents_are_checked_entry_by_entry(spark):
+    """The check used for documents beyond the size of one variant, on small made-up texts."""
+    cases = {
+        '{"entry": [{"resource": {"id": "a"}}, {}]}': True,
+        '{"entry": [{"id": 1}]} {"entry": []}': False,
+        '{"entry": [{"id": 1}]}}': False,
+        '{"entry": [{"id": 1}], "entry": []}': False,
+        '{"entry": [{"id": 1, "id": 2}]}': False,
+        '{"entry": [{"id": 1}': False,
+        '{"type": "none"}': False,
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "text string")
+    got = {r["text"]: r["ok"] for r in df.select("text", lf.is_large_bundle(F.col("text")).alias("ok")).collect()}
+    assert {k: bool(v) for k, v in got.items()} == cases
+
+
+def test_appended_rows_are_ordered_by_file_name(spark, scratch):
+    files = listing(spark, [(f"{n}.json", GOOD) for n in "dbca"]).coalesce(1)
+    store = RawStore("patient", os.path.join(scratch, "raw"))
+    run_feed(spark, files, store, LoadContext("L1", T0, "u", "r"), os.path.join(scratch, "m"), os.path.join(scratch, "q"))
+    rows = spark.read.parquet(os.path.join(scratch, "raw")).select("source_filename", "_metadata.file_path", "_metadata.row_index")
+    by_file: dict = {}
+    for r in sorted(rows.collect(), key=lambda r: (r["file_path"], r["row_index"])):
+        by_file.setdefault(r["file_path"], []).append(r["source_filename"])
+    assert all(names == sorted(names) for names in by_file.values())
+
+
+def test_seed_text_keeps_quotes_zeros_and_spaces(spark, scratch):
+    from carepulse.sources.terminology import read_seed_csv
+
+    path = os.path.join(scratch, "seed.csv")
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('code,description\n0042,"Type ""2"", severe"\n"7 ",plain\n')
+    assert [tuple(r) for r in read_seed_csv(spark, path, ["code", "description"]).collect()] == [
+        ("0042", 'Type "2", severe'), ("7 ", "plain")]
