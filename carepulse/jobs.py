@@ -9,26 +9,31 @@ collected to the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators import checks
-from carepulse.operators.supersede import supersession_flags
-from carepulse.plans import bundles, cms111, diagnostics, quality, refresh, staging
+from carepulse.operators.supersede import load_times, supersession_flags
+from carepulse.plans import bundles, cms111, cms122, diagnostics, directory, quality, refresh, staging, trend
+from carepulse.plans.cms122 import ALL_TIME, PERIOD_END, PERIOD_START
+from carepulse.plans.incremental import StagingTables
 from carepulse.sources import ingest, terminology
 from carepulse.sources import landing as lf
 from carepulse.sources import manifest as mf
 from carepulse.sources.ingest import LoadContext, run_feed, stores_under
-from carepulse.sources.tables import read_raw, read_table, table_path, workspace
-from carepulse.streaming import ingest_stream
-from carepulse.plans.cms122 import PERIOD_END, PERIOD_START
+from carepulse.sources.tables import raw_schema, read_raw, read_table, saved, table_path, workspace
+from carepulse.streaming import alerts, ingest_stream
 from carepulse.warehouse import Warehouse
 
 
-# Resource types that the staging models read.
+# Resource types that the staging models read, and those behind one measure or model.
 MODELLED = ("Patient", "Encounter", "Condition", "Observation", "MedicationRequest")
+PATIENTS = ("Patient", "Condition")
+CMS122 = (*PATIENTS, "Encounter", "Observation")
+CMS111 = ("Encounter",)
 
 
 def _wh(
@@ -124,35 +129,66 @@ def diabetes_conditions(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_patient(spark: SparkSession, folder: str) -> DataFrame:
     """Patient dimension (staged patients plus is_diabetic), fully rebuilt and read back."""
-    return _rebuilt(spark, folder, "dim_patient")
+    return _rebuilt(_wh(spark, folder, types=PATIENTS), "dim_patient")
 
 
 def fact_encounter(spark: SparkSession, folder: str) -> DataFrame:
     """Encounter fact with patient context and age at encounter, fully rebuilt and read back."""
-    return _rebuilt(spark, folder, "fact_encounter")
+    return _rebuilt(_wh(spark, folder, types=(*PATIENTS, "Encounter")), "fact_encounter")
 
 
 def fact_condition(spark: SparkSession, folder: str) -> DataFrame:
     """Condition fact with patient context, fully rebuilt and read back."""
-    return _rebuilt(spark, folder, "fact_condition")
+    return _rebuilt(_wh(spark, folder, types=PATIENTS), "fact_condition")
 
 
 def fact_observation(spark: SparkSession, folder: str) -> DataFrame:
     """Observation fact with patient context, fully rebuilt and read back."""
-    return _rebuilt(spark, folder, "fact_observation")
+    return _rebuilt(_wh(spark, folder, types=(*PATIENTS, "Observation")), "fact_observation")
 
 
 def fact_medication_request(spark: SparkSession, folder: str) -> DataFrame:
     """Medication request fact with patient context, fully rebuilt and read back."""
-    return _rebuilt(spark, folder, "fact_medication_request")
+    return _rebuilt(_wh(spark, folder, types=(*PATIENTS, "MedicationRequest")), "fact_medication_request")
 
 
-def _rebuilt(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Fully rebuild one mart table (overwrite) and return what was written."""
-    wh = _wh(spark, folder)
-    path = f"{wh.scratch}/marts/{table}"
-    getattr(wh, table).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def fact_procedure(spark: SparkSession, folder: str) -> DataFrame:
+    """Procedure fact with patient context, fully rebuilt and read back."""
+    return _rebuilt(_wh(spark, folder, types=(*PATIENTS, "Procedure")), "fact_procedure")
+
+
+def dim_facility(spark: SparkSession, folder: str) -> DataFrame:
+    """Facility dimension: the latest delivered version of every organization, fully rebuilt."""
+    facilities = directory.dim_facility(read_raw(spark, folder, "raw_organizations"))
+    return saved(facilities, f"{workspace(spark, 'dim-facility')}/dim_facility")
+
+
+def dim_practitioner(spark: SparkSession, folder: str) -> DataFrame:
+    """Practitioner dimension: the latest delivered version of every practitioner, fully rebuilt."""
+    practitioners = directory.dim_practitioner(read_raw(spark, folder, "raw_practitioners"))
+    return saved(practitioners, f"{workspace(spark, 'dim-practitioner')}/dim_practitioner")
+
+
+def dim_patient_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of a patient's demographics and contact data over the loads, with its validity."""
+    history = directory.dim_patient_history(read_raw(spark, folder))
+    return saved(history, f"{workspace(spark, 'patient-history')}/dim_patient_history")
+
+
+def incremental_staging_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the latest load to stored staging tables; rows kept, removed and added per model."""
+    raw = read_raw(spark, folder)
+    latest = load_times(raw).agg(F.max(F.struct("load_time", "load_id"))["load_id"]).first()[0]
+    tables = StagingTables(spark, workspace(spark, "staging-tables"))
+    is_latest = F.col("load_id").eqNullSafe(F.lit(latest))
+    tables.apply("earlier loads", raw.where(~is_latest))
+    return tables.refresh(f"load {latest}", raw.where(is_latest))
+
+
+def _rebuilt(wh: Warehouse, table: str) -> DataFrame:
+    """Fully rebuild one mart table and return what was written."""
+    wh.keep(table)
+    return getattr(wh, table)
 
 
 # CMS122
@@ -160,21 +196,21 @@ def cms122_denominator(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """CMS122 eligible population: living diabetics aged 18 to 75 with a qualifying 2024 encounter."""
-    return _wh(spark, folder, period_start, period_end).cms122_denominator
+    return _wh(spark, folder, period_start, period_end, CMS122).cms122_denominator
 
 
 def cms122_hba1c_candidates(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """Final HbA1c results in the value set dated in 2024: the inputs to classification."""
-    return _wh(spark, folder, period_start, period_end).cms122_candidates
+    return _wh(spark, folder, period_start, period_end, CMS122).cms122_candidates
 
 
 def cms122_measure(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """CMS122 measure table: each denominator patient classified by the latest HbA1c result."""
-    return _rebuilt(spark, folder, "cms122_measure")
+    return _rebuilt(_wh(spark, folder, period_start, period_end, CMS122), "cms122_measure")
 
 
 # CMS111
@@ -182,93 +218,122 @@ def cms111_ed_visits(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """2024 ED visits lasting more than 0 minutes, by ED value set or emergency class."""
-    return _wh(spark, folder, period_start, period_end).cms111_ed_visits
+    return _wh(spark, folder, period_start, period_end, CMS111).cms111_ed_visits
 
 
 def ed_admission_pairs(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """Every inpatient stay starting within 24 hours after each ED departure, with the gap."""
-    return _wh(spark, folder, period_start, period_end).ed_admission_pairs
+    return _wh(spark, folder, period_start, period_end, CMS111).ed_admission_pairs
 
 
 def cms111_measure(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """CMS111 measure table: admitted ED visits with overall and per-facility median ED time."""
-    return _rebuilt(spark, folder, "cms111_measure")
+    return _rebuilt(_wh(spark, folder, period_start, period_end, CMS111), "cms111_measure")
 
 
 def cms111_facility_medians(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """Admitted ED visits and exact median ED time per facility."""
-    return cms111.cms111_facility_medians(_wh(spark, folder, period_start, period_end).cms111_measure)
+    return cms111.cms111_facility_medians(_wh(spark, folder, period_start, period_end, CMS111).cms111_measure)
+
+
+def ed_visit_daily_volume(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
+    """ED visits and admitted share per facility and day."""
+    wh = _wh(spark, folder, period_start, period_end, CMS111)
+    return cms111.ed_visit_daily_volume(wh.ed_encounters, wh.encounters)
+
+
+def measure_yearly_trend(spark: SparkSession, folder: str, years: list[int] | None = None) -> DataFrame:
+    """Both quality measures for every calendar year on record, or for ``years``."""
+    wh = _wh(spark, folder, *ALL_TIME, CMS122)
+    return trend.measure_yearly_trend(wh.patient_context, wh.encounters, wh.cms122_candidates, wh.ed_encounters, years)
 
 
 # CMS122 diagnostics
-def _measure_snapshot(spark: SparkSession, folder: str) -> Warehouse:
-    """Marts written once, so every diagnostic reads the same snapshot."""
-    wh = _wh(spark, folder)
-    return wh.snapshot(f"{wh.scratch}/marts", ("dim_patient", "fact_encounter", "fact_observation", "cms122_measure"))
+def _measure_snapshot(spark: SparkSession, folder: str, period_start, period_end) -> Warehouse:
+    """The measure and what its diagnostics read, written once, so that all of them see the same rows."""
+    wh = _wh(spark, folder, period_start, period_end, CMS122)
+    wh.keep("stg_encounter", ["patient_id", "status", "encounter_class_code", "encounter_start_date", "service_provider_id", "service_provider_display"])
+    wh.keep("cms122_candidates")
+    wh.keep("cms122_measure")
+    return wh
+
+
+def cms122_measure_by_facility(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
+    """CMS122 rate per facility of the qualifying encounters, to find sites driving poor control."""
+    wh = _measure_snapshot(spark, folder, period_start, period_end)
+    return cms122.cms122_measure_by_facility(wh.cms122_measure, wh.encounters, wh.start, wh.end)
 
 
 def cms122_cohort_funnel(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """How the CMS122 population narrows from all patients to the final denominator."""
-    wh = _measure_snapshot(spark, folder)
-    return diagnostics.cohort_funnel(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
+    wh = _measure_snapshot(spark, folder, period_start, period_end)
+    return diagnostics.cohort_funnel(wh.patient_context, wh.encounters, wh.cms122_measure, wh.start, wh.end)
 
 
 def cms122_numerator_breakdown(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """CMS122 patients per numerator reason with one-decimal shares, largest first."""
-    return diagnostics.numerator_breakdown(_wh(spark, folder, period_start, period_end).cms122_measure)
+    return diagnostics.numerator_breakdown(_wh(spark, folder, period_start, period_end, CMS122).cms122_measure)
 
 
 def cms122_hba1c_distribution(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """Count, mean, median, range and share above 9.0 of tested patients' latest HbA1c."""
-    return diagnostics.hba1c_distribution(_wh(spark, folder, period_start, period_end).cms122_measure)
+    return diagnostics.hba1c_distribution(_wh(spark, folder, period_start, period_end, CMS122).cms122_measure)
 
 
 def cms122_hba1c_histogram(
-    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END,
+    lo: float = diagnostics.HISTOGRAM_LO, hi: float = diagnostics.HISTOGRAM_HI, width: float = diagnostics.HISTOGRAM_WIDTH,
 ) -> DataFrame:
-    """Density histogram of tested patients' latest HbA1c: 55 bins of 0.25 from 2.0."""
-    return diagnostics.hba1c_histogram(spark, _wh(spark, folder, period_start, period_end).cms122_measure)
+    """Density histogram of tested patients' latest HbA1c: by default 55 bins of 0.25 from 2.0."""
+    measure = _wh(spark, folder, period_start, period_end, CMS122).cms122_measure
+    return diagnostics.hba1c_histogram(spark, measure, lo, hi, width)
 
 
 def cms122_rate(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """Headline CMS122 counts and poor-control rate."""
-    return diagnostics.measure_rate(_wh(spark, folder, period_start, period_end).cms122_measure)
+    return diagnostics.measure_rate(_wh(spark, folder, period_start, period_end, CMS122).cms122_measure)
 
 
 def cms122_scenario_rates(
-    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END,
+    scenarios: list[tuple[str, float]] = diagnostics.DEFAULT_SCENARIOS, benchmark_rate: float = diagnostics.BENCHMARK_RATE,
 ) -> DataFrame:
     """Actual CMS122 rate beside a benchmark and rates implied by given poor-control shares."""
-    return diagnostics.scenario_rates(spark, diagnostics.measure_rate(_wh(spark, folder, period_start, period_end).cms122_measure))
+    measure = _wh(spark, folder, period_start, period_end, CMS122).cms122_measure
+    return diagnostics.scenario_rates(spark, diagnostics.measure_rate(measure), scenarios, benchmark_rate)
 
 
 def cms122_denominator_audit(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """Independent recount of the CMS122 denominator against the measure table."""
-    wh = _measure_snapshot(spark, folder)
-    return diagnostics.denominator_audit(wh.dim_patient, wh.fact_encounter, wh.cms122_measure, wh.start, wh.end)
+    wh = _measure_snapshot(spark, folder, period_start, period_end)
+    return diagnostics.denominator_audit(wh.patient_context, wh.encounters, wh.cms122_measure, wh.start, wh.end)
 
 
 def cms122_numerator_audit(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """CMS122 patients whose classification contradicts their HbA1c results (none when correct)."""
-    wh = _measure_snapshot(spark, folder)
+    wh = _measure_snapshot(spark, folder, period_start, period_end)
     return diagnostics.numerator_audit(wh.cms122_measure, wh.cms122_candidates)
 
 
@@ -276,14 +341,14 @@ def cms122_diagnostics_report(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
 ) -> DataFrame:
     """Every CMS122 diagnostic as labelled numbers, from one snapshot of the marts."""
-    wh = _measure_snapshot(spark, folder)
+    wh = _measure_snapshot(spark, folder, period_start, period_end)
     measure = wh.cms122_measure
     return diagnostics.diagnostics_report(
-        diagnostics.cohort_funnel(wh.dim_patient, wh.fact_encounter, measure, wh.start, wh.end),
+        diagnostics.cohort_funnel(wh.patient_context, wh.encounters, measure, wh.start, wh.end),
         diagnostics.numerator_breakdown(measure),
         diagnostics.hba1c_distribution(measure),
         diagnostics.measure_rate(measure),
-        diagnostics.denominator_audit(wh.dim_patient, wh.fact_encounter, measure, wh.start, wh.end),
+        diagnostics.denominator_audit(wh.patient_context, wh.encounters, measure, wh.start, wh.end),
         diagnostics.numerator_audit(measure, wh.cms122_candidates),
     )
 
@@ -293,6 +358,13 @@ def _staging_models(wh: Warehouse) -> dict[str, DataFrame]:
     return {name: getattr(wh, name) for name in staging.STAGING_MODELS}
 
 
+def _tested_models(wh: Warehouse) -> dict[str, DataFrame]:
+    """The staging models with their tested columns only, stored once since each test reads them again."""
+    for name, columns in quality.tested_columns(quality.staging_suite()).items():
+        wh.keep(name, columns)
+    return _staging_models(wh)
+
+
 def value_set_one_to_one(spark: SparkSession, folder: str) -> DataFrame:
     """Value-set names with several OIDs and OIDs with several names."""
     return quality.value_set_one_to_one(read_table(spark, folder, "value_sets"))
@@ -305,28 +377,28 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def not_null_report(spark: SparkSession, folder: str) -> DataFrame:
     """NULL counts of every declared not-null staging column, with severity."""
-    return quality.not_null_report(_staging_models(_wh(spark, folder)))
+    return quality.not_null_report(_tested_models(_wh(spark, folder)))
 
 
 def accepted_values_report(spark: SparkSession, folder: str) -> DataFrame:
     """Values outside the accepted code lists of the staging models, with counts."""
-    return quality.accepted_values_report(_staging_models(_wh(spark, folder)))
+    return quality.accepted_values_report(_tested_models(_wh(spark, folder)))
 
 
 def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
     """Clinical rows whose patient reference matches no staged patient."""
-    return quality.orphan_reference_report(_staging_models(_wh(spark, folder)))
+    return quality.orphan_reference_report(_tested_models(_wh(spark, folder)))
 
 
 def staging_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The thirty declared staging tests, one result row each."""
-    return quality.staging_schema_tests(_staging_models(_wh(spark, folder)))
+    return quality.staging_schema_tests(_tested_models(_wh(spark, folder)))
 
 
 def mart_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The forty declared tests of the dimension, facts and measures, on a fresh snapshot."""
     wh = _wh(spark, folder)
-    snap = wh.snapshot(f"{wh.scratch}/marts")
+    snap = wh.snapshot(f"{wh.scratch}/marts", sub_documents=False)
     return quality.mart_schema_tests({name: getattr(snap, name) for name in Warehouse.MART_TABLES})
 
 
@@ -374,16 +446,20 @@ def _earlier_raw(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {feed: read_raw(spark, folder, table) for feed, (table, _) in lf.RAW_TABLES.items()}
 
 
-def _context(spark: SparkSession, load_id: str | None = None) -> LoadContext:
-    return LoadContext(
-        load_id=load_id or f"load-{uuid.uuid4()}",
-        load_time=mf.now(),
-        user=spark.sparkContext.sparkUser(),
-        role=DEFAULT_ROLE,
-    )
+DEFAULT_ROLE = "LOADER_ROLE"
 
 
-DEFAULT_ROLE = "LOADER_ROLE"
+def _context(
+    spark: SparkSession,
+    load_id: str | None = None,
+    load_time: dt.datetime | None = None,
+    user: str | None = None,
+    role: str = DEFAULT_ROLE,
+) -> LoadContext:
+    """Who loads, when and under which id; give a ``load_id`` to retry or trace one load."""
+    return LoadContext(
+        load_id or f"load-{uuid.uuid4()}", load_time or mf.now(), user or spark.sparkContext.sparkUser(), role
+    )
 
 
 def route_landing_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -431,33 +507,45 @@ def failed_load_errors(spark: SparkSession, folder: str) -> DataFrame:
     return mf.failed_load_errors(read_table(spark, folder, "load_manifest"))
 
 
-def _ingest_one(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+def _ingest_one(spark: SparkSession, folder: str, feed: str, load: dict) -> DataFrame:
     ws = workspace(spark, f"ingest-{feed}")
     stores = stores_under(ws, _earlier_raw(spark, folder))
-    ctx = _context(spark)
+    ctx = _context(spark, **load)
     run_feed(spark, _landing(spark, folder), stores[feed], ctx, f"{ws}/load_manifest", f"{ws}/quarantine")
     return stores[feed].loaded_by(spark, ctx.load_id)
 
 
-def ingest_patient_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """Load new patient files once; returns the raw rows this load appended."""
-    return _ingest_one(spark, folder, "patient")
+def ingest_patient_bundles(spark: SparkSession, folder: str, **load) -> DataFrame:
+    """Load new patient files once; returns the raw rows this load appended.
 
+    ``load`` may set ``load_id``, ``load_time``, ``user`` and ``role``.
+    """
+    return _ingest_one(spark, folder, "patient", load)
 
-def ingest_organization_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """Load new facility files once; returns the raw rows this load appended."""
-    return _ingest_one(spark, folder, "organization")
 
+def ingest_organization_bundles(spark: SparkSession, folder: str, **load) -> DataFrame:
+    """Load new facility files once; returns the raw rows this load appended.
 
-def ingest_practitioner_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """Load new practitioner files once; returns the raw rows this load appended."""
-    return _ingest_one(spark, folder, "practitioner")
+    ``load`` may set ``load_id``, ``load_time``, ``user`` and ``role``.
+    """
+    return _ingest_one(spark, folder, "organization", load)
 
 
-def run_ingestion(spark: SparkSession, folder: str) -> DataFrame:
-    """One run over all feeds; returns the manifest rows it wrote."""
+def ingest_practitioner_bundles(spark: SparkSession, folder: str, **load) -> DataFrame:
+    """Load new practitioner files once; returns the raw rows this load appended.
+
+    ``load`` may set ``load_id``, ``load_time``, ``user`` and ``role``.
+    """
+    return _ingest_one(spark, folder, "practitioner", load)
+
+
+def run_ingestion(spark: SparkSession, folder: str, **load) -> DataFrame:
+    """One run over all feeds; returns the manifest rows it wrote.
+
+    ``load`` may set ``load_id``, ``load_time``, ``user`` and ``role``.
+    """
     ws = workspace(spark, "ingestion")
-    ctx = _context(spark)
+    ctx = _context(spark, **load)
     ingest.run_ingestion(
         spark, _landing(spark, folder), stores_under(ws, _earlier_raw(spark, folder)), ctx,
         f"{ws}/load_manifest", f"{ws}/quarantine",
@@ -465,13 +553,16 @@ def run_ingestion(spark: SparkSession, folder: str) -> DataFrame:
     return mf.read_manifest(spark, f"{ws}/load_manifest").where(F.col("load_id") == ctx.load_id)
 
 
-def stream_ingest_patient_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """The patient feed as a stream over the landing listing; returns the rows it loaded."""
+def stream_ingest_patient_bundles(spark: SparkSession, folder: str, **load) -> DataFrame:
+    """The patient feed as a stream over the landing listing; returns the rows it loaded.
+
+    ``load`` may set ``load_id``, ``load_time``, ``user`` and ``role``.
+    """
     ws = workspace(spark, "stream-ingest")
     store = stores_under(ws, _earlier_raw(spark, folder))["patient"]
-    files = ingest_stream.listing_stream(spark, table_path(folder, "landing_files"))
+    files = ingest_stream.table_stream(spark, table_path(folder, "landing_files"))
     return ingest_stream.run_patient_stream(
-        spark, files, store, _context(spark), f"{ws}/load_manifest", f"{ws}/quarantine", f"{ws}/checkpoint"
+        spark, files, store, _context(spark, **load), f"{ws}/load_manifest", f"{ws}/quarantine", f"{ws}/checkpoint"
     )
 
 
@@ -508,20 +599,34 @@ def rebuild_marts(
     return refresh.rebuild_marts(spark, wh, output or f"{wh.scratch}/marts")
 
 
-def orchestrated_refresh(spark: SparkSession, folder: str, **options) -> DataFrame:
+def orchestrated_refresh(spark: SparkSession, folder: str, load: dict | None = None, **options) -> DataFrame:
     """The scheduled run with both gates; returns each step's status.
 
     ``options`` are those of :func:`carepulse.plans.refresh.orchestrated_refresh`:
-    the measurement period and the row bounds of both gates.
+    the measurement period and the row bounds of both gates.  ``load`` may
+    set ``load_id``, ``load_time``, ``user`` and ``role``.
     """
     ws = workspace(spark, "refresh")
     steps = refresh.orchestrated_refresh(
-        spark, _landing(spark, folder), stores_under(ws, _earlier_raw(spark, folder)), _context(spark),
+        spark, _landing(spark, folder), stores_under(ws, _earlier_raw(spark, folder)), _context(spark, **(load or {})),
         read_table(spark, folder, "value_sets"), read_table(spark, folder, "code_systems"), ws, **options,
     )
     return spark.createDataFrame(steps, "step string, status string")
 
 
+def stale_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files older than the latest load that were never loaded or quarantined."""
+    return lf.stale_files(_landing(spark, folder), _earlier_raw(spark, folder), read_table(spark, folder, "load_manifest"))
+
+
+def stream_poor_control_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One notice per HbA1c result above 9.0, appended as patient bundles arrive on a stream."""
+    ws = workspace(spark, "alerts")
+    arriving = ingest_stream.table_stream(spark, table_path(folder, "raw_bundles"), raw_schema("raw_bundle_id"))
+    codes = value_set_codes(spark, folder, terminology.HBA1C_LAB_TEST_OID)
+    return alerts.run_poor_control_alerts(spark, arriving, codes, f"{ws}/notices", f"{ws}/progress")
+
+
 def manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per load and stage: recorded rows_loaded against distinct raw rows present."""
     counts = None

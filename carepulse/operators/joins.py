@@ -1,29 +1,31 @@
 """Join and selection operators shared by the models.
 
-Broadcasts happen only behind a measured row count; past the limit the join
-falls back to a shuffle join that Spark's adaptive execution can still split
-for skewed keys.
+Broadcasts happen only behind a measured size; past the limit the join falls
+back to a shuffle join that Spark's adaptive execution can still split for
+skewed keys.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that a join broadcasts after counting it.  Terminology
+# Largest side, in bytes, that a join broadcasts after measuring it.  Terminology
 # and duplicate-key sets sit far below it; anything larger is shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` if it holds at most ``max_rows`` rows, else ``df`` unchanged.
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` if its values take at most ``max_bytes`` as text, else ``df`` unchanged.
 
-    The count runs one small job on ``df``.  Call it only on sides that are
+    Measuring runs one aggregate over ``df``.  Call it only on sides that are
     expected to be small (terminology, duplicate keys, superseded ids).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    row = F.lit(8)
+    for name in df.columns:
+        row = row + F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    size = df.agg(F.sum(row)).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
 
 
 def latest_per_key(
@@ -74,11 +76,3 @@ def mark_present(df: DataFrame, keys: DataFrame, on: list[str], name: str) -> Da
     """
     marker = keys.select(*on).distinct().withColumn(name, F.lit(True))
     return df.join(marker, on, "left").withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
-def null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond

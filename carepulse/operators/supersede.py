@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from carepulse.operators.joins import sized_broadcast
+
 
 def parsed_document(raw: DataFrame) -> Column:
     """The raw document as a variant; NULL when it is not valid JSON."""
@@ -56,7 +58,8 @@ def supersession_flags(raw: DataFrame, key: str, resource_type: str) -> DataFram
     aggregation absorbs a hot id); rows are flagged by comparing their own
     load time with it.  Only narrow id rows take part in the shuffles.
     """
-    times = load_times(raw)
+    # One row per load: without the broadcast, all rows of a large first load would meet in one task.
+    times = sized_broadcast(load_times(raw))
     # The narrow id table feeds both the per-entity maximum and the join back;
     # a reliable checkpoint (in spark.checkpoint.dir) parses documents once
     # and cuts the lineage back to the raw scan.

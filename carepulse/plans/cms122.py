@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.time import in_period, years_between
@@ -20,6 +20,8 @@ from carepulse.operators.terminology import in_value_set
 
 PERIOD_START = dt.date(2024, 1, 1)
 PERIOD_END = dt.date(2024, 12, 31)
+# A period that holds every date, for results over all years.
+ALL_TIME = ("0001-01-01", "9999-12-31")
 
 # Encounter classes that make an encounter qualifying.
 QUALIFYING_CLASSES = ["AMB", "EMER", "IMP", "OBSENC"]
@@ -96,15 +98,24 @@ def latest_results(candidates: DataFrame) -> DataFrame:
     )
 
 
-def cms122_measure(
-    denominator: DataFrame, candidates: DataFrame, start=PERIOD_START, end=PERIOD_END
-) -> DataFrame:
-    """One row per denominator row, classified by the latest result.
+def numerator_reason(has_result: Column, value: Column, absent_reason: Column) -> Column:
+    """Why a patient counts as poor control, judged by the latest result; NULL when controlled.
 
     NO_RESULT when there is none; POOR_CONTROL above 9.0; ABSENT_RESULT for a
     NULL value with an absent reason.  9.0 itself, and a NULL value without a
     reason, are controlled.
     """
+    return (
+        F.when(has_result.isNull(), F.lit("NO_RESULT"))
+        .when(value > POOR_CONTROL_THRESHOLD, F.lit("POOR_CONTROL"))
+        .when(value.isNull() & absent_reason.isNotNull(), F.lit("ABSENT_RESULT"))
+    )
+
+
+def cms122_measure(
+    denominator: DataFrame, candidates: DataFrame, start=PERIOD_START, end=PERIOD_END
+) -> DataFrame:
+    """One row per denominator row, classified by the latest result (see :func:`numerator_reason`)."""
     latest = latest_results(candidates).select(
         F.col("patient_id").alias("_lr_patient_id"),
         F.lit(True).alias("_has_result"),
@@ -113,12 +124,7 @@ def cms122_measure(
         "data_absent_reason_code",
     )
     joined = denominator.join(latest, denominator["patient_id"] == latest["_lr_patient_id"], "left")
-    value = F.col("hba1c_value")
-    reason = (
-        F.when(F.col("_has_result").isNull(), F.lit("NO_RESULT"))
-        .when(value > POOR_CONTROL_THRESHOLD, F.lit("POOR_CONTROL"))
-        .when(value.isNull() & F.col("data_absent_reason_code").isNotNull(), F.lit("ABSENT_RESULT"))
-    )
+    reason = numerator_reason(F.col("_has_result"), F.col("hba1c_value"), F.col("data_absent_reason_code"))
     return joined.select(
         *DENOMINATOR_COLUMNS,
         F.lit(start).cast("date").alias("measurement_period_start"),
@@ -133,3 +139,24 @@ def cms122_measure(
         .otherwise(F.lit("CONTROLLED"))
         .alias("measure_result"),
     )
+
+
+def cms122_measure_by_facility(
+    measure: DataFrame, encounters: DataFrame, start=PERIOD_START, end=PERIOD_END
+) -> DataFrame:
+    """The measure per facility where its patients had a qualifying encounter in the period.
+
+    A patient counts once at each such facility, wherever the latest result
+    was taken, so the denominators may add up to more than the measure's rows.
+    Encounters without a facility form one group.
+    """
+    seen_at = qualifying_encounters(encounters, start, end).groupBy("patient_id", "service_provider_id").agg(
+        F.max("service_provider_display").alias("_display")
+    )
+    counts = measure.join(seen_at, "patient_id").groupBy("service_provider_id").agg(
+        F.max("_display").alias("service_provider_display"),
+        F.count(F.lit(1)).alias("denominator"),
+        F.count_if(F.col("numerator_reason") == "NO_RESULT").alias("no_result"),
+        F.count_if("in_numerator").alias("numerator"),
+    )
+    return counts.withColumn("rate", F.col("numerator") * F.lit(100.0) / F.col("denominator"))

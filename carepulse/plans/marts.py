@@ -3,10 +3,10 @@
 Facts carry copies of patient attributes so that measures and analysts filter
 them without joining back.  Each fact is a left join of its staging model to
 the dimension: orphan records (unknown patients, ``''`` ids from
-``Patient/<id>`` references) survive with NULL patient columns.  The join
-dimension is broadcast after its row count is checked, so the large fact
-side is never shuffled; past the limit the join is a shuffle join, where
-adaptive execution splits a patient with a very long history across tasks.
+``Patient/<id>`` references) survive with NULL patient columns.  ``dim`` is
+best a stored table: Spark then knows its size and broadcasts a small one, and
+adaptive execution splits a patient with a very long history across tasks
+where both sides are shuffled.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.functions.time import years_between
-from carepulse.operators.joins import mark_present, sized_broadcast
+from carepulse.operators.joins import mark_present
 from carepulse.operators.terminology import in_value_set
 
 
@@ -47,14 +47,12 @@ def dim_patient(patients: DataFrame, diabetic_conditions: DataFrame) -> DataFram
     return flagged.select(*cols, "is_diabetic")
 
 
-# Patient context rows broadcast to the fact joins after a count; past this
-# many rows the facts and the dimension are joined by a shuffle instead.
-DIMENSION_BROADCAST_ROWS = 1_000_000
+# What facts and measures read of the dimension.
+PATIENT_CONTEXT = ["patient_id", "birth_date", "gender", "race", "ethnicity", "is_diabetic", "is_deceased"]
 
 
 def _enrich(fact: DataFrame, dim: DataFrame, attrs: list[str]) -> DataFrame:
     ctx = dim.select(F.col("patient_id").alias("_dim_patient_id"), *attrs)
-    ctx = sized_broadcast(ctx, DIMENSION_BROADCAST_ROWS)
     joined = fact.join(ctx, fact["patient_id"] == ctx["_dim_patient_id"], "left")
     return joined.select(*fact.columns, *attrs)
 
@@ -80,3 +78,7 @@ def fact_observation(observations: DataFrame, dim: DataFrame) -> DataFrame:
 
 def fact_medication_request(requests: DataFrame, dim: DataFrame) -> DataFrame:
     return _enrich(requests, dim, ["birth_date", "gender", "is_diabetic"])
+
+
+def fact_procedure(procedures: DataFrame, dim: DataFrame) -> DataFrame:
+    return _enrich(procedures, dim, ["birth_date", "gender", "is_diabetic"])

@@ -88,6 +88,17 @@ def staging_suite() -> list[TableTests]:
     return suite
 
 
+def tested_columns(suite: list[TableTests]) -> dict[str, list[str]]:
+    """The columns of each model that the suite reads."""
+    columns: dict[str, set[str]] = {}
+    for t in suite:
+        own = columns.setdefault(t.model, set())
+        own.update(test[0] for tests in (t.unique, t.not_null, t.accepted, t.relationships) for test in tests)
+        for _, parent, parent_column, _ in t.relationships:
+            columns.setdefault(parent, set()).add(parent_column)
+    return {model: sorted(names) for model, names in columns.items()}
+
+
 def mart_suite() -> list[TableTests]:
     """The forty declared tests of the dimension, facts and measures."""
     rel = [("patient_id", "dim_patient", "patient_id", WARN)]

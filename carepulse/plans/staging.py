@@ -17,11 +17,11 @@ from carepulse.functions.time import minutes_between
 from carepulse.plans.bundles import resources_of
 
 
-
 def _res() -> Column:
     """The resource variant column of an entry row."""
     return F.col("resource")
 
+
 # LOINC codes that flag an observation as an HbA1c result in staging.
 HBA1C_LOINC_CODES = ["4548-4", "17856-6", "59261-8"]
 
@@ -33,8 +33,9 @@ def _cc(path: str, field: str) -> Column:
     return fhir.coding(_res(), path, field)
 
 
-def _lineage() -> list[Column]:
-    return [F.col("source_filename"), F.col("loaded_at")]
+def _lineage(carry: tuple[str, ...] = ()) -> list[Column]:
+    """The entry's file and load time, and the other entry columns that a caller wants kept."""
+    return [F.col(c) for c in ("source_filename", "loaded_at", *carry)]
 
 
 def _url_contains(fragment: str):
@@ -45,7 +46,39 @@ def _url_is(value: str):
     return lambda x: fhir.text(x, "$.url") == value
 
 
-def stg_patient(entries: DataFrame, keep_incomplete: bool = False, compat: bool = False) -> DataFrame:
+def first_address(resource: Column) -> dict[str, Column]:
+    """Street line, city, state, postal code and country of the first address."""
+    paths = {"address_line_1": "line[0]", "city": "city", "state": "state", "postal_code": "postalCode", "country": "country"}
+    return {name: fhir.text(resource, f"$.address[0].{path}").alias(name) for name, path in paths.items()}
+
+
+def contact(resource: Column, system: str) -> Column:
+    """The greatest contact value of one system, such as ``phone`` or ``email``."""
+    return fhir.greatest_of(
+        fhir.items(resource, "$.telecom"), lambda x: fhir.text(x, "$.system") == system, lambda x: fhir.text(x, "$.value")
+    )
+
+
+def patient_attributes() -> dict[str, Column]:
+    """Demographics and contact data of a patient resource, by column name."""
+    deceased = fhir.text(_res(), "$.deceasedDateTime").isNotNull() | F.coalesce(
+        fhir.flag(_res(), "$.deceasedBoolean"), F.lit(False)
+    )
+    return {
+        "first_name": fhir.text(_res(), "$.name[0].given[0]").alias("first_name"),
+        "last_name": fhir.text(_res(), "$.name[0].family").alias("last_name"),
+        "birth_date": fhir.strict_date(fhir.text(_res(), "$.birthDate")).alias("birth_date"),
+        "gender": fhir.text(_res(), "$.gender").alias("gender"),
+        "marital_status_code": _cc("$.maritalStatus", "code").alias("marital_status_code"),
+        "is_deceased": deceased.alias("is_deceased"),
+        **first_address(_res()),
+        "phone": contact(_res(), "phone").alias("phone"),
+    }
+
+
+def stg_patient(
+    entries: DataFrame, keep_incomplete: bool = False, compat: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Patients: one row per patient resource and distinct medical record number.
 
     A patient without an MR identifier, without an extension that has nested
@@ -96,7 +129,7 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False, compat: bool
             )
         ),
     )
-    deceased_text = fhir.text(_res(), "$.deceasedDateTime")
+    own = patient_attributes()
     rows = pats.where(F.lit(True) if keep_incomplete else complete)
     mrn_col = (
         F.explode_outer(F.when(fhir.non_empty(mrns), mrns))
@@ -106,43 +139,38 @@ def stg_patient(entries: DataFrame, keep_incomplete: bool = False, compat: bool
     out = rows.select(
         fhir.text(_res(), "$.id").alias("patient_id"),
         mrn_col.alias("medical_record_number"),
-        fhir.text(_res(), "$.name[0].given[0]").alias("first_name"),
-        fhir.text(_res(), "$.name[0].family").alias("last_name"),
+        own["first_name"],
+        own["last_name"],
         fhir.text(_res(), "$.name[0].prefix[0]").alias("name_prefix"),
-        fhir.strict_date(fhir.text(_res(), "$.birthDate")).alias("birth_date"),
-        fhir.text(_res(), "$.gender").alias("gender"),
+        own["birth_date"],
+        own["gender"],
         fhir.greatest_of(
             extensions, _url_contains("us-core-birthsex"), lambda x: fhir.text(x, "$.valueCode")
         ).alias("birth_sex"),
         inner_text("us-core-race").alias("race"),
         (compat_ethnicity if compat else inner_text("us-core-ethnicity")).alias("ethnicity"),
         _cc("$.communication[0].language", "code").alias("primary_language_code"),
-        _cc("$.maritalStatus", "code").alias("marital_status_code"),
+        own["marital_status_code"],
         _cc("$.maritalStatus", "display").alias("marital_status_display"),
-        (
-            deceased_text.isNotNull()
-            | F.coalesce(fhir.flag(_res(), "$.deceasedBoolean"), F.lit(False))
-        ).alias("is_deceased"),
-        deceased_text.try_cast("timestamp").alias("deceased_datetime"),
+        own["is_deceased"],
+        fhir.instant(_res(), "$.deceasedDateTime").alias("deceased_datetime"),
         fhir.flag(_res(), "$.multipleBirthBoolean").alias("is_multiple_birth"),
-        fhir.text(_res(), "$.address[0].line[0]").alias("address_line_1"),
-        fhir.text(_res(), "$.address[0].city").alias("city"),
-        fhir.text(_res(), "$.address[0].state").alias("state"),
-        fhir.text(_res(), "$.address[0].postalCode").alias("postal_code"),
-        fhir.text(_res(), "$.address[0].country").alias("country"),
+        own["address_line_1"],
+        own["city"],
+        own["state"],
+        own["postal_code"],
+        own["country"],
         geo("latitude").alias("latitude"),
         geo("longitude").alias("longitude"),
-        fhir.greatest_of(
-            telecom, lambda x: fhir.text(x, "$.system") == "phone", lambda x: fhir.text(x, "$.value")
-        ).alias("phone"),
+        own["phone"],
         fhir.text(_res(), "$.meta.profile[0]").alias("fhir_profile"),
         fhir.sub_document(_res(), "$.identifier").alias("identifiers_json"),
-        *_lineage(),
+        *_lineage(carry),
     )
     return out.distinct() if compat else out
 
 
-def stg_encounter(entries: DataFrame, keep_incomplete: bool = False) -> DataFrame:
+def stg_encounter(entries: DataFrame, keep_incomplete: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """Finished encounters that list at least one participant, one row per entry."""
     encs = resources_of(entries, "Encounter").where(fhir.text(_res(), "$.status") == "finished")
     participants = fhir.items(_res(), "$.participant")
@@ -193,7 +221,7 @@ def stg_encounter(entries: DataFrame, keep_incomplete: bool = False) -> DataFram
         fhir.sub_document(_res(), "$.participant").alias("participants_json"),
         fhir.sub_document(_res(), "$.location").alias("locations_json"),
         fhir.sub_document(_res(), "$.diagnosis").alias("diagnoses_json"),
-        *_lineage(),
+        *_lineage(carry),
     )
 
 
@@ -204,7 +232,7 @@ def _choice_instant(prefix: str) -> Column:
     ).try_cast("timestamp")
 
 
-def stg_condition(entries: DataFrame) -> DataFrame:
+def stg_condition(entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Conditions, one row per entry, with statuses, onset, abatement and the active flag."""
     conds = resources_of(entries, "Condition")
     clinical = _cc("$.clinicalStatus", "code")
@@ -231,11 +259,11 @@ def stg_condition(entries: DataFrame) -> DataFrame:
         active.alias("is_active_confirmed"),
         fhir.sub_document(_res(), "$.code.coding").alias("codings_json"),
         fhir.sub_document(_res(), "$.category").alias("categories_json"),
-        *_lineage(),
+        *_lineage(carry),
     )
 
 
-def stg_observation(entries: DataFrame) -> DataFrame:
+def stg_observation(entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Observations, one row per entry: numeric, coded and text results and ranges."""
     obs = resources_of(entries, "Observation")
     effective_text = F.coalesce(
@@ -272,11 +300,11 @@ def stg_observation(entries: DataFrame) -> DataFrame:
         fhir.number(_res(), "$.referenceRange[0].low.value").alias("reference_range_low"),
         fhir.number(_res(), "$.referenceRange[0].high.value").alias("reference_range_high"),
         F.coalesce(code.isin(HBA1C_LOINC_CODES), F.lit(False)).alias("is_hba1c"),
-        *_lineage(),
+        *_lineage(carry),
     )
 
 
-def stg_medication_request(entries: DataFrame) -> DataFrame:
+def stg_medication_request(entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Medication requests, one row per entry, with first dosage and dispense details."""
     meds = resources_of(entries, "MedicationRequest")
     dose = "$.dosageInstruction[0]"
@@ -310,6 +338,22 @@ def stg_medication_request(entries: DataFrame) -> DataFrame:
         _cc("$.reasonCode[0]", "system").alias("reason_system"),
         fhir.sub_document(_res(), "$.dosageInstruction").alias("dosage_instructions_json"),
         fhir.sub_document(_res(), "$.reasonCode").alias("reason_codes_json"),
+        *_lineage(carry),
+    )
+
+
+def stg_procedure(entries: DataFrame) -> DataFrame:
+    """Procedures, one row per entry, with the first coding and the time performed."""
+    return resources_of(entries, "Procedure").select(
+        fhir.text(_res(), "$.id").alias("procedure_id"),
+        fhir.uuid_ref(_res(), "$.subject").alias("patient_id"),
+        fhir.uuid_ref(_res(), "$.encounter").alias("encounter_id"),
+        fhir.text(_res(), "$.status").alias("status"),
+        _cc("$.code", "code").alias("procedure_code"),
+        _cc("$.code", "display").alias("procedure_display"),
+        _cc("$.code", "system").alias("procedure_code_system"),
+        _choice_instant("performed").alias("performed_start"),
+        fhir.instant(_res(), "$.performedPeriod.end").alias("performed_end"),
         *_lineage(),
     )
 

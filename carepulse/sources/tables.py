@@ -112,6 +112,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` as Parquet and read it back.
+
+    Cuts the lineage at files that every executor can reach, so that a lost
+    executor costs no recomputation of earlier steps, and tells Spark the
+    table's size when it plans later joins.
+    """
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def workspace(spark: SparkSession, job: str) -> str:
     """A new folder for one job run, under the cluster's shared checkpoint folder.
 

@@ -32,8 +32,12 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 
 def read_seed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """A seed CSV with a header, every column read as text and nothing trimmed."""
-    return (
+    """A seed CSV with a header, every column read as text and nothing trimmed.
+
+    Fields may hold commas, line breaks and doubled quotes inside quotes.  An
+    empty field is NULL.
+    """
+    rows = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("multiLine", True)
@@ -42,6 +46,7 @@ def read_seed_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFra
         .schema(text_schema(columns))
         .csv(path)
     )
+    return rows.select([F.when(F.col(c) != "", F.col(c)).alias(c) for c in columns])
 
 
 def as_text_table(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -60,6 +65,15 @@ def write_terminology(value_sets: DataFrame, code_systems: DataFrame, folder: st
     return paths
 
 
+def load_seeds(spark: SparkSession, value_sets_csv: str, code_systems_csv: str, folder: str) -> dict[str, str]:
+    """Replace both terminology tables below ``folder`` with a release delivered as CSV files."""
+    return write_terminology(
+        read_seed_csv(spark, value_sets_csv, VALUE_SET_COLUMNS),
+        read_seed_csv(spark, code_systems_csv, CODE_SYSTEM_COLUMNS),
+        folder,
+    )
+
+
 def table_counts(tables: dict[str, DataFrame]) -> DataFrame:
     """``(table_name, row_count, distinct_rows)`` for each table, one aggregate each."""
     parts = [

@@ -15,6 +15,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from carepulse.sources import landing as lf
@@ -38,13 +39,15 @@ def landing_stream(spark: SparkSession, folder: str, max_files_per_trigger: int
     )
 
 
-def listing_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of landing listings stored as Parquet (one file per arrival batch).
+def table_stream(
+    spark: SparkSession, path: str, schema: T.StructType = LANDING_SCHEMA, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """A stream over a Parquet table that grows by files; by default a table of landing listings.
 
-    ``path`` is a folder of listing files, or one listing file, in which case
-    its folder is watched for that name only.
+    ``path`` is a folder of files, or one file, in which case its folder is
+    watched for that name only.
     """
-    reader = spark.readStream.schema(LANDING_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if path.endswith(".parquet") and not _is_dir(spark, path):

@@ -11,6 +11,7 @@ in one job never parse the same documents twice.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from carepulse.operators.joins import sized_broadcast
 from carepulse.plans import bundles, cms111, cms122, marts, staging
 from carepulse.sources import terminology
-from carepulse.sources.tables import read_raw, read_table, workspace
+from carepulse.sources.tables import read_raw, read_table, saved, workspace
 
 
 class Warehouse:
@@ -62,6 +63,14 @@ class Warehouse:
     def scratch(self) -> str:
         return self._scratch or workspace(self.spark, "warehouse")
 
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        return saved(df, f"{self.scratch}/{name}-{uuid.uuid4().hex}")
+
+    def keep(self, name: str, columns: list[str] | None = None) -> None:
+        """Store one model, or some of its columns, for all later reads through this warehouse."""
+        df = getattr(self, name)
+        self.__dict__[name] = self._stored(name, df.select(*columns) if columns else df)
+
     # raw layer and terminology
     @cached_property
     def raw(self) -> DataFrame:
@@ -139,26 +148,40 @@ class Warehouse:
     def dim_patient(self) -> DataFrame:
         return marts.dim_patient(self.stg_patient, self.diabetes_conditions)
 
+    @cached_property
+    def patient_context(self) -> DataFrame:
+        """What facts and measures read of the dimension, stored once."""
+        return self._stored("patient_context", self.dim_patient.select(*marts.PATIENT_CONTEXT))
+
     @cached_property
     def fact_encounter(self) -> DataFrame:
-        return marts.fact_encounter(self.stg_encounter, self.dim_patient)
+        return marts.fact_encounter(self.stg_encounter, self.patient_context)
 
     @cached_property
     def fact_condition(self) -> DataFrame:
-        return marts.fact_condition(self.stg_condition, self.dim_patient)
+        return marts.fact_condition(self.stg_condition, self.patient_context)
 
     @cached_property
     def fact_observation(self) -> DataFrame:
-        return marts.fact_observation(self.stg_observation, self.dim_patient)
+        return marts.fact_observation(self.stg_observation, self.patient_context)
 
     @cached_property
     def fact_medication_request(self) -> DataFrame:
-        return marts.fact_medication_request(self.stg_medication_request, self.dim_patient)
+        return marts.fact_medication_request(self.stg_medication_request, self.patient_context)
+
+    @cached_property
+    def fact_procedure(self) -> DataFrame:
+        return marts.fact_procedure(staging.stg_procedure(self.entries), self.patient_context)
+
+    @property
+    def encounters(self) -> DataFrame:
+        """Encounters for measures, which use none of the fact's patient columns: the fact where it is at hand."""
+        return self.__dict__["fact_encounter"] if "fact_encounter" in self.__dict__ else self.stg_encounter
 
     # measures
     @cached_property
     def cms122_denominator(self) -> DataFrame:
-        return cms122.cms122_denominator(self.dim_patient, self.fact_encounter, self.start, self.end)
+        return cms122.cms122_denominator(self.patient_context, self.encounters, self.start, self.end)
 
     @cached_property
     def cms122_candidates(self) -> DataFrame:
@@ -172,19 +195,25 @@ class Warehouse:
         return cms122.cms122_measure(self.cms122_denominator, self.cms122_candidates, self.start, self.end)
 
     @cached_property
-    def cms111_ed_visits(self) -> DataFrame:
-        return cms111.cms111_ed_visits(
-            self.fact_encounter, self.codes(terminology.ED_VISIT_OID), self.start, self.end,
+    def ed_encounters(self) -> DataFrame:
+        return cms111.ed_encounters(
+            self.encounters, self.codes(terminology.ED_VISIT_OID), self.start, self.end,
             size_checked=True,
         )
 
+    @cached_property
+    def cms111_ed_visits(self) -> DataFrame:
+        return cms111.cms111_ed_visits(self.ed_encounters)
+
     @cached_property
     def ed_admission_pairs(self) -> DataFrame:
-        return cms111.ed_admission_pairs(self.cms111_ed_visits, self.fact_encounter)
+        return cms111.ed_admission_pairs(self.cms111_ed_visits, self.encounters)
 
     @cached_property
     def cms111_measure(self) -> DataFrame:
-        return cms111.cms111_measure(self.cms111_ed_visits, self.ed_admission_pairs, self.start, self.end)
+        visits = self.cms111_ed_visits.drop("discharge_disposition_code").distinct()
+        admitted = self._stored("admitted_visits", cms111.admitted(visits, self.encounters))
+        return cms111.cms111_measure(admitted, self.start, self.end)
 
     MART_TABLES = (
         "dim_patient",
@@ -196,13 +225,14 @@ class Warehouse:
         "cms111_measure",
     )
 
-    def snapshot(self, path: str, tables=MART_TABLES) -> "Warehouse":
+    def snapshot(self, path: str, tables=MART_TABLES, sub_documents: bool = True) -> "Warehouse":
         """Write the mart tables under ``path`` and return a warehouse reading them back.
 
         Tables are written in dependency order (dimension, facts, measures)
         and each is built from the tables already written, so the dimension
         is computed once rather than once per fact, every later query reads
         one consistent snapshot, and lineage is cut at each table.
+        ``sub_documents=False`` leaves out the wide ``*_json`` columns.
         """
         snap = Warehouse(
             self.spark, self.folder, self.start, self.end, self.scratch, self._raw,
@@ -214,6 +244,11 @@ class Warehouse:
         for name in staging.STAGING_MODELS:
             snap.__dict__[name] = getattr(self, name)
         for name in tables:
-            getattr(snap, name).write.mode("overwrite").parquet(f"{path}/{name}")
+            df = getattr(snap, name)
+            if not sub_documents:
+                df = df.drop(*[c for c in df.columns if c.endswith("_json")])
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
             snap.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
+            if name == "dim_patient":
+                snap.__dict__["patient_context"] = snap.dim_patient
         return snap
