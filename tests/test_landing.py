@@ -11,7 +11,7 @@ from carepulse.sources import landing as lf
 from carepulse.sources import manifest as mf
 from carepulse.sources.ingest import LoadContext, RawStore, run_feed
 from carepulse.sources.tables import LANDING_SCHEMA
-from carepulse.streaming.ingest_stream import listing_stream, run_patient_stream
+from carepulse.streaming.ingest_stream import table_stream, run_patient_stream
 
 GOOD = '{"resourceType": "Bundle", "entry": []}'
 T0 = dt.datetime(2025, 2, 11, 8, 0)
@@ -95,7 +95,7 @@ def test_stream_survives_restart_without_repeats(spark, scratch):
     ]
     for i, batch in enumerate(batches):
         listing(spark, batch).coalesce(1).write.mode("append").parquet(arrivals)
-        out = run_patient_stream(spark, listing_stream(spark, arrivals), store, ctx, *paths)
+        out = run_patient_stream(spark, table_stream(spark, arrivals), store, ctx, *paths)
         assert out.count() == i + 1
     rows = out.collect()
     state = mf.current_state(mf.read_manifest(spark, paths[0]))
