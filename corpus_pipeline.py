@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from carepulse.llm import decontamination, language_id, piece_codec, secret_scan, simhash
 from carepulse.llm.jobs import PIECES
-from carepulse.llm.storage import saved
-from carepulse.sources.tables import read_table, workspace
+from carepulse.sources.tables import read_table, saved, workspace
 
 
 def _without(docs: DataFrame, dropped: DataFrame, folder: str) -> DataFrame:
