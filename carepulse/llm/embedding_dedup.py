@@ -93,24 +93,28 @@ def near_duplicates(embeddings: DataFrame, folder: str, min_cosine: float = 0.98
     directly), ``component_id`` (smallest ``vec_id`` reachable by links) and
     ``kept`` (true for that smallest one).  Rows without a label, and vectors
     that are null, empty, zero or not finite, link with nothing and are kept;
-    vectors of different length never link.  Every returned link is exact; a
+    vectors of different length never link.  Rows that share a ``vec_id`` get
+    the most links and the smallest group of any of them; rows without one count
+    as links of others but report none.  Every returned link is exact; a
     pair right at the threshold is missed with a probability of about 0.001,
     closer pairs far less often.  Intermediate tables go below ``folder``.
     """
     members = saved(_comparable(embeddings), f"{folder}/vectors")
-    same = members.groupBy("label", "vector").agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("weight"))
-    same = saved(same, f"{folder}/distinct")
+    same = members.groupBy("label", "vector").agg(F.min("vec_id").alias("first_id"), F.count(F.lit(1)).alias("weight"))
+    # Numbered as they are written: ids of vectors may be missing or repeated.
+    same = saved(same.withColumn("rep", F.monotonically_increasing_id()), f"{folder}/distinct")
     largest = same.groupBy("label", F.size("vector").alias("d")).count().agg(F.max("count")).first()[0] or 0
     linked = saved(_links(same, largest, min_cosine, folder), f"{folder}/linked")
     weights = linked.groupBy("rep").agg(F.sum("links").alias("links"))
     groups = connected_components(linked.select("rep", "root"), f"{folder}/components")
+    grouped = same.select("rep", "first_id").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "rep"))
+    smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = (
-        same.join(weights, "rep", "left")
-        .join(groups.withColumnRenamed("node", "rep"), "rep", "left")
+        same.join(grouped.join(smallest, "component").select("rep", "component_id"), "rep")
+        .join(weights, "rep", "left")
         .select(
-            "label", "vector",
-            (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"),
-            F.coalesce("component", "rep").alias("component_id"),
+            "label", "vector", (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links"), "component_id"
         )
     )
     found = (

@@ -28,8 +28,8 @@ def _vocabulary(tokenizers: str | None, name: str) -> str:
 
 
 def fold(folds: int) -> Column:
-    """Number of the fold that a document belongs to, by the checksum of its id."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
+    """Number of the fold that a document belongs to, by the checksum of its id; zero without an id."""
+    return F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds)), F.lit(0))
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:

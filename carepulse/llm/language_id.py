@@ -69,7 +69,7 @@ class LanguageModel:
         """Language, cosine (0 to 1) and whether the text is rejected."""
         counts = gram_counts(text)
         if counts is None or not self.languages:
-            return UNKNOWN, 0.0, True
+            return UNKNOWN, 0.0, counts is None
         present = np.flatnonzero(counts)
         weights = (1 + np.log(counts[present])) * self.idf[present]
         cosines = weights @ self.centroids[present] / max(float(np.linalg.norm(weights)), 1e-12)
@@ -164,6 +164,7 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (cosine, 0 to 1) and ``rejected`` per row.
 
     A null text or one without letters is ``und`` with score 0 and rejected.
+    A model that has seen no language calls every text ``und`` and rejects only those.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

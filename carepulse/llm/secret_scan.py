@@ -42,18 +42,24 @@ def dictionary(documents: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     return [r["word"] for r in counted.orderBy(F.desc("count"), "word").limit(size).collect()]
 
 
+def _row_key() -> Column:
+    """Ties findings to their row, also where ids are missing or repeated."""
+    return F.xxhash64("doc_id", F.col("source").cast("string"), F.col("text").cast("string"))
+
+
 def _pieces(text: Column) -> tuple[Column, Column]:
     """The candidates of a text, and the texts around them (one more)."""
     return F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), F.split(text, CANDIDATE)
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """One row per candidate: ``doc_id``, ``ordinal`` in its text, ``path``, ``before``, ``candidate``, ``after``."""
+    """One row per candidate: ``doc_id``, ``row_key``, ``ordinal`` in its text, ``path``, ``before``, ``candidate``, ``after``."""
     text = F.col("text").cast("string")
     found, around = _pieces(text)
-    rows = documents.where(text.rlike(CANDIDATE)).select("doc_id", F.col("source").cast("string").alias("path"), found.alias("found"), around.alias("around"))
-    return rows.select("doc_id", "path", "around", F.posexplode("found").alias("ordinal", "candidate")).select(
+    rows = documents.where(text.rlike(CANDIDATE)).select("doc_id", _row_key().alias("row_key"), F.col("source").cast("string").alias("path"), found.alias("found"), around.alias("around"))
+    return rows.select("doc_id", "row_key", "path", "around", F.posexplode("found").alias("ordinal", "candidate")).select(
         "doc_id",
+        "row_key",
         "ordinal",
         "path",
         F.right(F.get("around", F.col("ordinal")), F.lit(CONTEXT)).alias("before"),
@@ -139,8 +145,8 @@ def train(findings: DataFrame, words: list[str], trees: int = 20, depth: int = 7
 def scan(documents: DataFrame, least: float = 0.5, findings: DataFrame | None = None) -> DataFrame:
     """Secrets in ``text``, with a probability of at least ``least``.
 
-    Returns ``doc_id``, ``ordinal`` (number of the candidate in its text),
-    ``secret``, ``before`` and ``probability``.  ``source`` serves as the path.
+    Returns ``doc_id``, ``row_key`` (hash of the row, for :func:`redact`),
+    ``ordinal`` (number of the candidate in its text), ``secret``, ``before`` and ``probability``.  ``source`` serves as the path.
     Null and empty texts have no secrets; every repeated row is reported.
     ``findings`` are labelled examples, by default :func:`labelled_findings`.
     """
@@ -151,26 +157,33 @@ def scan(documents: DataFrame, least: float = 0.5, findings: DataFrame | None =
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(with_features(candidates(documents), words))
     judged = model.transform(rows).withColumn("probability", vector_to_array("probability")[1])
     return judged.where(F.col("probability") >= least).select(
-        "doc_id", "ordinal", F.col("candidate").alias("secret"), "before", "probability"
+        "doc_id", "row_key", "ordinal", F.col("candidate").alias("secret"), "before", "probability"
     )
 
 
 def redact(documents: DataFrame, secrets: DataFrame) -> DataFrame:
     """``documents`` with every found secret replaced by a mask; other rows and columns stay as they are.
 
-    ``n_chars``, where present, follows the new text.
+    ``secrets`` has ``row_key`` and ``ordinal`` as :func:`scan` returns them for
+    the same documents.  ``n_chars``, where present, follows the new text.
     """
-    hits = secrets.groupBy("doc_id").agg(F.collect_set("ordinal").alias("_hits"))
-    found, around = _pieces(F.col("text"))
-    rows = documents.join(hits, "doc_id", "left")
-    rows = rows.withColumn("_found", F.when(F.col("_hits").isNotNull(), found)).withColumn("_around", F.when(F.col("_hits").isNotNull(), around))
+    hits = secrets.groupBy("row_key").agg(F.collect_set("ordinal").alias("hits"))
+    # Packed into one column, the documents' own columns cannot clash with those added here.
+    rows = documents.select(F.struct("*").alias("row"), _row_key().alias("row_key")).join(hits, "row_key", "left")
+    found, around = _pieces(F.col("row")["text"])
+    marked = F.col("hits").isNotNull()
+    rows = rows.withColumn("found", F.when(marked, found)).withColumn("around", F.when(marked, around))
     pieces = F.transform(
-        "_around",
+        "around",
         lambda piece, i: F.concat(
-            piece, F.coalesce(F.when(F.array_contains("_hits", i), F.lit(MASK)).otherwise(F.get("_found", i)), F.lit(""))
+            piece, F.coalesce(F.when(F.array_contains("hits", i), F.lit(MASK)).otherwise(F.get("found", i)), F.lit(""))
         ),
     )
-    rows = rows.withColumn("text", F.when(F.col("_hits").isNull(), F.col("text")).otherwise(F.concat_ws("", pieces)))
-    if "n_chars" in documents.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_hits").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
-    return rows.select(*documents.columns)
+    rows = rows.withColumn("masked", F.when(marked, F.concat_ws("", pieces)))
+    changed = {"text": F.col("masked"), "n_chars": F.length("masked").cast("long")}
+    return rows.select(
+        *[
+            (F.when(marked, changed[c]).otherwise(F.col("row")[c]) if c in changed else F.col("row")[c]).alias(c)
+            for c in documents.columns
+        ]
+    )

@@ -178,14 +178,15 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
     ``held_out``.  Returns per row ``doc_id``, ``held_out``, ``n_tokens`` (words
     and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (sum of log10 word frequencies with half a count added) and
-    ``score`` (log10 probability of the text by the tree).  A null text is empty.
+    ``score`` (log10 probability of the text by the tree).  A null text is
+    empty; a row whose ``held_out`` is null is learned from.
 
     Word counts are looked up in blocks of texts: each block asks for its own
     distinct words, so that neither the vocabulary nor all tokens are gathered.
     """
     spark = documents.sparkSession
     rows = documents.select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.col(held_out).alias("held_out")
+        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out")
     )
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))

@@ -103,14 +103,14 @@ def read_records(stream: io.RawIOBase) -> Iterator[bytes]:
 
 
 def revisits(pages: DataFrame) -> DataFrame:
-    """Pages whose payload another page holds: ``page_id`` and ``refers_to``.
+    """Pages whose payload another page holds: ``page_id``, ``payload_key`` and ``refers_to``.
 
-    Only digests are compared.  A payload that very many pages share is
+    The key, a short hash of the digest, tells apart payloads of a repeated page id.  Only digests are compared.  A payload that very many pages share is
     aggregated and joined, never gathered.
     """
     long_enough = pages.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES).select("page_id", "payload_digest")
     repeated = long_enough.groupBy("payload_digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return long_enough.join(repeated, "payload_digest").where("page_id <> refers_to").select("page_id", "refers_to").distinct()
+    return long_enough.join(repeated, "payload_digest").where("page_id <> refers_to").select("page_id", F.xxhash64("payload_digest").alias("payload_key"), "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
@@ -118,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     ``pages`` has ``page_id``, ``url`` and ``html``; a null ``html`` is an empty
     payload.  Of equal payloads of at least 100 bytes the page with the smallest
-    id is the response.  Archives go to ``folder``, about 256 MB each at most.
+    id is the response; pages without an id are always responses.  Archives go to ``folder``, about 256 MB each at most.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload")).withColumns(
@@ -158,7 +158,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         if out is not None:
             yield close()
 
-    marked = pages.join(revisits(digests), "page_id", "left").select("page_id", "url", "payload", "payload_digest", "refers_to")
+    marked = pages.withColumn("payload_key", F.xxhash64("payload_digest")).join(revisits(digests), ["page_id", "payload_key"], "left").select("page_id", "url", "payload", "payload_digest", "refers_to")
     return saved(marked.mapInArrow(write, "archive string, records long, bytes long"), f"{folder}/archives")
 
 

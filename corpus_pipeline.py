@@ -58,7 +58,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def masked_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask credentials in texts; every document stays."""
-    found = saved(secret_scan.scan(docs).select("doc_id", "ordinal"), f"{workspace(spark, 'masked-secrets')}/secrets")
+    found = saved(secret_scan.scan(docs).select("row_key", "ordinal"), f"{workspace(spark, 'masked-secrets')}/secrets")
     return secret_scan.redact(docs, found)
 
 
