@@ -5,7 +5,10 @@ winnowing keeps the smallest hash of each window.  An inverted index of these
 fingerprints tells, for a matching run of a document, which templates hold it
 and at which place.  Around each such place the template's words are aligned
 with the document's words inside a narrow band, which tolerates changed, added
-and missing words and yields the matched coverage and the span.
+and missing words and yields the matched coverage and the span.  Words that
+tell licences apart, such as name and version, have to be there as well.
+
+SPDX tags are read by their own grammar, so every licence in them is reported.
 """
 
 from __future__ import annotations
@@ -26,34 +29,68 @@ MIN_COVERAGE = 0.8
 # Words that document and template may drift apart during alignment.
 BAND = 8
 
-# Licence identifiers and the notices that projects put into files and pages.
+_GNU = "This program is free software: you can redistribute it and/or modify it under the terms of the {{GNU {}General Public License}} as published by the Free Software Foundation, either {{version {}}} of the License, or (at your option) any later version."
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: "
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the "
+)
+
+# Licence identifiers, with the notices that projects put into files and pages and the titles of the full texts.
+# A notice counts only if the words in each pair of braces stand in it side by side.
 TEMPLATES = {
     "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
-        "SPDX-License-Identifier: MIT",
+        "Released under the {MIT} License.",
+        "Licensed under the {MIT} License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction",
     ],
     "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "SPDX-License-Identifier: Apache-2.0",
-        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Licensed under the {Apache License, Version 2.0}.",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.{apache}.org/licenses/LICENSE-{2.0}",
+        "{Apache License Version 2.0}, January 2004",
+    ],
+    "GPL-2.0": [
+        "This work is licensed under the {GNU General Public License, version 2}.",
+        _GNU.format("", "2"),
+        "This program is free software; you can redistribute it and/or modify it under the terms of the {GNU General Public License version 2} as published by the Free Software Foundation.",
+        "{GNU General Public License Version 2, June 1991}",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the {GNU General Public License, version 3}.",
+        _GNU.format("", "3"),
+        "{GNU General Public License Version 3, 29 June 2007}",
+    ],
+    "LGPL-2.1": [_GNU.format("Lesser ", "2.1"), "{GNU Lesser General Public License Version 2.1, February 1999}"],
+    "LGPL-3.0": [
+        "This work is licensed under the {GNU Lesser General Public License, version 3}.",
+        _GNU.format("Lesser ", "3"),
+        "{GNU Lesser General Public License Version 3, 29 June 2007}",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the {GNU Affero General Public License, version 3}.",
+        _GNU.format("Affero ", "3"),
+        "{GNU Affero General Public License Version 3, 19 November 2007}",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0"],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.", "SPDX-License-Identifier: GPL-3.0"],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "BSD-2-Clause": [_BSD + "{distribution. THIS SOFTWARE IS PROVIDED BY}"],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
-        "SPDX-License-Identifier: BSD-3-Clause",
+        _BSD + "distribution. 3. {Neither the name} of the copyright holder nor the names of its contributors may be used to endorse or promote products",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."],
+    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, {provided that the above copyright notice} and this permission notice appear in all copies."],
+    "Unlicense": ["This is free and {unencumbered} software released into the public domain."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the {Mozilla Public License}, v. {2.0}.", "{Mozilla Public License Version 2.0}"],
+    "EPL-2.0": ["This program and the accompanying materials are made available under the terms of the {Eclipse Public License} {2.0}", "{Eclipse Public License - v 2.0}"],
+    "CC-BY-4.0": ["Licensed under {CC BY 4.0}.", "This work is licensed under a {Creative Commons Attribution 4.0} International License."],
+    "CC-BY-SA-4.0": ["Licensed under {CC BY-SA 4.0}.", "This work is licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License."],
+    "CC-BY-NC-4.0": ["Licensed under {CC BY-NC 4.0}.", "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International License."],
+    "CC0-1.0": ["To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.", "Creative Commons Legal Code {CC0 1.0} Universal"],
 }
 
+_ID = rb"[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+_spdx = re.compile(rb"(?i:SPDX-License-Identifier)\s*:[\s(]*(" + _ID + rb"(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+" + _ID + rb")*)")
+# Licences of an SPDX expression: neither operators nor the exceptions that follow WITH.
+_licence = re.compile(rb"WITH[ \t(]+" + _ID + rb"|(?:AND|OR)(?=[ \t(])|(" + _ID + rb")")
 _token = re.compile(rb"[a-z0-9\x80-\xff]+")
 # Byte classes: letters and digits in lower case, zero for everything that is skipped.
 _FOLD = np.zeros(256, dtype=np.uint8)
@@ -118,7 +155,10 @@ class LicenseIndex:
 
     def __init__(self, templates: dict[str, list[str]]):
         self.names = [name for name, notices in templates.items() for _ in notices]
-        self.texts = [t.encode("utf-8") for notices in templates.values() for t in notices]
+        notices = [t for notices in templates.values() for t in notices]
+        self.texts = [re.sub("[{}]", "", t).encode("utf-8") for t in notices]
+        # Words that must stand side by side, with a space around each.
+        self.needed = [[_spaced(_token.findall(part.lower().encode("utf-8"))) for part in re.findall("{(.*?)}", t)] for t in notices]
         self.words = [_token.findall(t.lower()) for t in self.texts]
 
     @cached_property
@@ -149,12 +189,13 @@ class LicenseIndex:
         lo = np.searchsorted(prints, hashes[likely], "left")
         hi = np.searchsorted(prints, hashes[likely], "right")
         hit = np.flatnonzero(hi > lo)
-        if not len(hit):
+        found = spdx_tags(text)
+        if not len(hit) and not found:
             return []
         spans = [(m.start(), m.end()) for m in _token.finditer(text.lower())]
         words = [text[a:b].lower() for a, b in spans]
         starts = np.array([a for a, _ in spans])
-        tried, found = set(), []
+        tried = set()
         for h in hit:
             at = int(np.searchsorted(starts, offsets[likely[h]], "right")) - 1
             for posting in range(lo[h], hi[h]):
@@ -165,7 +206,7 @@ class LicenseIndex:
                 tried.add(key)
                 wanted = self.words[template]
                 matched, first, last = align(wanted, words, shift)
-                if matched >= min_coverage * len(wanted):
+                if matched >= min_coverage * len(wanted) and all(n in _spaced(words[first : last + 1]) for n in self.needed[template]):
                     found.append((matched, matched / len(wanted), self.names[template], spans[first][0], spans[last][1]))
         chosen: list[tuple[str, float, int, int, int]] = []
         for matched, coverage, name, start, end in sorted(found, key=lambda m: (-m[1] * m[0], m[3], m[2])):
@@ -174,6 +215,26 @@ class LicenseIndex:
         return sorted(chosen, key=lambda c: c[3])
 
 
+def spdx_tags(text: bytes) -> list[tuple[int, float, str, int, int]]:
+    """Licences in SPDX tags: words, coverage, name, start and end byte.  The first of a tag includes the tag's own words.
+
+    Whether later versions are allowed does not change the name.
+    """
+    found = []
+    for tag in _spdx.finditer(text):
+        start = tag.start()
+        for licence in _licence.finditer(text, tag.start(1), tag.end(1)):
+            if licence[1]:
+                name = re.sub(r"(-only|-or-later|\+)$", "", licence[1].decode("ascii"))
+                found.append((len(_token.findall(text[start : licence.end()].lower())), 1.0, name, start, licence.end()))
+            start = licence.end() + 1
+    return found
+
+
+def _spaced(words: list[bytes]) -> bytes:
+    return b" " + b" ".join(words) + b" "
+
+
 def _words_before(text: bytes, offset: int) -> int:
     return sum(1 for m in _token.finditer(text.lower()) if m.end() <= offset)
 
@@ -185,7 +246,8 @@ def scan(documents: DataFrame, templates: dict[str, list[str]] | None = None, mi
     the template's words found in order), ``matched_words`` and the notice's
     place as ``start_char`` and ``end_char``.  Of overlapping notices the best
     is kept.  Texts that are null, empty or free of notices give no row.
-    Templates of fewer than ``RUN`` letters cannot be found.
+    Templates of fewer than ``RUN`` letters cannot be found.  Words in braces
+    must stand side by side in a notice.  SPDX tags are found without templates.
     """
     index = LicenseIndex(templates or TEMPLATES)
 
