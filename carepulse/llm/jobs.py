@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.llm import (
-    decontamination, embedding_dedup, language_id, license_scan, piece_codec, secret_scan, simhash, suffix_tree_lm,
-    token_rollup, warc,
+    decontamination, embedding_dedup, hard_negatives, language_id, license_scan, piece_codec, repeated_text, secret_scan, simhash,
+    spelling_variants, suffix_tree_lm, token_rollup, warc,
 )
 from carepulse.sources.tables import read_table, workspace
 
@@ -95,3 +95,29 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.fit(documents.where(~held_out), workspace(spark, "languages"))
     found = language_id.identify(documents, model)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def spelling_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Spelling variants among the words of all documents, about one in 97 of which is misspelt by rule first."""
+    words = spelling_variants.word_counts(read_table(spark, folder, "documents"), spelling_variants.drop_letters(97))
+    return spelling_variants.variants(words.where("n >= 3"), workspace(spark, "spelling-groups"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the passages of 200 or more bytes that occur again anywhere."""
+    cut = repeated_text.without_repeats(read_table(spark, folder, "documents"), workspace(spark, "repeated-passages"))
+    return cut.drop("kept")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, on components in steps of 1/256.
+
+    Every seventh vector first moves to the next label, so that labels hold some errors, as mined ones do.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").where(finite).select(
+        "vec_id", label.alias("label"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"),
+        (F.col("vec_id") % 100 == 0).alias("is_anchor"),
+    )
+    return hard_negatives.mine(vectors, workspace(spark, "mined-negatives"))
