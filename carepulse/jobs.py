@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from carepulse.operators import checks
 from carepulse.operators.supersede import load_times, supersession_flags
-from carepulse.plans import bundles, cms111, cms122, diagnostics, directory, quality, refresh, staging, trend
+from carepulse.plans import bundles, cms111, cms122, diagnostics, directory, migration, quality, refresh, staging, trend
 from carepulse.plans.cms122 import ALL_TIME, PERIOD_END, PERIOD_START
 from carepulse.plans.incremental import StagingTables
 from carepulse.sources import ingest, terminology
@@ -360,8 +360,10 @@ def _staging_models(wh: Warehouse) -> dict[str, DataFrame]:
 
 def _tested_models(wh: Warehouse) -> dict[str, DataFrame]:
     """The staging models with their tested columns only, stored once since each test reads them again."""
-    for name, columns in quality.tested_columns(quality.staging_suite()).items():
-        wh.keep(name, columns)
+    suite = quality.staging_suite()
+    tests = {t.model: t for t in suite}
+    for name, columns in quality.tested_columns(suite).items():
+        wh.keep(name, columns, tests[name])
     return _staging_models(wh)
 
 
@@ -392,14 +394,15 @@ def orphan_reference_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def staging_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The thirty declared staging tests, one result row each."""
-    return quality.staging_schema_tests(_tested_models(_wh(spark, folder)))
+    wh = _wh(spark, folder)
+    return quality.staging_schema_tests(_tested_models(wh), wh.counted)
 
 
 def mart_schema_tests(spark: SparkSession, folder: str) -> DataFrame:
     """The forty declared tests of the dimension, facts and measures, on a fresh snapshot."""
     wh = _wh(spark, folder)
-    snap = wh.snapshot(f"{wh.scratch}/marts", sub_documents=False)
-    return quality.mart_schema_tests({name: getattr(snap, name) for name in Warehouse.MART_TABLES})
+    snap = wh.snapshot(f"{wh.scratch}/marts", sub_documents=False, suite=quality.mart_suite())
+    return quality.mart_schema_tests({name: getattr(snap, name) for name in Warehouse.MART_TABLES}, snap.counted)
 
 
 def implausible_hba1c_check(
@@ -413,10 +416,24 @@ def implausible_hba1c_check(
 
 
 def raw_checkpoint(
+    spark: SparkSession, folder: str, min_rows: int = quality.RAW_MIN_ROWS, max_rows: int = quality.RAW_MAX_ROWS,
+    load_id: str | None = None,
+) -> DataFrame:
+    """Raw gate results, of all rows or one load; :func:`carepulse.operators.checks.gate` turns them into a stop."""
+    return quality.raw_checkpoint(read_raw(spark, folder, "raw_bundles"), min_rows, max_rows, load_id)
+
+
+def load_checkpoint(
     spark: SparkSession, folder: str, min_rows: int = quality.RAW_MIN_ROWS, max_rows: int = quality.RAW_MAX_ROWS
 ) -> DataFrame:
-    """Raw gate results; :func:`carepulse.operators.checks.gate` turns them into a stop."""
-    return quality.raw_checkpoint(read_raw(spark, folder, "raw_bundles"), min_rows, max_rows)
+    """The raw checks for every load by its own rows; :func:`carepulse.plans.quality.gate_latest_load` stops a run."""
+    return quality.load_checkpoint(read_raw(spark, folder, "raw_bundles"), min_rows, max_rows)
+
+
+def migration_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and keys of every model beside those of the warehouse it replaces."""
+    legacy = Warehouse(spark, folder, entry_types=MODELLED, compat=True)
+    return migration.migration_reconciliation(_wh(spark, folder), legacy)
 
 
 def staging_clinical_checkpoint(

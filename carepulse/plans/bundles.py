@@ -51,6 +51,11 @@ def patient_supersession(raw: DataFrame) -> DataFrame:
     return supersession_flags(raw, "raw_bundle_id", "Patient")
 
 
+def all_bundles(raw: DataFrame) -> DataFrame:
+    """One copy per id of every raw patient bundle, superseded ones included."""
+    return drop_row_id(dedupe_copies(raw, "raw_bundle_id")).select(*RAW_COLUMNS)
+
+
 def current_bundles(raw: DataFrame, flags: DataFrame | None = None) -> DataFrame:
     """Raw patient bundles that the models read: one copy per id, none superseded.
 
@@ -100,34 +105,47 @@ def explode_entries(bundles: DataFrame) -> DataFrame:
     )
 
 
-# Shredding infers a typed layout for variant values per file.  Entries mix
-# many resource shapes, so the inferred layout fits few of them and the write
-# costs about three times as much with no gain when staging reads paths back.
-_SHREDDING_CONF = "spark.sql.variant.writeShredding.enabled"
+# Variants in typed columns: each file of one resource type gets the layout that its own values suggest.
+_TYPED_CONF = ("spark.sql.variant.writeShredding.enabled", "spark.sql.variant.inferShreddingSchema")
+
+STORED_ENTRY = (
+    "raw_bundle_id string, entry_index bigint, resource_id string, resource variant, source_filename string, "
+    "loaded_at timestamp, type_folder string"
+)
 
 
 @contextmanager
-def _session_conf(spark, key: str, value: str):
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def _session_conf(spark, values: dict[str, str]):
+    previous = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
-def write_entries(entries: DataFrame, path: str) -> None:
-    """Store entries partitioned by resource type, the layout staging reads."""
-    with _session_conf(entries.sparkSession, _SHREDDING_CONF, "false"):
-        # Tasks with rows of every type would each write a small file per type.
-        entries.hint("rebalance", "resource_type").write.mode("overwrite").partitionBy("resource_type").parquet(path)
+def write_entries(entries: DataFrame, path: str, typed: bool = True) -> None:
+    """Store entries in one folder per resource type, written by the tasks that parse the documents.
+
+    ``typed`` keeps the fields of each type in columns of their own, so that a
+    model reads only those it uses; for readers of whole resources, plain
+    variants are faster.
+    """
+    # A folder name is never empty, so that an empty type stays apart from a missing one.
+    stored = entries.withColumn("type_folder", F.concat(F.lit("-"), "resource_type")).drop("resource_type")
+    with _session_conf(entries.sparkSession, dict.fromkeys(_TYPED_CONF, str(typed).lower())):
+        stored.write.mode("overwrite").partitionBy("type_folder").parquet(path)
 
 
 def read_entries(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ENTRY_COLUMNS)
+    """Stored entries; without any, a table of no rows."""
+    stored = spark.read.schema(STORED_ENTRY).parquet(path)
+    return stored.withColumn("resource_type", F.substring("type_folder", 2, 1 << 30)).select(*ENTRY_COLUMNS)
 
 
 def entries_view(entries: DataFrame) -> DataFrame:
@@ -191,10 +209,14 @@ def reloaded_patients(raw: DataFrame, flags: DataFrame) -> DataFrame:
     return out.where(F.col("bundle_count") >= 2)
 
 
+def has_no_entries(raw_bundle: Column) -> Column:
+    """Whether a document lacks a non-empty ``entry`` array."""
+    return F.coalesce(F.size(document_entries(raw_bundle)), F.lit(0)) <= 0
+
+
 def empty_bundle_rows(raw: DataFrame) -> DataFrame:
     """Raw rows (repeats included) whose document has no non-empty ``entry`` array."""
-    entries = document_entries(F.col("raw_bundle"))
-    return raw.where(F.coalesce(F.size(entries), F.lit(0)) <= 0)
+    return raw.where(has_no_entries(F.col("raw_bundle")))
 
 
 def empty_bundle_check(raw: DataFrame) -> DataFrame:

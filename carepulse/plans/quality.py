@@ -6,20 +6,22 @@ tested against; comparisons are exact, so ``'EMER '`` and ``'Female'`` fail.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.operators.checks import (
     ERROR,
     WARN,
+    Failures,
     TableTests,
     check_row,
+    gate,
     orphan_rows,
     outside,
     run_suite,
     unique_failures,
 )
-from carepulse.plans.bundles import empty_bundle_rows
+from carepulse.plans.bundles import has_no_entries
 
 # Accepted values of the coded staging columns.
 GENDERS = ["male", "female", "other", "unknown"]
@@ -158,12 +160,12 @@ def mart_suite() -> list[TableTests]:
     ]
 
 
-def staging_schema_tests(models: dict[str, DataFrame]) -> DataFrame:
-    return run_suite(models, staging_suite())
+def staging_schema_tests(models: dict[str, DataFrame], counted: Failures | None = None) -> DataFrame:
+    return run_suite(models, staging_suite(), counted)
 
 
-def mart_schema_tests(marts: dict[str, DataFrame]) -> DataFrame:
-    return run_suite(marts, mart_suite())
+def mart_schema_tests(marts: dict[str, DataFrame], counted: Failures | None = None) -> DataFrame:
+    return run_suite(marts, mart_suite(), counted)
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -275,21 +277,54 @@ RAW_MIN_ROWS, RAW_MAX_ROWS = 1_000, 40_000
 OBS_MIN_ROWS, OBS_MAX_ROWS = 10_000, 500_000
 
 
-def raw_checkpoint(raw: DataFrame, min_rows: int = RAW_MIN_ROWS, max_rows: int = RAW_MAX_ROWS) -> DataFrame:
-    """Four error checks over the raw patient table as stored, one row each."""
+def load_checkpoint(raw: DataFrame, min_rows: int = RAW_MIN_ROWS, max_rows: int = RAW_MAX_ROWS) -> DataFrame:
+    """Four error checks over the rows of each load alone: one row per ``load_id`` and check, with ``loaded_at``.
+
+    A load is judged by what it delivered: an old bad row fails its own load only.
+    """
+    counts = raw.groupBy("load_id").agg(
+        F.min("datetime_loaded").alias("loaded_at"),
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("raw_bundle").isNull()).alias("_null_docs"),
+        F.count_if(has_no_entries(F.col("raw_bundle"))).alias("_empty"),
+    )
+    ids = raw.where("raw_bundle_id is not null").groupBy("load_id", "raw_bundle_id").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = ids.where("_n > 1").groupBy(F.col("load_id").alias("_load")).agg(F.sum("_n").alias("_dups"))
+    per_load = counts.join(repeated, F.col("load_id").eqNullSafe(F.col("_load")), "left")
+    return per_load.select("load_id", "loaded_at", F.inline(_raw_checks(min_rows, max_rows))).select(
+        "load_id", "check_name", "loaded_at", "severity", "success", "unexpected_count"
+    )
+
+
+def gate_latest_load(results: DataFrame) -> DataFrame:
+    """Raise with the failed checks of the latest load; failures of earlier loads pass."""
+    latest = results.agg(F.max(F.struct("loaded_at", "load_id")).alias("latest")).first()["latest"]
+    own = results.where(F.col("load_id").eqNullSafe(F.lit(latest["load_id"] if latest else None)))
+    return gate(own, "latest_load")
+
+
+def raw_checkpoint(
+    raw: DataFrame, min_rows: int = RAW_MIN_ROWS, max_rows: int = RAW_MAX_ROWS, load_id: str | None = None
+) -> DataFrame:
+    """Four error checks over the raw patient table as stored, or over one load of it; one row each."""
+    if load_id is not None:
+        raw = raw.where(F.col("load_id") == load_id)
     counts = raw.agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if(F.col("raw_bundle").isNull()).alias("_null_docs"),
+        F.count_if(has_no_entries(F.col("raw_bundle"))).alias("_empty"),
     )
     dup = unique_failures(raw, "raw_bundle_id").withColumnRenamed("failures", "_dups")
-    empty = empty_bundle_rows(raw).agg(F.count(F.lit(1)).alias("_empty"))
-    rows = F.array(
-        check_row("row_count_between", "error", F.when(F.col("_rows").between(min_rows, max_rows), 0).otherwise(1)),
-        check_row("raw_bundle_not_null", "error", F.col("_null_docs")),
-        check_row("raw_bundle_id_unique", "error", F.col("_dups")),
-        check_row("entry_not_empty", "error", F.col("_empty")),
+    return counts.crossJoin(dup).select(F.inline(_raw_checks(min_rows, max_rows)))
+
+
+def _raw_checks(min_rows: int, max_rows: int) -> Column:
+    return F.array(
+        check_row("row_count_between", ERROR, F.when(F.col("_rows").between(min_rows, max_rows), 0).otherwise(1)),
+        check_row("raw_bundle_not_null", ERROR, F.col("_null_docs")),
+        check_row("raw_bundle_id_unique", ERROR, F.coalesce("_dups", F.lit(0))),
+        check_row("entry_not_empty", ERROR, F.col("_empty")),
     )
-    return counts.crossJoin(dup).crossJoin(empty).select(F.inline(rows))
 
 
 def staging_clinical_checkpoint(

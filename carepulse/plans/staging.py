@@ -79,7 +79,7 @@ def patient_attributes() -> dict[str, Column]:
 def stg_patient(
     entries: DataFrame, keep_incomplete: bool = False, compat: bool = False, carry: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Patients: one row per patient resource and distinct medical record number.
+    """Patients: one row per patient resource and distinct medical record number; equal rows come once.
 
     A patient without an MR identifier, without an extension that has nested
     extensions, without a geolocation on its first address, or without any
@@ -89,7 +89,7 @@ def stg_patient(
     ``compat=True`` reproduces an older flattening for comparison with its
     outputs: ethnicity becomes the greatest ``text`` child of any extension
     whenever an ethnicity extension exists (so race ``White`` can win over
-    ``Not Hispanic or Latino``), and identical rows are collapsed.
+    ``Not Hispanic or Latino``).
     """
     pats = resources_of(entries, "Patient")
     identifiers = fhir.items(_res(), "$.identifier")
@@ -136,7 +136,7 @@ def stg_patient(
         if keep_incomplete
         else F.explode(mrns)
     )
-    out = rows.select(
+    return rows.select(
         fhir.text(_res(), "$.id").alias("patient_id"),
         mrn_col.alias("medical_record_number"),
         own["first_name"],
@@ -166,12 +166,16 @@ def stg_patient(
         fhir.text(_res(), "$.meta.profile[0]").alias("fhir_profile"),
         fhir.sub_document(_res(), "$.identifier").alias("identifiers_json"),
         *_lineage(carry),
-    )
-    return out.distinct() if compat else out
+    ).distinct()
 
 
-def stg_encounter(entries: DataFrame, keep_incomplete: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Finished encounters that list at least one participant, one row per entry."""
+def stg_encounter(
+    entries: DataFrame, keep_incomplete: bool = False, compat: bool = False, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Finished encounters that list at least one participant, one row per entry.
+
+    ``compat=True`` returns encounters that are equal in every column once, as an older flattening did.
+    """
     encs = resources_of(entries, "Encounter").where(fhir.text(_res(), "$.status") == "finished")
     participants = fhir.items(_res(), "$.participant")
     if not keep_incomplete:
@@ -184,7 +188,7 @@ def stg_encounter(entries: DataFrame, keep_incomplete: bool = False, carry: tupl
     start = start_text.try_cast("timestamp")
     end = fhir.instant(_res(), "$.period.end")
     class_code = fhir.text(_res(), "$.class.code")
-    return encs.select(
+    out = encs.select(
         fhir.text(_res(), "$.id").alias("encounter_id"),
         fhir.uuid_ref(_res(), "$.subject").alias("patient_id"),
         fhir.text(_res(), "$.status").alias("status"),
@@ -223,6 +227,7 @@ def stg_encounter(entries: DataFrame, keep_incomplete: bool = False, carry: tupl
         fhir.sub_document(_res(), "$.diagnosis").alias("diagnoses_json"),
         *_lineage(carry),
     )
+    return out.distinct() if compat else out
 
 
 def _choice_instant(prefix: str) -> Column:

@@ -17,6 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carepulse.operators.checks import Failures, TableTests, write_checked
 from carepulse.operators.joins import sized_broadcast
 from carepulse.plans import bundles, cms111, cms122, marts, staging
 from carepulse.sources import terminology
@@ -30,6 +31,9 @@ class Warehouse:
     omitted a fresh folder under ``spark.checkpoint.dir`` is taken.  ``raw``,
     ``value_sets``, ``code_systems`` and ``flags`` replace the tables read from
     ``folder`` (for example rows just loaded, or flags already persisted).
+
+    ``compat`` models the data as an older warehouse did: superseded bundles
+    are read as well, and equal encounters come once.
     """
 
     def __init__(
@@ -44,6 +48,7 @@ class Warehouse:
         code_systems: DataFrame | None = None,
         flags: DataFrame | None = None,
         entry_types: tuple[str, ...] | None = None,
+        compat: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = folder
@@ -52,6 +57,9 @@ class Warehouse:
         self._scratch = scratch
         self._raw = raw
         self.entry_types = entry_types
+        self.compat = compat
+        # Row-level failures counted while tables were written.
+        self.counted: Failures = {}
         if value_sets is not None:
             self.__dict__["value_sets"] = value_sets
         if code_systems is not None:
@@ -66,10 +74,15 @@ class Warehouse:
     def _stored(self, name: str, df: DataFrame) -> DataFrame:
         return saved(df, f"{self.scratch}/{name}-{uuid.uuid4().hex}")
 
-    def keep(self, name: str, columns: list[str] | None = None) -> None:
-        """Store one model, or some of its columns, for all later reads through this warehouse."""
+    def keep(self, name: str, columns: list[str] | None = None, tests: TableTests | None = None) -> None:
+        """Store one model, or some of its columns, for all later reads through this warehouse.
+
+        Row-level ``tests`` are counted on the way, into ``counted``.
+        """
         df = getattr(self, name)
-        self.__dict__[name] = self._stored(name, df.select(*columns) if columns else df)
+        path = f"{self.scratch}/{name}-{uuid.uuid4().hex}"
+        self.counted |= write_checked(df.select(*columns) if columns else df, path, tests)
+        self.__dict__[name] = self.spark.read.parquet(path)
 
     # raw layer and terminology
     @cached_property
@@ -101,7 +114,7 @@ class Warehouse:
 
     @cached_property
     def current(self) -> DataFrame:
-        return bundles.current_bundles(self.raw, self.flags)
+        return bundles.all_bundles(self.raw) if self.compat else bundles.current_bundles(self.raw, self.flags)
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -110,7 +123,8 @@ class Warehouse:
         entries = bundles.explode_entries(self.current)
         if self.entry_types:
             entries = entries.where(F.col("resource_type").isin(*self.entry_types))
-        bundles.write_entries(entries, path)
+        # Jobs that take all types read whole resources.
+        bundles.write_entries(entries, path, typed=self.entry_types is not None)
         return bundles.read_entries(self.spark, path)
 
     # staging
@@ -123,7 +137,7 @@ class Warehouse:
 
     @cached_property
     def stg_encounter(self) -> DataFrame:
-        return self.stg("stg_encounter")
+        return staging.stg_encounter(self.entries, compat=self.compat)
 
     @cached_property
     def stg_condition(self) -> DataFrame:
@@ -225,29 +239,35 @@ class Warehouse:
         "cms111_measure",
     )
 
-    def snapshot(self, path: str, tables=MART_TABLES, sub_documents: bool = True) -> "Warehouse":
+    def snapshot(
+        self, path: str, tables=MART_TABLES, sub_documents: bool = True, suite: list[TableTests] | None = None
+    ) -> "Warehouse":
         """Write the mart tables under ``path`` and return a warehouse reading them back.
 
         Tables are written in dependency order (dimension, facts, measures)
         and each is built from the tables already written, so the dimension
         is computed once rather than once per fact, every later query reads
         one consistent snapshot, and lineage is cut at each table.
-        ``sub_documents=False`` leaves out the wide ``*_json`` columns.
+        ``sub_documents=False`` leaves out the wide ``*_json`` columns.  The
+        row-level tests of ``suite`` are counted as the tables are written, into
+        ``counted`` of the returned warehouse.
         """
         snap = Warehouse(
             self.spark, self.folder, self.start, self.end, self.scratch, self._raw,
-            self.value_sets, self.code_systems,
+            self.value_sets, self.code_systems, compat=self.compat,
         )
+        tests = {t.model: t for t in suite or []}
         snap.__dict__["_codes"] = self.__dict__.setdefault("_codes", {})
-        snap.__dict__["flags"] = self.flags
         snap.__dict__["entries"] = self.entries
+        if "flags" in self.__dict__:
+            snap.__dict__["flags"] = self.flags
         for name in staging.STAGING_MODELS:
             snap.__dict__[name] = getattr(self, name)
         for name in tables:
             df = getattr(snap, name)
             if not sub_documents:
                 df = df.drop(*[c for c in df.columns if c.endswith("_json")])
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
+            snap.counted |= write_checked(df, f"{path}/{name}", tests.get(name))
             snap.__dict__[name] = self.spark.read.parquet(f"{path}/{name}")
             if name == "dim_patient":
                 snap.__dict__["patient_context"] = snap.dim_patient

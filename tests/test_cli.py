@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import ast
 import os
 
+from carepulse import jobs
 from carepulse.__main__ import job_names, main
 
 
 def test_every_job_is_listed():
-    names = job_names()
-    assert {"stg_patient", "cms122_measure", "run_ingestion", "manifest_reconciliation"} <= set(names)
-    assert len(names) == 65
+    with open(jobs.__file__, encoding="utf-8") as source:
+        functions = [f for f in ast.parse(source.read()).body if isinstance(f, ast.FunctionDef)]
+    public = {f.name for f in functions if not f.name.startswith("_")}
+    assert {"stg_patient", "cms122_measure", "run_ingestion"} <= public
+    assert set(job_names()) == public
 
 
 def test_runs_a_job_and_writes_parquet(spark, data_dir, scratch):

@@ -30,9 +30,13 @@ def test_flattening_needs_no_shuffle(spark, scratch):
 
 
 def test_staging_reads_only_its_resource_type_partition(spark, scratch):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     wh = warehouse(spark, scratch, base_resources())
     for name, rtype in (("stg_patient", "Patient"), ("stg_observation", "Observation")):
         plan = _plan(getattr(wh, name))
         scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
-        assert scan and all(f"PartitionFilters: [isnotnull(resource_type" in line for line in scan), name
-        assert all(f"(resource_type#" in line and f"= {rtype})" in line for line in scan), name
+        filters = [line.split("PartitionFilters: [")[1].split("]")[0] for line in scan]
+        assert filters and all("substring(type_folder" in f and f"= {rtype})" in f for f in filters), name
+        # Fields of the resource are columns of the scan, not read out of whole resources.
+        assert all("resource:struct<0:" in line for line in scan), name
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
