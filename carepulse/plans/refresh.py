@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carepulse.operators.checks import gate
-from carepulse.operators.supersede import supersession_flags
+from carepulse.operators.entity_index import EntityIndex
 from carepulse.plans import quality, staging
 from carepulse.plans.cms122 import PERIOD_END, PERIOD_START
 from carepulse.sources import landing as lf
@@ -49,12 +49,12 @@ def rebuild_marts(spark: SparkSession, wh: Warehouse, output: str) -> DataFrame:
 
 
 def persist_supersession(spark: SparkSession, stores: dict[str, RawStore], folder: str) -> dict[str, DataFrame]:
-    """Compute and write the supersession flags of every feed; documents are never rewritten."""
+    """Bring the supersession flags of every feed up to date; only documents of new loads are parsed, none rewritten."""
     flags = {}
     for feed, store in stores.items():
-        path = os.path.join(folder, f"{lf.RAW_TABLES[feed][0]}_supersession")
-        supersession_flags(store.table(spark), store.key, ENTITY_TYPES[feed]).write.mode("overwrite").parquet(path)
-        flags[feed] = spark.read.parquet(path)
+        index = EntityIndex(spark, os.path.join(folder, lf.RAW_TABLES[feed][0]), store.key, ENTITY_TYPES[feed])
+        index.apply(store.table(spark))
+        flags[feed] = index.flags()
     return flags
 
 
