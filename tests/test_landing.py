@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from carepulse.sources import landing as lf
 from carepulse.sources import manifest as mf
-from carepulse.sources.ingest import LoadContext, RawStore, run_feed
+from carepulse.sources.ingest import LoadContext, RawStore, append_raw, raw_rows, run_feed
 from carepulse.sources.tables import LANDING_SCHEMA
-from carepulse.streaming.ingest_stream import table_stream, run_patient_stream
+from carepulse.streaming.ingest_stream import landing_stream, run_patient_stream, table_stream
 
 GOOD = '{"resourceType": "Bundle", "entry": []}'
 T0 = dt.datetime(2025, 2, 11, 8, 0)
@@ -104,6 +104,23 @@ def test_stream_survives_restart_without_repeats(spark, scratch):
     assert {r["raw_bundle"] for r in rows} == {GOOD}
 
 
+def test_folder_stream_skips_names_of_earlier_loads(spark, scratch):
+    folder, stream_paths = os.path.join(scratch, "in"), [os.path.join(scratch, p) for p in ("manifest", "quarantine", "checkpoint")]
+    os.makedirs(os.path.join(folder))
+    store = RawStore("patient", os.path.join(scratch, "raw"))
+    run_feed(spark, listing(spark, [("old.json", GOOD), ("odd.json", "{")]), store, LoadContext("B", T0, "u", "r"), *stream_paths[:2])
+
+    def arrive(*names):
+        for name in names:
+            with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+                out.write(GOOD)
+        rows = run_patient_stream(spark, landing_stream(spark, folder), store, LoadContext("S", T0, "u", "r"), *stream_paths)
+        return sorted(r["source_filename"] for r in rows.collect())
+
+    assert arrive("old.json", "odd.json", "O'Neil a+b é.json", "readme.txt") == ["O'Neil a+b é.json"]
+    assert arrive("new.json") == ["O'Neil a+b é.json", "new.json"]
+
+
 def test_manifest_current_state_prefers_closing_row_on_ties(spark):
     t = dt.datetime(2025, 1, 6, 2, 0)
     rows = [
@@ -151,6 +168,18 @@ def test_appended_rows_are_ordered_by_file_name(spark, scratch):
     assert all(names == sorted(names) for names in by_file.values())
 
 
+def test_one_file_of_a_load_holds_a_given_name(spark, scratch):
+    names = [f"{i * 7919 % 1000:03}.json" for i in range(400)]
+    ctx = LoadContext("L1", T0, "u", "r")
+    files = listing(spark, [(n, GOOD) for n in names]).repartition(6).withColumn("document", F.col("content"))
+    path = os.path.join(scratch, "raw")
+    assert append_raw(raw_rows(files, "raw_bundle_id", ctx), path, file_bytes=len(GOOD) * 50) == 400
+    ranges = spark.read.parquet(path).groupBy("_metadata.file_path").agg(F.min("source_filename").alias("a"), F.max("source_filename").alias("b"))
+    ranges = [(r["a"], r["b"]) for r in ranges.collect()]
+    assert len(ranges) > 5
+    assert all(sum(a <= n <= b for a, b in ranges) == 1 for n in names)
+
+
 def test_seed_text_keeps_quotes_zeros_and_spaces(spark, scratch):
     from carepulse.sources.terminology import read_seed_csv
 
