@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from carepulse.operators import checks
 from carepulse.operators.supersede import load_times, supersession_flags
-from carepulse.plans import bundles, cms111, cms122, diagnostics, directory, migration, quality, refresh, staging, trend
+from carepulse.plans import (
+    bundles, cms111, cms122, cms165, diagnostics, directory, migration, quality, readmissions, refresh, staging, trend,
+)
 from carepulse.plans.cms122 import ALL_TIME, PERIOD_END, PERIOD_START
 from carepulse.plans.incremental import StagingTables
 from carepulse.sources import ingest, terminology
@@ -107,6 +109,11 @@ def stg_medication_request(spark: SparkSession, folder: str) -> DataFrame:
     return _wh(spark, folder, types=("MedicationRequest",)).stg_medication_request
 
 
+def stg_observation_component(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of multi-part observations, such as blood pressure panels, one typed row each."""
+    return _wh(spark, folder, types=("Observation",)).stg_observation_component
+
+
 def patient_identifiers(spark: SparkSession, folder: str, type_code: str = "MR") -> DataFrame:
     """Each patient's distinct medical record numbers with their identifier system."""
     return staging.patient_identifiers(_wh(spark, folder, types=("Patient",)).entries, type_code)
@@ -213,6 +220,35 @@ def cms122_measure(
     return _rebuilt(_wh(spark, folder, period_start, period_end, CMS122), "cms122_measure")
 
 
+def care_gap_list(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END
+) -> DataFrame:
+    """Living diabetic patients without an HbA1c value in the period, with contact data and latest facility."""
+    wh = _wh(spark, folder, period_start, period_end, CMS122)
+    wh.keep("dim_patient", ["patient_id", "loaded_at", "last_name", "first_name", "phone", "is_diabetic", "is_deceased", "birth_date", "gender", "race", "ethnicity"])
+    wh.__dict__["patient_context"] = wh.dim_patient
+    return cms122.care_gap_list(wh.dim_patient, wh.cms122_candidates, wh.encounters)
+
+
+# CMS165 and readmissions
+def cms165_measure(
+    spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END,
+    systolic_code: str = cms165.SYSTOLIC_CODE, diastolic_code: str = cms165.DIASTOLIC_CODE,
+) -> DataFrame:
+    """CMS165 measure table: patients with hypertension and whether their latest blood pressure is below 140/90."""
+    wh = _wh(spark, folder, period_start, period_end, CMS122)
+    measure = cms165.cms165_measure(
+        wh.stg_patient, wh.stg_condition, wh.codes(terminology.HYPERTENSION_OID), wh.stg_encounter, wh.stg_observation_component,
+        period_start, period_end, systolic_code, diastolic_code, size_checked=True,
+    )
+    return saved(measure, f"{wh.scratch}/cms165_measure")
+
+
+def readmissions_30_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospital stays, transfers merged, and whether the patient came back within 30 days."""
+    return readmissions.readmissions(_wh(spark, folder, types=("Encounter",)).stg_encounter)
+
+
 # CMS111
 def cms111_ed_visits(
     spark: SparkSession, folder: str, period_start=PERIOD_START, period_end=PERIOD_END

@@ -160,3 +160,23 @@ def cms122_measure_by_facility(
         F.count_if("in_numerator").alias("numerator"),
     )
     return counts.withColumn("rate", F.col("numerator") * F.lit(100.0) / F.col("denominator"))
+
+
+def care_gap_list(dim: DataFrame, candidates: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Living diabetic patients without an HbA1c value in the period, with where they were seen last.
+
+    A result without a value leaves the gap open.  Age and encounters do not
+    matter.  Contact data come from the patient's latest delivered row.
+    """
+    contact = F.max(F.struct("loaded_at", "last_name", "first_name", "phone")).alias("_contact")
+    patients = dim.where("patient_id is not null").groupBy("patient_id").agg(
+        contact, F.bool_or("is_diabetic").alias("_diabetic"), F.bool_or("is_deceased").alias("_deceased")
+    )
+    tested = candidates.where("value_quantity is not null").select("patient_id")
+    due = patients.where("_diabetic and not coalesce(_deceased, false)").join(tested, "patient_id", "left_anti")
+    order = ["encounter_start", "encounter_id", "service_provider_id", "service_provider_display", "encounter_start_date"]
+    last = latest_per_key(encounters, ["patient_id"], order, [])
+    return due.join(last, "patient_id", "left").select(
+        "patient_id", "_contact.last_name", "_contact.first_name", "_contact.phone",
+        F.col("encounter_start_date").alias("last_encounter_date"), "service_provider_id", "service_provider_display",
+    )

@@ -309,6 +309,38 @@ def stg_observation(entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     )
 
 
+def stg_observation_component(entries: DataFrame) -> DataFrame:
+    """Parts of observations such as blood pressure panels: one row per component, whatever the status."""
+    effective_text = F.coalesce(
+        fhir.text(_res(), "$.effectiveDateTime"), fhir.text(_res(), "$.effectivePeriod.start")
+    )
+    parts = resources_of(entries, "Observation").select(
+        fhir.text(_res(), "$.id").alias("observation_id"),
+        fhir.uuid_ref(_res(), "$.subject").alias("patient_id"),
+        fhir.uuid_ref(_res(), "$.encounter").alias("encounter_id"),
+        fhir.text(_res(), "$.status").alias("status"),
+        _cc("$.code", "code").alias("observation_code"),
+        effective_text.try_cast("timestamp").alias("effective_datetime"),
+        fhir.written_date(effective_text).alias("effective_date"),
+        F.posexplode(fhir.items(_res(), "$.component")).alias("component_index", "component"),
+        *_lineage(),
+    )
+    part = F.col("component")
+    return parts.select(
+        "observation_id", "patient_id", "encounter_id", "status", "observation_code", "effective_datetime", "effective_date",
+        F.col("component_index").cast("bigint").alias("component_index"),
+        fhir.coding(part, "$.code", "code").alias("component_code"),
+        fhir.coding(part, "$.code", "display").alias("component_display"),
+        fhir.coding(part, "$.code", "system").alias("component_code_system"),
+        fhir.number(part, "$.valueQuantity.value").alias("value_quantity"),
+        fhir.text(part, "$.valueQuantity.unit").alias("value_unit"),
+        fhir.coding(part, "$.valueCodeableConcept", "code").alias("value_concept_code"),
+        fhir.text(part, "$.valueString").alias("value_string"),
+        fhir.coding(part, "$.dataAbsentReason", "code").alias("data_absent_reason_code"),
+        "source_filename", "loaded_at",
+    )
+
+
 def stg_medication_request(entries: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Medication requests, one row per entry, with first dosage and dispense details."""
     meds = resources_of(entries, "MedicationRequest")

@@ -25,6 +25,7 @@ CODE_SYSTEM_COLUMNS = ["fhir_uri", "vsac_oid", "code_system_name"]
 DIABETES_OID = "2.16.840.1.113883.3.464.1003.103.12.1001"
 HBA1C_LAB_TEST_OID = "2.16.840.1.113883.3.464.1003.198.12.1013"
 ED_VISIT_OID = "2.16.840.1.113883.3.464.1003.101.12.1010"
+HYPERTENSION_OID = "2.16.840.1.113883.3.464.1003.103.12.1102"
 
 
 def text_schema(columns: list[str]) -> T.StructType:

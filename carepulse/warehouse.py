@@ -123,8 +123,8 @@ class Warehouse:
         entries = bundles.explode_entries(self.current)
         if self.entry_types:
             entries = entries.where(F.col("resource_type").isin(*self.entry_types))
-        # Jobs that take all types read whole resources.
-        bundles.write_entries(entries, path, typed=self.entry_types is not None)
+        # Jobs that take all types read whole resources, and the patient model reads whole arrays.
+        bundles.write_entries(entries, path, typed=self.entry_types not in (None, ("Patient",)))
         return bundles.read_entries(self.spark, path)
 
     # staging
@@ -147,6 +147,10 @@ class Warehouse:
     def stg_observation(self) -> DataFrame:
         return self.stg("stg_observation")
 
+    @cached_property
+    def stg_observation_component(self) -> DataFrame:
+        return staging.stg_observation_component(self.entries)
+
     @cached_property
     def stg_medication_request(self) -> DataFrame:
         return self.stg("stg_medication_request")
