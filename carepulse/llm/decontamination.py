@@ -31,9 +31,13 @@ SLACK = 4.0
 ITEMS_PER_PASS = 20_000
 
 
+# Letters of scripts that do not put spaces between words; each counts as a word of its own.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}&&\p{L}]"
+
+
 def words(text: Column) -> Column:
-    """Lower-cased runs of letters, marks and digits."""
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Lower-cased runs of letters, marks and digits; letters of unspaced scripts with their marks stand alone."""
+    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?={UNSPACED})|(?<={UNSPACED})(?=[\p{{L}}\p{{N}}])"), "")
 
 
 def shingles(rows: DataFrame, size: int, name: str) -> DataFrame:
@@ -90,17 +94,29 @@ def contaminated(
 
     Returns one row per document and item: ``doc_id``, ``item_id``,
     ``item_shingles``, ``found_shingles`` and ``containment``.  Rows without an
-    id or a text are skipped.  Items of fewer than ``shingle_words`` words have
-    no shingles and are never found.  Repeated rows of an id count as one text
+    id or a text are skipped.  An item of fewer than ``shingle_words`` words is
+    one shingle: it is found where all its words follow each other; an item
+    without any word is never found.  Repeated rows of an id count as one text
     if equal, and are judged by the best of them otherwise.  Intermediate
     tables go below ``folder``.
     """
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where(
         "doc_id is not null and text is not null"
     )
-    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    items = shingles(items, shingle_words, "all")
-    items = saved(items.where("item_id is not null").distinct(), f"{folder}/items")
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null").distinct()
+    sized = saved(items.withColumn("size", F.least(F.size(words(F.col("text"))), F.lit(shingle_words))), f"{folder}/benchmark")
+    # One search per shingle size; most benchmarks have long items only.
+    sizes = sorted(row["size"] for row in sized.where("size > 0").select("size").distinct().collect())
+    found = [
+        _containing(documents, sized.where(F.col("size") == size).drop("size"), f"{folder}/words-{size}", size, min_containment)
+        for size in sizes or [shingle_words]
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def _containing(documents: DataFrame, items: DataFrame, folder: str, shingle_words: int, min_containment: float) -> DataFrame:
+    """The search for items that are cut into shingles of one size."""
+    items = saved(shingles(items, shingle_words, "all"), f"{folder}/items")
     sketches = saved(item_sketches(items, shingle_words, min_containment), f"{folder}/sketches")
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
     found = [

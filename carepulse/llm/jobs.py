@@ -83,11 +83,15 @@ def token_totals(spark: SparkSession, folder: str, tokenizers: str | None = None
     With a ``store`` from earlier runs, a folder committed before is not counted again.
     """
     rollup = token_rollup.TokenRollup(spark, store or workspace(spark, "token-totals"))
-    counts = token_rollup.count_tokens(read_table(spark, folder, "documents"), _vocabulary(tokenizers, RANKS), RANKS)
-    rollup.commit(folder, token_rollup.inserts(counts))
+    rollup.update(folder, document_tokens(spark, folder, tokenizers))
     return rollup.totals()
 
 
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of every document, with its source, language and tokenizer version."""
+    return token_rollup.count_tokens(read_table(spark, folder, "documents"), _vocabulary(tokenizers, RANKS), RANKS)
+
+
 def languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document; one fold of four is held out from learning."""
     documents = read_table(spark, folder, "documents")

@@ -3,7 +3,8 @@
 Documents are counted once, when they come, go or change.  A batch of changes
 becomes signed sums by source, language and tokenizer version: an insert adds
 its count, a delete takes it away, a revision adds the difference.  Totals are
-the sum over all committed batches.
+the sum over all committed batches.  The counts of every document are kept too,
+so that a delete or revision needs to know no more than its id.
 
 A batch is committed under an id.  Its sums are written to a folder of their
 own first and count only once a commit row names that folder.  Committing an
@@ -20,7 +21,7 @@ from functools import lru_cache
 
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.sources.tables import path_exists
@@ -86,14 +87,52 @@ class TokenRollup:
         if not path_exists(self.spark, path):
             return None
         rows = self.spark.read.schema("batch_id string, part string, at timestamp").parquet(path)
-        return rows.groupBy("batch_id").agg(F.min(F.struct("at", "part")).alias("first")).select("batch_id", "first.part")
+        return rows.groupBy("batch_id").agg(F.min(F.struct("at", "part")).alias("first")).select("batch_id", "first.at", "first.part")
 
-    def commit(self, batch_id: str, changes: DataFrame) -> bool:
-        """Add signed ``changes`` (keys, ``documents``, ``tokens``); False if the batch was committed before."""
+    def _committed(self, batch_id: str) -> bool:
+        commits = self._commits()
+        return commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty()
+
+    def documents(self) -> DataFrame:
+        """Counts of the documents that stand now: ``doc_id``, keys and ``n_tokens``.
+
+        Rows that one batch brought under the same id all stand, until a later batch names that id.
+        """
+        schema = "doc_id long, source string, lang string, tokenizer_version string, n_tokens long"
         commits = self._commits()
-        if commits is not None and not commits.where(F.col("batch_id") == batch_id).isEmpty():
+        if commits is None or not path_exists(self.spark, f"{self.folder}/counts"):
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(f"{schema}, part string").parquet(f"{self.folder}/counts").join(commits, "part")
+        latest = F.max(F.struct("at", "part")).over(Window.partitionBy("doc_id"))
+        rows = rows.withColumn("stands", F.col("doc_id").isNull() | (latest == F.struct("at", "part")))
+        return rows.where("stands and n_tokens is not null").select("doc_id", *KEYS, "n_tokens")
+
+    def update(self, batch_id: str, counts: DataFrame, gone: DataFrame | None = None) -> bool:
+        """Bring documents up to date; False if the batch was committed before.
+
+        ``counts`` (as of :func:`count_tokens`) holds new and revised documents;
+        what is stored under their ids is replaced.  ``gone`` lists in ``doc_id``
+        the documents to delete; unknown ids change nothing.  Rows without an id
+        are always new.
+        """
+        if self._committed(batch_id):
+            return False
+        rows = counts.select("doc_id", *KEYS, "n_tokens")
+        if gone is not None:
+            gone = gone.where("doc_id is not null").select("doc_id").distinct().join(rows, "doc_id", "left_anti")
+            none = [F.lit(None).cast("string").alias(key) for key in KEYS]
+            rows = rows.unionByName(gone.select("doc_id", *none, F.lit(None).cast("long").alias("n_tokens")))
+        part = uuid.uuid4().hex
+        rows.write.parquet(f"{self.folder}/counts/part={part}")
+        rows = self.spark.read.parquet(f"{self.folder}/counts/part={part}")
+        before = self.documents().join(rows.select("doc_id").distinct(), "doc_id", "left_semi")
+        return self.commit(batch_id, revisions(before, rows.where("n_tokens is not null")), part)
+
+    def commit(self, batch_id: str, changes: DataFrame, part: str | None = None) -> bool:
+        """Add signed ``changes`` (keys, ``documents``, ``tokens``); False if the batch was committed before."""
+        if self._committed(batch_id):
             return False
-        part = f"part={uuid.uuid4().hex}"
+        part = f"part={part or uuid.uuid4().hex}"
         sums = changes.groupBy(*KEYS).agg(F.sum("documents").cast("long").alias("documents"), F.sum("tokens").cast("long").alias("tokens"))
         sums.write.parquet(f"{self.folder}/deltas/{part}")
         row = self.spark.range(1).select(F.lit(batch_id).alias("batch_id"), F.lit(part[5:]).alias("part"), F.current_timestamp().alias("at"))
