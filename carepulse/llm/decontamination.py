@@ -37,7 +37,11 @@ UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer
 
 def words(text: Column) -> Column:
     """Lower-cased runs of letters, marks and digits; letters of unspaced scripts with their marks stand alone."""
-    return F.array_remove(F.split(F.lower(text), rf"[^\p{{L}}\p{{M}}\p{{N}}]+|(?={UNSPACED})|(?<={UNSPACED})(?=[\p{{L}}\p{{N}}])"), "")
+    spaced = r"[^\p{L}\p{M}\p{N}]+"
+    single = rf"{spaced}|(?={UNSPACED})|(?<={UNSPACED})(?=[\p{{L}}\p{{N}}])"
+    # Looking around every character is slow, and few texts need it.
+    split = F.when(text.rlike(UNSPACED), F.split(F.lower(text), single)).otherwise(F.split(F.lower(text), spaced))
+    return F.array_remove(split, "")
 
 
 def shingles(rows: DataFrame, size: int, name: str) -> DataFrame:
