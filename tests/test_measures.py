@@ -151,5 +151,6 @@ def test_compat_ethnicity_takes_greatest_text_of_any_extension(spark, scratch):
     wh = warehouse(spark, scratch, base_resources() + [patient()])
     fixed = stg_patient(wh.entries).collect()
     compat = stg_patient(wh.entries, compat=True).collect()
-    assert [r["ethnicity"] for r in fixed] == ["Not Hispanic or Latino"] * 2
+    # The same patient twice gives one row.
+    assert [r["ethnicity"] for r in fixed] == ["Not Hispanic or Latino"]
     assert [r["ethnicity"] for r in compat] == ["White"]
