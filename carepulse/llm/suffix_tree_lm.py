@@ -1,174 +1,211 @@
 """Scoring texts with a probabilistic suffix tree.
 
 The model predicts each byte of a text from the bytes before it.  Its states
-are contexts of different lengths: a longer context is kept only when it is
-frequent and its next-byte distribution diverges from that of its own suffix.
-A byte is scored by the longest kept context that ends there, with smoothed
+are contexts of different lengths: a longer context is kept only when its
+next-byte distribution diverges from that of the longest state among its
+suffixes.  A byte is scored by the longest state that ends there, with smoothed
 probabilities.
 
 Texts are read as words joined by single spaces and closed by a line end, so
 that the score covers the same words as a word-frequency baseline does.
 
-Counts cover the whole training set.  A context needs a least share of all
-positions, so the number of states is bounded whatever the size of the data,
-and the finished tree is small enough to send to every executor.
+Counts cover the whole training set and the divergence test alone decides which
+contexts stay, so the number of states grows with the corpus.  The tree is
+therefore never gathered: its subtrees, one for each pair of last context
+bytes, are rows of a table.  Blocks of texts ask the subtrees for the
+probabilities of their distinct runs of bytes and sum them up per text.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carepulse.sources.tables import saved
-from carepulse.llm.text import ascii_words, utf8_texts
 
 # Longest context in bytes; with the next byte it fits one 64-bit code.
 DEPTH = 6
-# A context must hold at least this share of all training positions, so each length has at most 1 / share contexts.
-LEAST_SHARE = 1e-5
 # Evidence, in nats, that a context must give over its suffix to be kept.
-LEAST_EVIDENCE = 20.0
+LEAST_EVIDENCE = 10.0
 # Weight of the suffix's distribution in that of a context, in observations per distinct next byte.
 SMOOTHING = 1.0
-END = b"\n"
-# Bytes of text in a block for which word counts are looked up, and in a buffer whose runs are counted at once.
+# Bytes of text in a block, and positions of a block that are coded at once.
 BLOCK_BYTES = 8_000_000
-BUFFER_BYTES = 4_000_000
+CHUNK = 4_000_000
+# Most blocks whose counts, or questions, for one subtree meet in one group.
+FAN = 256
+
+LOW_BYTE = np.uint64(255)
+ASKED = "block int, tail int, word binary, n long, codes binary, counts binary"
 
 
-def symbols(text: bytes) -> np.ndarray:
-    """Bytes that the model reads: a line end as context, the words, and a line end."""
-    return np.frombuffer(END + b" ".join(ascii_words(text)) + END, dtype=np.uint8)
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Lower-case A-Z and split at spaces, tabs and line ends; a text without words gives one empty string."""
+    return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
 
 
-def gram_counts(documents: DataFrame) -> DataFrame:
-    """``gram`` (the last ``DEPTH`` + 1 bytes before each position, packed) and ``n`` over all texts.
+def symbols(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes that the model reads, all texts in one run, and where each text starts.
 
-    Positions near the start of a text see zero bytes before it.
+    A text is ``DEPTH`` zeros, a line end as first context, its words and a line
+    end.  Zero bytes inside words are read as ones.
     """
+    joined = pc.replace_substring(pc.binary_join(words, " "), "\0", "\1")
+    whole = pc.binary_join_element_wise("\0" * DEPTH + "\n", joined, "\n", "")
+    ends = np.cumsum(pc.binary_length(whole).to_numpy(zero_copy_only=False), dtype=np.int64)
+    return np.frombuffer(b"".join(whole.cast(pa.binary()).to_pylist()), dtype=np.uint8), np.concatenate([[0], ends[:-1]]).astype(np.int64)
+
 
-    def count(buffer: list[np.ndarray]) -> pa.RecordBatch:
-        text = np.concatenate(buffer).astype(np.uint64)
-        codes = text[DEPTH:].copy()
-        for back in range(1, DEPTH + 1):
-            codes |= text[DEPTH - back : len(text) - back] << np.uint64(8 * back)
-        # Codes of the padding itself end in a zero byte.
-        grams, n = np.unique(codes[codes & np.uint64(255) != 0], return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], names=["gram", "n"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pad = np.zeros(DEPTH, dtype=np.uint8)
-        buffer, size = [], 0
-        for batch in batches:
-            for text in utf8_texts(batch.column(0)):
-                buffer += [pad, symbols(text.replace(b"\0", b" "))]
-                size += len(buffer[-1])
-                if size > BUFFER_BYTES:
-                    yield count(buffer)
-                    buffer, size = [], 0
-        if buffer:
-            yield count(buffer)
-
-    grams = documents.select(F.col("text").cast("string")).mapInArrow(run, "gram long, n long")
-    return grams.groupBy("gram").agg(F.sum("n").alias("n"))
-
-
-def _contexts(grams: DataFrame, total: int, folder: str) -> list[pd.DataFrame]:
-    """Next-byte counts of every context that is frequent enough, by length: ``context``, ``next``, ``n``."""
-    levels = []
-    for length in range(DEPTH, -1, -1):
-        # Each length is summed up from the next longer one, which has far fewer rows than the texts.
-        if length < DEPTH:
-            shorter = F.col("gram").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1))
-            grams = saved(grams.groupBy(shorter.alias("gram")).agg(F.sum("n").alias("n")), f"{folder}/grams-{length}")
-        by_next = grams.select(F.shiftright("gram", 8).alias("context"), F.col("gram").bitwiseAND(F.lit(255)).alias("next"), "n")
-        common = by_next.groupBy("context").agg(F.sum("n").alias("all")).where(F.col("all") >= LEAST_SHARE * total).select("context")
-        levels.append(by_next.join(common, "context").toPandas())
-    return levels[::-1]
-
-
-@dataclass
-class SuffixTree:
-    """``child[s, b]``: the state whose context is that of ``s`` with byte ``b`` before it, or zero.
-
-    ``log10[s, b]`` is the logarithm of the probability that ``b`` follows.  State
-    zero means none; state one is the empty context.
+def codes_between(read: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places from ``start`` to ``stop`` that are to be predicted, and their codes.
+
+    A code holds the context, its nearest byte highest, and then the byte itself.
     """
+    places = start + np.flatnonzero((read[start:stop] != 0) & (read[start - 1 : stop - 1] != 0))
+    wide = read[start - DEPTH : stop].astype(np.uint64)
+    codes = wide[DEPTH:].copy()
+    for back in range(1, DEPTH + 1):
+        codes |= wide[DEPTH - back : len(wide) - back] << np.uint64(8 * (DEPTH + 1 - back))
+    return places, codes[places - start]
+
+
+def pack(rising: np.ndarray) -> bytes:
+    """Steps between rising whole numbers, byte by byte of equal weight, which compresses well."""
+    steps = np.diff(rising.astype(np.uint64), prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpack(data: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64)
+    return np.cumsum(steps.ravel(), dtype=np.uint64)
+
+
+def add_up(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes in rising order with the sums of their counts."""
+    order = np.argsort(codes, kind="stable")
+    codes = codes[order]
+    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, dtype=np.int64)
+    return codes[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
-    child: np.ndarray
-    log10: np.ndarray
-
-    def score(self, text: bytes) -> float:
-        """log10 probability of the text."""
-        read = symbols(text)
-        total = 0.0
-        for at in range(1, len(read), 1 << 20):
-            places = np.arange(at, min(len(read), at + (1 << 20)))
-            state = np.ones(len(places), dtype=np.int32)
-            open_, here = places, np.arange(len(places))
-            for back in range(1, DEPTH + 1):
-                inside = open_ >= back
-                open_, here = open_[inside], here[inside]
-                deeper = self.child[state[here], read[open_ - back]]
-                found = deeper > 0
-                open_, here = open_[found], here[found]
-                state[here] = deeper[found]
-            total += float(self.log10[state, read[places]].sum(dtype=np.float64))
-        return total
-
-
-def build_tree(levels: list[pd.DataFrame]) -> SuffixTree:
-    """Keep the contexts that diverge from their suffix and smooth their distributions.
-
-    ``levels`` has the counts by context length.  A context's suffixes are kept
-    with it, so that the longest state is found by walking back one byte at a time.
+
+def add_up_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the packed counts of several rows."""
+    codes = [unpack(c) for c in table["codes"].to_pylist()]
+    counts = [np.diff(unpack(c), prepend=np.uint64(0)).astype(np.int64) for c in table["counts"].to_pylist()]
+    return add_up(np.concatenate(codes), np.concatenate(counts))
+
+
+def refine(codes: np.ndarray, counts: np.ndarray, chance: np.ndarray, length: int) -> np.ndarray:
+    """Probability of each code's last byte once contexts of ``length`` bytes may be states.
+
+    ``chance`` has the probabilities by the longest shorter state.  All codes of
+    a context must be given.
+    """
+    context = codes >> np.uint64(8 * (DEPTH + 1 - length))
+    _, first, pair = np.unique(context << np.uint64(8) | codes & LOW_BYTE, return_index=True, return_inverse=True)
+    seen = np.bincount(pair, weights=counts)
+    _, group = np.unique(context[first], return_inverse=True)
+    total = np.bincount(group, weights=seen)
+    weight = SMOOTHING * np.bincount(group, weights=seen > 0)
+    below = chance[first]
+    own = (seen + weight[group] * below) / np.maximum(total + weight, 1)[group]
+    evidence = np.bincount(group, weights=seen * np.log(np.where(seen > 0, own / below, 1)))
+    state = (total > 0) & ((evidence >= LEAST_EVIDENCE) | (length == 0))
+    return np.where(state[group], own, below)[pair]
+
+
+def ask(table: pa.Table) -> pa.Table:
+    """Word counts and byte counts of a block of texts; what only held-out texts hold has count zero."""
+    block, held = table["block"][0].as_py(), table["held_out"].to_numpy()
+    words = split_words(table["text"].combine_chunks())
+    each = words.flatten().dictionary_encode()
+    learned = np.repeat(~held, words.value_lengths().to_numpy())
+    n = np.bincount(each.indices.to_numpy(), weights=learned, minlength=len(each.dictionary)).astype(np.int64)
+    vocabulary = each.dictionary.cast(pa.binary())
+    real = pc.greater(pc.binary_length(vocabulary), 0)
+    vocabulary, n = vocabulary.filter(real), pa.array(n).filter(real)
+
+    read, starts = symbols(words)
+    codes, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
+    for at in range(DEPTH, len(read), CHUNK):
+        places, found = codes_between(read, at, min(len(read), at + CHUNK))
+        unseen = held[np.searchsorted(starts, places, side="right") - 1] if held.any() else np.zeros(len(places), dtype=bool)
+        for part, counted in ((found[~unseen], 1), (found[unseen], 0)):
+            distinct, times = np.unique(part, return_counts=True)
+            codes.append(distinct)
+            counts.append(times * counted)
+    codes, counts = add_up(np.concatenate(codes), np.concatenate(counts))
+    tails, first = np.unique(codes >> np.uint64(8 * (DEPTH - 1)), return_index=True)
+    cuts = list(zip(first, [*first[1:], len(codes)]))
+    a, b = len(vocabulary), len(tails)
+    return pa.table({
+        "block": pa.array(np.full(a + b, block, dtype=np.int32)),
+        "tail": pa.concat_arrays([pa.nulls(a, pa.int32()), pa.array(tails.astype(np.int32))]),
+        "word": pa.concat_arrays([vocabulary, pa.nulls(b, pa.binary())]),
+        "n": pa.concat_arrays([n, pa.nulls(b, pa.int64())]),
+        "codes": pa.concat_arrays([pa.nulls(a, pa.binary()), pa.array([pack(codes[i:j]) for i, j in cuts], pa.binary())]),
+        "counts": pa.concat_arrays([pa.nulls(a, pa.binary()), pa.array([pack(np.cumsum(counts[i:j])) for i, j in cuts], pa.binary())]),
+    })
+
+
+def grow_tree(asked: DataFrame, blocks: int, folder: str) -> DataFrame:
+    """The suffix tree as a table: ``tail`` (last two context bytes), ``codes`` and ``chances``.
+
+    ``asked`` has the counts of blocks by ``tail``.  They are added up in rounds
+    of at most ``FAN`` rows a group, so that a frequent tail does not bring all
+    blocks into one task.  Contexts of up to two bytes are settled first, from
+    at most 256 * 256 * 256 counts.
     """
-    contexts, parents, chances, kept = [], [], [], []
-    lower = np.full((1, 256), 1 / 256, dtype=np.float32)
-    for length, rows in enumerate(levels):
-        own, at = np.unique(rows["context"].to_numpy(dtype=np.int64), return_inverse=True)
-        if not length and not len(own):
-            own = np.zeros(1, dtype=np.int64)
-        counts = np.zeros((len(own), 256), dtype=np.float32)
-        counts[at, rows["next"].to_numpy(dtype=np.int64)] = rows["n"].to_numpy()
-        suffix = own & (1 << 8 * max(0, length - 1)) - 1
-        parent = np.searchsorted(contexts[-1], suffix) if length else np.zeros(len(own), dtype=int)
-        weight = SMOOTHING * np.count_nonzero(counts, axis=1, keepdims=True)
-        below = lower[parent]
-        smooth = (counts + weight * below) / np.maximum(counts.sum(axis=1, keepdims=True) + weight, 1e-9)
-        smooth = np.where(weight > 0, smooth, below)
-        evidence = (counts * np.log(smooth / below)).sum(axis=1, dtype=np.float64)
-        contexts.append(own)
-        parents.append(parent)
-        chances.append(smooth)
-        kept.append(evidence >= LEAST_EVIDENCE if length else np.ones(len(own), dtype=bool))
-        lower = smooth
-    for length in range(len(levels) - 1, 0, -1):
-        kept[length - 1][parents[length][kept[length]]] = True
-    size = 1 + sum(int(k.sum()) for k in kept)
-    child, log10 = np.zeros((size, 256), dtype=np.int32), np.zeros((size, 256), dtype=np.float32)
-    first, above = 1, np.zeros(0, dtype=int)
-    for length, keep in enumerate(kept):
-        number = np.cumsum(keep) - 1 + first
-        log10[number[keep]] = np.log10(chances[length][keep])
-        if length:
-            child[above[parents[length][keep]], contexts[length][keep] >> 8 * (length - 1)] = number[keep]
-        first, above = first + int(keep.sum()), number
-    return SuffixTree(child, log10)
-
-
-def train(documents: DataFrame, folder: str) -> SuffixTree:
-    """Learn from every ``text``; null counts as empty."""
-    grams = saved(gram_counts(documents), f"{folder}/grams")
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    return build_tree(_contexts(grams, total, folder))
+
+    def merge(table: pa.Table) -> pa.Table:
+        codes, counts = add_up_rows(table)
+        row = {"tail": [table["tail"][0].as_py()], "part": [table["part"][0].as_py()], "codes": [pack(codes)], "counts": [pack(np.cumsum(counts))]}
+        heads, sums = add_up(codes & LOW_BYTE, counts)
+        row |= {"bytes": [heads.astype(np.int64)], "sums": [sums]}
+        types = [("tail", pa.int32()), ("part", pa.int32()), ("codes", pa.binary()), ("counts", pa.binary())]
+        return pa.table(row, pa.schema([*types, ("bytes", pa.list_(pa.int64())), ("sums", pa.list_(pa.int64()))]))
+
+    merged, parts, step = asked.withColumnRenamed("block", "part"), blocks, 0
+    while parts > 1 or not step:
+        parts, step = -(-parts // FAN), step + 1
+        merged = merged.select("tail", F.floor(F.col("part") / FAN).cast("int").alias("part"), "codes", "counts")
+        merged = merged.groupBy("tail", "part").applyInArrow(
+            merge, "tail int, part int, codes binary, counts binary, bytes array<bigint>, sums array<bigint>"
+        )
+        merged = saved(merged, f"{folder}/counts-{step}")
+
+    short = merged.select("tail", F.explode(F.arrays_zip("bytes", "sums")).alias("x")).select("tail", "x.*").toPandas()
+    heads = short["tail"].to_numpy(dtype=np.uint64) << np.uint64(8 * (DEPTH - 1)) | short["bytes"].to_numpy(dtype=np.uint64)
+    order = np.argsort(heads)
+    heads, counts = heads[order], short["sums"].to_numpy(dtype=np.int64)[order]
+    chance = np.full(len(heads), 1 / 256)
+    for length in range(3):
+        chance = refine(heads, counts, chance, length)
+    upper = asked.sparkSession.sparkContext.broadcast((heads, chance))
+
+    def grow(table: pa.Table) -> pa.Table:
+        codes, counts = add_up_rows(table)
+        heads, chance = upper.value
+        above = np.uint64(255 << 8 * (DEPTH - 1) | 255 << 8 * DEPTH | 255)
+        chance = chance[np.searchsorted(heads, codes & above)]
+        for length in range(3, DEPTH + 1):
+            chance = refine(codes, counts, chance, length)
+        row = {"tail": [table["tail"][0].as_py()], "codes": [pack(codes)], "chances": [np.log10(chance).astype(np.float32).tobytes()]}
+        return pa.table(row, pa.schema([("tail", pa.int32()), ("codes", pa.binary()), ("chances", pa.binary())]))
+
+    grown = merged.select("tail", "codes", "counts").groupBy("tail").applyInArrow(grow, "tail int, codes binary, chances binary")
+    return saved(grown, f"{folder}/tree")
+
+
+def answer(questions: pa.Table, subtree: pa.Table) -> pa.Table:
+    """Logarithms of the probabilities that blocks ask of one subtree."""
+    known = unpack(subtree["codes"][0].as_py())
+    chances = np.frombuffer(subtree["chances"][0].as_py(), dtype=np.float32)
+    found = [chances[np.searchsorted(known, unpack(c))].tobytes() for c in questions["codes"].to_pylist()]
+    return pa.table({"block": questions["block"], "tail": questions["tail"], "codes": questions["codes"], "chances": pa.array(found, pa.binary())})
 
 
 def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> DataFrame:
@@ -179,12 +216,13 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
     and one end), ``n_known`` (tokens seen in training), ``train_tokens``,
     ``base_score`` (sum of log10 word frequencies with half a count added) and
     ``score`` (log10 probability of the text by the tree).  A null text is
-    empty; a row whose ``held_out`` is null is learned from.
+    empty; a row whose ``held_out`` is null is learned from.  Repeated rows are
+    each learned from and scored; a table of no rows gives none.
 
-    Word counts are looked up in blocks of texts: each block asks for its own
-    distinct words, so that neither the vocabulary nor all tokens are gathered.
+    Word counts and probabilities are looked up in blocks of texts: each block
+    asks for what it holds itself, so that neither the vocabulary nor the tree
+    is gathered.
     """
-    spark = documents.sparkSession
     rows = documents.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(held_out), F.lit(False)).alias("held_out")
     )
@@ -193,41 +231,55 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
     # The hash of the text deals out rows without an id as well.
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
-    def words_of(group: pd.DataFrame) -> pd.DataFrame:
-        learned, only_read = Counter(), set()
-        for text, held in zip(group["text"], group["held_out"]):
-            words = ascii_words(text.encode("utf-8"))
-            only_read.update(words) if held else learned.update(words)
-        words = [*learned, *(only_read - learned.keys())]
-        return pd.DataFrame({"block": int(group["block"].iloc[0]), "word": words, "n": [learned[w] for w in words]})
-
-    words = rows.groupBy("block").applyInPandas(words_of, "block int, word binary, n long")
-    words = saved(words, f"{folder}/words")
+    asked = saved(rows.groupBy("block").applyInArrow(ask, ASKED), f"{folder}/asked")
+    words = asked.where("word is not null").select("block", "word", "n")
     ends = rows.where(~F.col("held_out")).count()
     counted = saved(words.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0"), f"{folder}/vocabulary")
     seen = counted.agg(F.sum("c").alias("n"), F.count("*").alias("v")).first()
     n, v = (seen["n"] or 0) + ends, seen["v"] + (ends > 0)
-    tree = spark.sparkContext.broadcast(train(rows.where(~F.col("held_out")), folder))
-    asked = words.select("block", "word").join(counted, "word")
-    rare = np.log10(0.5 / (n + 0.5 * (v + 1)))
-
-    def score_block(texts: pd.DataFrame, vocabulary: pd.DataFrame) -> pd.DataFrame:
-        known = dict(zip(vocabulary["word"], np.log10((vocabulary["c"] + 0.5) / (n + 0.5 * (v + 1)))))
-        end = np.log10((ends + 0.5) / (n + 0.5 * (v + 1)))
-        out = []
-        for doc_id, text, held in zip(texts["doc_id"], texts["text"], texts["held_out"]):
-            text = text.encode("utf-8")
-            words = ascii_words(text)
-            found = [x for x in map(known.get, words) if x is not None]
-            base = sum(found) + (len(words) - len(found)) * rare + end
-            out.append((doc_id, held, len(words) + 1, len(found) + (ends > 0), n, base, tree.value.score(text)))
-        return pd.DataFrame(out, columns=columns)
-
-    columns = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+
+    runs = asked.where("tail is not null").select("block", "tail", "codes", "counts")
+    tree = grow_tree(runs, blocks, folder)
+    # A tail that very many blocks ask for is answered in several groups.
+    part, parts = F.floor(F.col("block") / FAN).cast("int"), -(-blocks // FAN)
+    questions = runs.select("block", "tail", "codes", part.alias("part")).groupBy("tail", "part")
+    subtrees = tree.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("tail", "part")
+    chances = questions.cogroup(subtrees).applyInArrow(answer, "block int, tail int, codes binary, chances binary")
+    answers = words.select("block", "word").join(counted, "word").unionByName(chances, allowMissingColumns=True)
+
+    def logarithm(count: np.ndarray | int) -> np.ndarray:
+        return np.log10((count + 0.5) / (n + 0.5 * (v + 1)))
+
+    def score_block(texts: pa.Table, found: pa.Table) -> pa.Table:
+        words = split_words(texts["text"].combine_chunks())
+        each, text = words.flatten(), np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
+        real = pc.greater(pc.binary_length(each), 0).to_numpy(zero_copy_only=False)
+        each = each.dictionary_encode()
+        known = found.filter(pc.is_valid(found["word"]))
+        place = pc.index_in(each.dictionary.cast(pa.binary()), value_set=known["word"].combine_chunks())
+        count = np.concatenate([known["c"].to_numpy(), [0]])[pc.fill_null(place, -1).to_numpy()][each.indices.to_numpy()]
+        n_words = np.bincount(text, weights=real, minlength=len(words)).astype(np.int64)
+        n_known = np.bincount(text, weights=count > 0, minlength=len(words)).astype(np.int64)
+        base = np.bincount(text, weights=logarithm(count) * real, minlength=len(words))
+
+        tree = found.filter(pc.is_valid(found["tail"])).sort_by("tail")
+        codes = np.concatenate([unpack(c) for c in tree["codes"].to_pylist()])
+        chances = np.frombuffer(b"".join(tree["chances"].to_pylist()), dtype=np.float32)
+        read, starts = symbols(words)
+        total = np.zeros(len(words))
+        for at in range(DEPTH, len(read), CHUNK):
+            places, here = codes_between(read, at, min(len(read), at + CHUNK))
+            owner = np.searchsorted(starts, places, side="right") - 1
+            total += np.bincount(owner, weights=chances[np.searchsorted(codes, here)], minlength=len(words))
+        return pa.table({
+            "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": n_words + 1, "n_known": n_known + (ends > 0),
+            "train_tokens": np.full(len(words), n, dtype=np.int64), "base_score": base + logarithm(ends), "score": total,
+        })
+
     return (
         rows.groupBy("block")
-        .cogroup(asked.groupBy("block"))
-        .applyInPandas(
+        .cogroup(answers.groupBy("block"))
+        .applyInArrow(
             score_block,
             "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         )
