@@ -11,13 +11,16 @@ that the score covers the same words as a word-frequency baseline does.
 
 Counts cover the whole training set and the divergence test alone decides which
 contexts stay, so the number of states grows with the corpus.  The tree is
-therefore never gathered: its subtrees, one for each pair of last context
-bytes, are rows of a table.  Blocks of texts ask the subtrees for the
-probabilities of their distinct runs of bytes and sum them up per text.
+therefore never gathered: counts are rows of a table, one for each pair of last
+context bytes, from which a task builds that subtree.  Blocks of texts ask the
+subtrees for the probabilities of their distinct runs of bytes and sum them up
+per text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -32,13 +35,14 @@ DEPTH = 6
 LEAST_EVIDENCE = 10.0
 # Weight of the suffix's distribution in that of a context, in observations per distinct next byte.
 SMOOTHING = 1.0
-# Bytes of text in a block, and positions of a block that are coded at once.
-BLOCK_BYTES = 8_000_000
-CHUNK = 4_000_000
+# Bytes of text in a block, and positions of a block that are coded at once; only very long texts need several turns.
+BLOCK_BYTES = 6_000_000
+CHUNK = 8_000_000
 # Most blocks whose counts, or questions, for one subtree meet in one group.
 FAN = 256
 
 LOW_BYTE = np.uint64(255)
+CONTEXT = np.uint64(0x00FFFFFFFFFFFF00)
 ASKED = "block int, tail int, word binary, n long, codes binary, counts binary"
 
 
@@ -48,28 +52,28 @@ def split_words(texts: pa.Array) -> pa.ListArray:
 
 
 def symbols(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes that the model reads, all texts in one run, and where each text starts.
+    """Bytes that the model reads, all texts in one run, and the number of bytes to predict in each text.
 
-    A text is ``DEPTH`` zeros, a line end as first context, its words and a line
-    end.  Zero bytes inside words are read as ones.
+    A text is zeros, a line end as first context, its words and a line end.
+    Zero bytes inside words are read as ones.
     """
     joined = pc.replace_substring(pc.binary_join(words, " "), "\0", "\1")
-    whole = pc.binary_join_element_wise("\0" * DEPTH + "\n", joined, "\n", "")
-    ends = np.cumsum(pc.binary_length(whole).to_numpy(zero_copy_only=False), dtype=np.int64)
-    return np.frombuffer(b"".join(whole.cast(pa.binary()).to_pylist()), dtype=np.uint8), np.concatenate([[0], ends[:-1]]).astype(np.int64)
+    whole = pc.binary_join_element_wise("\0" * (DEPTH + 1) + "\n", joined, "\n", "")
+    return np.frombuffer(b"".join(whole.cast(pa.binary()).to_pylist()), dtype=np.uint8), pc.binary_length(joined).to_numpy() + 1
 
 
-def codes_between(read: np.ndarray, start: int, stop: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places from ``start`` to ``stop`` that are to be predicted, and their codes.
+def codes_in_turns(read: np.ndarray) -> Iterator[np.ndarray]:
+    """Codes of all bytes to predict, in order, at most ``CHUNK`` at once.
 
     A code holds the context, its nearest byte highest, and then the byte itself.
     """
-    places = start + np.flatnonzero((read[start:stop] != 0) & (read[start - 1 : stop - 1] != 0))
-    wide = read[start - DEPTH : stop].astype(np.uint64)
-    codes = wide[DEPTH:].copy()
-    for back in range(1, DEPTH + 1):
-        codes |= wide[DEPTH - back : len(wide) - back] << np.uint64(8 * (DEPTH + 1 - back))
-    return places, codes[places - start]
+    for at in range(DEPTH + 1, len(read), CHUNK):
+        size = min(CHUNK, len(read) - at)
+        # Eight bytes up to each place as one number, the byte itself highest.
+        window = np.ndarray(size, dtype="<u8", buffer=read, offset=at - DEPTH - 1, strides=(1,))
+        codes = window >> np.uint64(56)
+        codes |= window & CONTEXT
+        yield codes[(read[at : at + size] != 0) & (read[at - 1 : at - 1 + size] != 0)]
 
 
 def pack(rising: np.ndarray) -> bytes:
@@ -83,11 +87,19 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(steps.ravel(), dtype=np.uint64)
 
 
+def starts_of_runs(rising: np.ndarray) -> np.ndarray:
+    """True where a sorted array takes a new value."""
+    new = np.ones(len(rising), dtype=bool)
+    np.not_equal(rising[1:], rising[:-1], out=new[1:])
+    return new
+
+
 def add_up(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes in rising order with the sums of their counts."""
+    # A stable sort merges what is sorted in parts already.
     order = np.argsort(codes, kind="stable")
     codes = codes[order]
-    first = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.zeros(0, dtype=np.int64)
+    first = np.flatnonzero(starts_of_runs(codes))
     return codes[first], np.add.reduceat(counts[order], first) if len(first) else counts
 
 
@@ -95,6 +107,8 @@ def add_up_rows(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Sum of the packed counts of several rows."""
     codes = [unpack(c) for c in table["codes"].to_pylist()]
     counts = [np.diff(unpack(c), prepend=np.uint64(0)).astype(np.int64) for c in table["counts"].to_pylist()]
+    if len(codes) == 1:
+        return codes[0], counts[0]
     return add_up(np.concatenate(codes), np.concatenate(counts))
 
 
@@ -105,9 +119,13 @@ def refine(codes: np.ndarray, counts: np.ndarray, chance: np.ndarray, length: in
     a context must be given.
     """
     context = codes >> np.uint64(8 * (DEPTH + 1 - length))
-    _, first, pair = np.unique(context << np.uint64(8) | codes & LOW_BYTE, return_index=True, return_inverse=True)
+    keys = context << np.uint64(8) | codes & LOW_BYTE
+    order = np.argsort(keys, kind="stable")
+    new = starts_of_runs(keys[order])
+    first, pair = order[new], np.empty(len(keys), dtype=np.int64)
+    pair[order] = np.cumsum(new) - 1
     seen = np.bincount(pair, weights=counts)
-    _, group = np.unique(context[first], return_inverse=True)
+    group = np.cumsum(starts_of_runs(context[first])) - 1
     total = np.bincount(group, weights=seen)
     weight = SMOOTHING * np.bincount(group, weights=seen > 0)
     below = chance[first]
@@ -128,16 +146,17 @@ def ask(table: pa.Table) -> pa.Table:
     real = pc.greater(pc.binary_length(vocabulary), 0)
     vocabulary, n = vocabulary.filter(real), pa.array(n).filter(real)
 
-    read, starts = symbols(words)
-    codes, counts = [np.zeros(0, dtype=np.uint64)], [np.zeros(0, dtype=np.int64)]
-    for at in range(DEPTH, len(read), CHUNK):
-        places, found = codes_between(read, at, min(len(read), at + CHUNK))
-        unseen = held[np.searchsorted(starts, places, side="right") - 1] if held.any() else np.zeros(len(places), dtype=bool)
-        for part, counted in ((found[~unseen], 1), (found[unseen], 0)):
-            distinct, times = np.unique(part, return_counts=True)
-            codes.append(distinct)
-            counts.append(times * counted)
-    codes, counts = add_up(np.concatenate(codes), np.concatenate(counts))
+    read, sizes = symbols(words)
+    learned, at, turns = np.repeat(~held, sizes), 0, []
+    for found in codes_in_turns(read):
+        # The lowest bit tells whether the place is learned from.
+        found = found << np.uint64(1) | learned[at : at + len(found)]
+        at += len(found)
+        found.sort()
+        first = np.flatnonzero(starts_of_runs(found >> np.uint64(1)))
+        if len(first):
+            turns.append((found[first] >> np.uint64(1), np.add.reduceat(found & np.uint64(1), first).astype(np.int64)))
+    codes, counts = turns[0] if len(turns) == 1 else add_up(*(np.concatenate(x) for x in zip(*turns)))
     tails, first = np.unique(codes >> np.uint64(8 * (DEPTH - 1)), return_index=True)
     cuts = list(zip(first, [*first[1:], len(codes)]))
     a, b = len(vocabulary), len(tails)
@@ -151,13 +170,12 @@ def ask(table: pa.Table) -> pa.Table:
     })
 
 
-def grow_tree(asked: DataFrame, blocks: int, folder: str) -> DataFrame:
-    """The suffix tree as a table: ``tail`` (last two context bytes), ``codes`` and ``chances``.
+def count_runs(asked: DataFrame, blocks: int, folder: str) -> DataFrame:
+    """Counts of all blocks by ``tail``, the last two context bytes.
 
-    ``asked`` has the counts of blocks by ``tail``.  They are added up in rounds
-    of at most ``FAN`` rows a group, so that a frequent tail does not bring all
-    blocks into one task.  Contexts of up to two bytes are settled first, from
-    at most 256 * 256 * 256 counts.
+    They are added up in rounds of at most ``FAN`` rows a group, so that a
+    frequent tail does not bring all blocks into one task.  ``bytes`` and
+    ``sums`` count the bytes that follow the tail.
     """
 
     def merge(table: pa.Table) -> pa.Table:
@@ -177,6 +195,11 @@ def grow_tree(asked: DataFrame, blocks: int, folder: str) -> DataFrame:
         )
         merged = saved(merged, f"{folder}/counts-{step}")
 
+    return merged
+
+
+def upper_levels(merged: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities by contexts of up to two bytes, from at most 256 * 256 * 256 counts."""
     short = merged.select("tail", F.explode(F.arrays_zip("bytes", "sums")).alias("x")).select("tail", "x.*").toPandas()
     heads = short["tail"].to_numpy(dtype=np.uint64) << np.uint64(8 * (DEPTH - 1)) | short["bytes"].to_numpy(dtype=np.uint64)
     order = np.argsort(heads)
@@ -184,28 +207,20 @@ def grow_tree(asked: DataFrame, blocks: int, folder: str) -> DataFrame:
     chance = np.full(len(heads), 1 / 256)
     for length in range(3):
         chance = refine(heads, counts, chance, length)
-    upper = asked.sparkSession.sparkContext.broadcast((heads, chance))
-
-    def grow(table: pa.Table) -> pa.Table:
-        codes, counts = add_up_rows(table)
-        heads, chance = upper.value
-        above = np.uint64(255 << 8 * (DEPTH - 1) | 255 << 8 * DEPTH | 255)
-        chance = chance[np.searchsorted(heads, codes & above)]
-        for length in range(3, DEPTH + 1):
-            chance = refine(codes, counts, chance, length)
-        row = {"tail": [table["tail"][0].as_py()], "codes": [pack(codes)], "chances": [np.log10(chance).astype(np.float32).tobytes()]}
-        return pa.table(row, pa.schema([("tail", pa.int32()), ("codes", pa.binary()), ("chances", pa.binary())]))
-
-    grown = merged.select("tail", "codes", "counts").groupBy("tail").applyInArrow(grow, "tail int, codes binary, chances binary")
-    return saved(grown, f"{folder}/tree")
+    return heads, chance
 
 
-def answer(questions: pa.Table, subtree: pa.Table) -> pa.Table:
-    """Logarithms of the probabilities that blocks ask of one subtree."""
-    known = unpack(subtree["codes"][0].as_py())
-    chances = np.frombuffer(subtree["chances"][0].as_py(), dtype=np.float32)
-    found = [chances[np.searchsorted(known, unpack(c))].tobytes() for c in questions["codes"].to_pylist()]
-    return pa.table({"block": questions["block"], "tail": questions["tail"], "codes": questions["codes"], "chances": pa.array(found, pa.binary())})
+def answer(questions: pa.Table, counted: pa.Table, upper: tuple[np.ndarray, np.ndarray]) -> pa.Table:
+    """Build one subtree and give each block the logarithms of the probabilities that it asks for, in the order of its codes."""
+    codes, counts = add_up_rows(counted)
+    heads, chance = upper
+    above = np.uint64(0xFFFF << 8 * (DEPTH - 1) | 0xFF)
+    chance = chance[np.searchsorted(heads, codes & above)]
+    for length in range(3, DEPTH + 1):
+        chance = refine(codes, counts, chance, length)
+    chance = np.log10(chance).astype(np.float32)
+    found = [chance[np.searchsorted(codes, unpack(c))].tobytes() for c in questions["codes"].to_pylist()]
+    return pa.table({"block": questions["block"], "tail": questions["tail"], "chances": pa.array(found, pa.binary())})
 
 
 def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> DataFrame:
@@ -239,12 +254,13 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
     n, v = (seen["n"] or 0) + ends, seen["v"] + (ends > 0)
 
     runs = asked.where("tail is not null").select("block", "tail", "codes", "counts")
-    tree = grow_tree(runs, blocks, folder)
+    merged = count_runs(runs, blocks, folder)
+    upper = documents.sparkSession.sparkContext.broadcast(upper_levels(merged))
     # A tail that very many blocks ask for is answered in several groups.
     part, parts = F.floor(F.col("block") / FAN).cast("int"), -(-blocks // FAN)
     questions = runs.select("block", "tail", "codes", part.alias("part")).groupBy("tail", "part")
-    subtrees = tree.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).groupBy("tail", "part")
-    chances = questions.cogroup(subtrees).applyInArrow(answer, "block int, tail int, codes binary, chances binary")
+    counts = merged.select("tail", "codes", "counts", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")).groupBy("tail", "part")
+    chances = questions.cogroup(counts).applyInArrow(lambda asking, counted: answer(asking, counted, upper.value), "block int, tail int, chances binary")
     answers = words.select("block", "word").join(counted, "word").unionByName(chances, allowMissingColumns=True)
 
     def logarithm(count: np.ndarray | int) -> np.ndarray:
@@ -263,14 +279,20 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
         base = np.bincount(text, weights=logarithm(count) * real, minlength=len(words))
 
         tree = found.filter(pc.is_valid(found["tail"])).sort_by("tail")
-        codes = np.concatenate([unpack(c) for c in tree["codes"].to_pylist()])
+        codes = np.unique(np.concatenate([np.unique(c) for c in codes_in_turns(symbols(words)[0])]))
         chances = np.frombuffer(b"".join(tree["chances"].to_pylist()), dtype=np.float32)
-        read, starts = symbols(words)
         total = np.zeros(len(words))
-        for at in range(DEPTH, len(read), CHUNK):
-            places, here = codes_between(read, at, min(len(read), at + CHUNK))
-            owner = np.searchsorted(starts, places, side="right") - 1
-            total += np.bincount(owner, weights=chances[np.searchsorted(codes, here)], minlength=len(words))
+        for first in range(0, len(words), 256):
+            # The number of the text fits the byte that codes leave free, so that plain sorting brings equal codes together.
+            read, sizes = symbols(words[first : first + 256])
+            owner, at = np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes), 0
+            for here in codes_in_turns(read):
+                here = here << np.uint64(8) | owner[at : at + len(here)]
+                at += len(here)
+                here.sort()
+                new = starts_of_runs(here >> np.uint64(8))
+                chance = chances[np.searchsorted(codes, here[new] >> np.uint64(8))][np.cumsum(new) - 1]
+                total[first : first + 256] += np.bincount(here.astype(np.uint8), weights=chance, minlength=len(sizes))
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": n_words + 1, "n_known": n_known + (ends > 0),
             "train_tokens": np.full(len(words), n, dtype=np.int64), "base_score": base + logarithm(ends), "score": total,
