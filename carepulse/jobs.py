@@ -10,6 +10,7 @@ collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from carepulse.operators import checks
 from carepulse.operators.supersede import load_times, supersession_flags
 from carepulse.plans import (
-    bundles, cms111, cms122, cms165, diagnostics, directory, migration, quality, readmissions, refresh, staging, trend,
+    bundles, cms111, cms122, cms165, diagnostics, directory, migration, quality, readmissions, refresh, research, staging, trend,
 )
 from carepulse.plans.cms122 import ALL_TIME, PERIOD_END, PERIOD_START
 from carepulse.plans.incremental import StagingTables
@@ -164,6 +165,17 @@ def fact_procedure(spark: SparkSession, folder: str) -> DataFrame:
     return _rebuilt(_wh(spark, folder, types=(*PATIENTS, "Procedure")), "fact_procedure")
 
 
+def deidentified_observations(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """Observations for research under pseudonyms, with dates moved per patient, stored as a table.
+
+    Extracts with the same ``secret`` can be joined; without one a run draws its
+    own and forgets it, so that its pseudonyms can never be traced back.
+    """
+    wh = _wh(spark, folder, types=(*PATIENTS, "Observation"))
+    extract = research.deidentified_observations(wh.fact_observation, secret or secrets.token_hex(32))
+    return saved(extract, f"{wh.scratch}/deidentified_observations")
+
+
 def dim_facility(spark: SparkSession, folder: str) -> DataFrame:
     """Facility dimension: the latest delivered version of every organization, fully rebuilt."""
     facilities = directory.dim_facility(read_raw(spark, folder, "raw_organizations"))
