@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,15 +77,23 @@ def codes_in_turns(read: np.ndarray) -> Iterator[np.ndarray]:
         yield codes[(read[at : at + size] != 0) & (read[at - 1 : at - 1 + size] != 0)]
 
 
+def squeeze(numbers: np.ndarray) -> bytes:
+    """Compress numbers byte by byte of equal weight."""
+    return zstandard.ZstdCompressor(level=1).compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes())
+
+
+def unsqueeze(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
 def pack(rising: np.ndarray) -> bytes:
-    """Steps between rising whole numbers, byte by byte of equal weight, which compresses well."""
-    steps = np.diff(rising.astype(np.uint64), prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Steps between rising whole numbers, compressed."""
+    return squeeze(np.diff(rising.astype(np.uint64), prepend=np.uint64(0)))
 
 
 def unpack(data: bytes) -> np.ndarray:
-    steps = np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(np.uint64)
-    return np.cumsum(steps.ravel(), dtype=np.uint64)
+    return np.cumsum(unsqueeze(data, np.uint64), dtype=np.uint64)
 
 
 def starts_of_runs(rising: np.ndarray) -> np.ndarray:
@@ -219,7 +228,7 @@ def answer(questions: pa.Table, counted: pa.Table, upper: tuple[np.ndarray, np.n
     for length in range(3, DEPTH + 1):
         chance = refine(codes, counts, chance, length)
     chance = np.log10(chance).astype(np.float32)
-    found = [chance[np.searchsorted(codes, unpack(c))].tobytes() for c in questions["codes"].to_pylist()]
+    found = [squeeze(chance[np.searchsorted(codes, unpack(c))]) for c in questions["codes"].to_pylist()]
     return pa.table({"block": questions["block"], "tail": questions["tail"], "chances": pa.array(found, pa.binary())})
 
 
@@ -280,7 +289,7 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
 
         tree = found.filter(pc.is_valid(found["tail"])).sort_by("tail")
         codes = np.unique(np.concatenate([np.unique(c) for c in codes_in_turns(symbols(words)[0])]))
-        chances = np.frombuffer(b"".join(tree["chances"].to_pylist()), dtype=np.float32)
+        chances = np.concatenate([unsqueeze(c, np.float32) for c in tree["chances"].to_pylist()])
         total = np.zeros(len(words))
         for first in range(0, len(words), 256):
             # The number of the text fits the byte that codes leave free, so that plain sorting brings equal codes together.
