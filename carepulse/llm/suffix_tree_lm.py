@@ -15,6 +15,10 @@ therefore never gathered: counts are rows of a table, one for each pair of last
 context bytes, from which a task builds that subtree.  Blocks of texts ask the
 subtrees for the probabilities of their distinct runs of bytes and sum them up
 per text.
+
+Words are counted the same way.  A block sends its distinct words, sorted and
+compressed, in a few shares dealt by hash, and gets back bare counts in the same
+order, so that no word crosses the network more than once per block.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pandas.util import hash_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,10 +46,13 @@ BLOCK_BYTES = 6_000_000
 CHUNK = 8_000_000
 # Most blocks whose counts, or questions, for one subtree meet in one group.
 FAN = 256
+# Blocks of texts for each share of the vocabulary; a task holds about as many distinct words as these blocks do.
+SHARE_BLOCKS = 8
 
 LOW_BYTE = np.uint64(255)
 CONTEXT = np.uint64(0x00FFFFFFFFFFFF00)
-ASKED = "block int, tail int, word binary, n long, codes binary, counts binary"
+ASKED = "block int, tail int, share int, codes binary, counts binary"
+KNOWN = "block int, share int, counts binary, n long, v long"
 
 
 def split_words(texts: pa.Array) -> pa.ListArray:
@@ -52,6 +60,15 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
 
 
+def vocabulary(distinct: pa.Array, shares: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the words in ``distinct``, by share and then in byte order, and the share of each; the empty string is no word."""
+    order = pc.sort_indices(distinct).to_numpy()
+    order = order[pc.binary_length(distinct).to_numpy()[order] > 0]
+    share = hash_array(distinct.to_numpy(zero_copy_only=False)[order], categorize=False) % np.uint64(shares)
+    dealt = np.argsort(share, kind="stable")
+    return order[dealt], share[dealt]
+
+
 def symbols(words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes that the model reads, all texts in one run, and the number of bytes to predict in each text.
 
@@ -96,6 +113,15 @@ def unpack(data: bytes) -> np.ndarray:
     return np.cumsum(unsqueeze(data, np.uint64), dtype=np.uint64)
 
 
+def pack_words(words: pa.Array) -> bytes:
+    """Words, which hold no spaces, compressed."""
+    return zstandard.ZstdCompressor(level=3).compress(b" ".join(words.to_pylist()))
+
+
+def unpack_words(data: bytes) -> pa.Array:
+    return pa.array(zstandard.ZstdDecompressor().decompress(data).split(b" "), pa.binary())
+
+
 def starts_of_runs(rising: np.ndarray) -> np.ndarray:
     """True where a sorted array takes a new value."""
     new = np.ones(len(rising), dtype=bool)
@@ -103,6 +129,12 @@ def starts_of_runs(rising: np.ndarray) -> np.ndarray:
     return new
 
 
+def distinct_numbers(numbers: np.ndarray) -> np.ndarray:
+    """Distinct values in rising order; sorts ``numbers`` in place, which is many times faster than hashing them."""
+    numbers.sort()
+    return numbers[starts_of_runs(numbers)]
+
+
 def add_up(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct codes in rising order with the sums of their counts."""
     # A stable sort merges what is sorted in parts already.
@@ -144,16 +176,17 @@ def refine(codes: np.ndarray, counts: np.ndarray, chance: np.ndarray, length: in
     return np.where(state[group], own, below)[pair]
 
 
-def ask(table: pa.Table) -> pa.Table:
-    """Word counts and byte counts of a block of texts; what only held-out texts hold has count zero."""
+def ask(table: pa.Table, shares: int) -> pa.Table:
+    """Word counts by share and byte counts by tail of a block of texts; what only held-out texts hold has count zero."""
     block, held = table["block"][0].as_py(), table["held_out"].to_numpy()
     words = split_words(table["text"].combine_chunks())
     each = words.flatten().dictionary_encode()
     learned = np.repeat(~held, words.value_lengths().to_numpy())
     n = np.bincount(each.indices.to_numpy(), weights=learned, minlength=len(each.dictionary)).astype(np.int64)
-    vocabulary = each.dictionary.cast(pa.binary())
-    real = pc.greater(pc.binary_length(vocabulary), 0)
-    vocabulary, n = vocabulary.filter(real), pa.array(n).filter(real)
+    distinct = each.dictionary.cast(pa.binary())
+    order, share = vocabulary(distinct, shares)
+    first = np.flatnonzero(starts_of_runs(share))
+    dealt, parts = share[first], [order[i:j] for i, j in zip(first, [*first[1:], len(order)])]
 
     read, sizes = symbols(words)
     learned, at, turns = np.repeat(~held, sizes), 0, []
@@ -166,16 +199,35 @@ def ask(table: pa.Table) -> pa.Table:
         if len(first):
             turns.append((found[first] >> np.uint64(1), np.add.reduceat(found & np.uint64(1), first).astype(np.int64)))
     codes, counts = turns[0] if len(turns) == 1 else add_up(*(np.concatenate(x) for x in zip(*turns)))
-    tails, first = np.unique(codes >> np.uint64(8 * (DEPTH - 1)), return_index=True)
-    cuts = list(zip(first, [*first[1:], len(codes)]))
-    a, b = len(vocabulary), len(tails)
+    tails = codes >> np.uint64(8 * (DEPTH - 1))
+    first = np.flatnonzero(starts_of_runs(tails))
+    tails, cuts = tails[first], list(zip(first, [*first[1:], len(codes)]))
+    a, b = len(parts), len(tails)
     return pa.table({
         "block": pa.array(np.full(a + b, block, dtype=np.int32)),
         "tail": pa.concat_arrays([pa.nulls(a, pa.int32()), pa.array(tails.astype(np.int32))]),
-        "word": pa.concat_arrays([vocabulary, pa.nulls(b, pa.binary())]),
-        "n": pa.concat_arrays([n, pa.nulls(b, pa.int64())]),
-        "codes": pa.concat_arrays([pa.nulls(a, pa.binary()), pa.array([pack(codes[i:j]) for i, j in cuts], pa.binary())]),
-        "counts": pa.concat_arrays([pa.nulls(a, pa.binary()), pa.array([pack(np.cumsum(counts[i:j])) for i, j in cuts], pa.binary())]),
+        "share": pa.concat_arrays([pa.array(dealt.astype(np.int32)), pa.nulls(b, pa.int32())]),
+        "codes": pa.array([pack_words(distinct.take(pa.array(p))) for p in parts] + [pack(codes[i:j]) for i, j in cuts], pa.binary()),
+        "counts": pa.array([squeeze(n[p]) for p in parts] + [pack(np.cumsum(counts[i:j])) for i, j in cuts], pa.binary()),
+    })
+
+
+def count_words(table: pa.Table) -> pa.Table:
+    """Counts over all blocks of one share of the vocabulary, given to each block in the order of its words.
+
+    The first row also has the sum of the counts, ``n``, and the number of words learned, ``v``.
+    """
+    asked = [unpack_words(c) for c in table["codes"].to_pylist()]
+    ends = np.cumsum([len(a) for a in asked])
+    each = pa.concat_arrays(asked).dictionary_encode()
+    place = each.indices.to_numpy()
+    counts = np.concatenate([unsqueeze(c, np.int64) for c in table["counts"].to_pylist()])
+    total = np.bincount(place, weights=counts).astype(np.int64)
+    rest = [0] * (len(asked) - 1)
+    return pa.table({
+        "block": table["block"], "share": table["share"],
+        "counts": pa.array([squeeze(total[p]) for p in np.split(place, ends[:-1])], pa.binary()),
+        "n": pa.array([int(total.sum()), *rest], pa.int64()), "v": pa.array([int((total > 0).sum()), *rest], pa.int64()),
     })
 
 
@@ -255,12 +307,13 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
     # The hash of the text deals out rows without an id as well.
     rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int"))
 
-    asked = saved(rows.groupBy("block").applyInArrow(ask, ASKED), f"{folder}/asked")
-    words = asked.where("word is not null").select("block", "word", "n")
+    shares = -(-blocks // SHARE_BLOCKS)
+    asked = saved(rows.groupBy("block").applyInArrow(lambda texts: ask(texts, shares), ASKED), f"{folder}/asked")
     ends = rows.where(~F.col("held_out")).count()
-    counted = saved(words.groupBy("word").agg(F.sum("n").alias("c")).where("c > 0"), f"{folder}/vocabulary")
-    seen = counted.agg(F.sum("c").alias("n"), F.count("*").alias("v")).first()
-    n, v = (seen["n"] or 0) + ends, seen["v"] + (ends > 0)
+    words = asked.where("share is not null").select("block", "share", "codes", "counts")
+    word_counts = saved(words.groupBy("share").applyInArrow(count_words, KNOWN), f"{folder}/words")
+    seen = word_counts.agg(F.sum("n").alias("n"), F.sum("v").alias("v")).first()
+    n, v = (seen["n"] or 0) + ends, (seen["v"] or 0) + (ends > 0)
 
     runs = asked.where("tail is not null").select("block", "tail", "codes", "counts")
     merged = count_runs(runs, blocks, folder)
@@ -270,7 +323,7 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
     questions = runs.select("block", "tail", "codes", part.alias("part")).groupBy("tail", "part")
     counts = merged.select("tail", "codes", "counts", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part")).groupBy("tail", "part")
     chances = questions.cogroup(counts).applyInArrow(lambda asking, counted: answer(asking, counted, upper.value), "block int, tail int, chances binary")
-    answers = words.select("block", "word").join(counted, "word").unionByName(chances, allowMissingColumns=True)
+    answers = word_counts.select("block", "share", "counts").unionByName(chances, allowMissingColumns=True)
 
     def logarithm(count: np.ndarray | int) -> np.ndarray:
         return np.log10((count + 0.5) / (n + 0.5 * (v + 1)))
@@ -280,15 +333,18 @@ def score(documents: DataFrame, folder: str, held_out: str = "held_out") -> Data
         each, text = words.flatten(), np.repeat(np.arange(len(words)), words.value_lengths().to_numpy())
         real = pc.greater(pc.binary_length(each), 0).to_numpy(zero_copy_only=False)
         each = each.dictionary_encode()
-        known = found.filter(pc.is_valid(found["word"]))
-        place = pc.index_in(each.dictionary.cast(pa.binary()), value_set=known["word"].combine_chunks())
-        count = np.concatenate([known["c"].to_numpy(), [0]])[pc.fill_null(place, -1).to_numpy()][each.indices.to_numpy()]
+        known = found.filter(pc.is_valid(found["share"])).sort_by("share")
+        learned = np.zeros(len(each.dictionary), dtype=np.int64)
+        order, _ = vocabulary(each.dictionary.cast(pa.binary()), shares)
+        if len(order):
+            learned[order] = np.concatenate([unsqueeze(c, np.int64) for c in known["counts"].to_pylist()])
+        count = learned[each.indices.to_numpy()]
         n_words = np.bincount(text, weights=real, minlength=len(words)).astype(np.int64)
         n_known = np.bincount(text, weights=count > 0, minlength=len(words)).astype(np.int64)
         base = np.bincount(text, weights=logarithm(count) * real, minlength=len(words))
 
         tree = found.filter(pc.is_valid(found["tail"])).sort_by("tail")
-        codes = np.unique(np.concatenate([np.unique(c) for c in codes_in_turns(symbols(words)[0])]))
+        codes = distinct_numbers(np.concatenate([distinct_numbers(c) for c in codes_in_turns(symbols(words)[0])]))
         chances = np.concatenate([unsqueeze(c, np.float32) for c in tree["chances"].to_pylist()])
         total = np.zeros(len(words))
         for first in range(0, len(words), 256):
