@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carepulse.functions.time import years_between
@@ -33,6 +33,11 @@ def _pct(n: Column, total: Column) -> Column:
     return F.try_divide(n.cast("double") * 100.0, total.cast("double"))
 
 
+def _sum_of_groups(count: str) -> Column:
+    """Total over the few rows of an aggregate, so that the rows behind it are read once."""
+    return F.sum(count).over(Window.partitionBy())
+
+
 def _age_ok(end: dt.date) -> Column:
     age = years_between(F.col("birth_date"), F.lit(end).cast("date"))
     return F.coalesce(age.between(MIN_AGE, MAX_AGE), F.lit(False))
@@ -79,12 +84,11 @@ def numerator_breakdown(measure: DataFrame) -> DataFrame:
     counts = measure.groupBy(
         F.coalesce(F.col("numerator_reason"), F.lit(CONTROLLED_LABEL)).alias("category")
     ).agg(F.count(F.lit(1)).alias("patient_count"))
-    total = measure.agg(F.count(F.lit(1)).alias("_total"))
     share = F.round(
         (F.col("patient_count").cast("decimal(38,6)") * 100) / F.col("_total").cast("decimal(38,6)"), 1
     ).cast("double")
     return (
-        counts.crossJoin(F.broadcast(total))
+        counts.withColumn("_total", _sum_of_groups("patient_count"))
         .select("category", "patient_count", share.alias("pct"))
         .orderBy(F.desc("patient_count"), F.asc("category"))
     )
@@ -117,9 +121,8 @@ def hba1c_histogram(
     in_range = measure.where(v.isNotNull() & (v >= lo) & (v <= hi))
     bin_no = F.least(F.floor((v - F.lit(lo)) / F.lit(width)) + 1, F.lit(n_bins)).cast("int")
     counts = in_range.groupBy(bin_no.alias("bin")).agg(F.count(F.lit(1)).alias("_n"))
-    total = in_range.agg(F.count(F.lit(1)).alias("_in_range"))
     bins = spark.range(1, n_bins + 1).select(F.col("id").cast("int").alias("bin"))
-    out = bins.join(counts, "bin", "left").crossJoin(F.broadcast(total))
+    out = bins.join(counts, "bin", "left").withColumn("_in_range", F.coalesce(_sum_of_groups("_n"), F.lit(0)))
     count = F.coalesce(F.col("_n"), F.lit(0)).cast("bigint")
     density = F.coalesce(F.try_divide(count.cast("double"), F.col("_in_range") * F.lit(width)), F.lit(0.0))
     return out.select(
@@ -150,34 +153,25 @@ def scenario_rates(
     benchmark_rate: float = BENCHMARK_RATE,
 ) -> DataFrame:
     """The actual rate beside rates implied by given poor-control shares, and a benchmark."""
-    actual = rate.select(
-        F.lit("actual").alias("scenario"),
-        "denominator",
-        "no_result",
-        F.col("poor_tested").alias("poor_control_tested"),
-        F.col("numerator").alias("total_numerator"),
-        "rate",
-    )
-    shares = spark.createDataFrame(scenarios, "scenario string, share double")
     tested = F.col("denominator") - F.col("no_result")
-    poor = F.floor(tested.cast("double") * F.col("share")).cast("bigint")
-    implied = rate.crossJoin(F.broadcast(shares)).select(
-        "scenario",
-        "denominator",
-        "no_result",
-        poor.alias("poor_control_tested"),
-        (poor + F.col("no_result")).alias("total_numerator"),
-        _pct(poor + F.col("no_result"), F.col("denominator")).alias("rate"),
-    )
-    bench = rate.select(
-        F.lit("benchmark").alias("scenario"),
-        F.lit(None).cast("bigint").alias("denominator"),
-        F.lit(None).cast("bigint").alias("no_result"),
-        F.lit(None).cast("bigint").alias("poor_control_tested"),
-        F.lit(None).cast("bigint").alias("total_numerator"),
-        F.lit(float(benchmark_rate)).alias("rate"),
+
+    def row(scenario: str, poor: Column, total: Column, percent: Column) -> Column:
+        return F.struct(
+            F.lit(scenario).alias("scenario"), F.col("denominator"), F.col("no_result"),
+            poor.alias("poor_control_tested"), total.alias("total_numerator"), percent.alias("rate"),
+        )
+
+    rows = [row("actual", F.col("poor_tested"), F.col("numerator"), F.col("rate"))]
+    for name, share in scenarios:
+        poor = F.floor(tested.cast("double") * F.lit(share)).cast("bigint")
+        total = poor + F.col("no_result")
+        rows.append(row(name, poor, total, _pct(total, F.col("denominator"))))
+    none = F.lit(None).cast("bigint")
+    benchmark = F.struct(
+        F.lit("benchmark").alias("scenario"), none.alias("denominator"), none.alias("no_result"),
+        none.alias("poor_control_tested"), none.alias("total_numerator"), F.lit(float(benchmark_rate)).alias("rate"),
     )
-    return actual.unionByName(implied).unionByName(bench)
+    return rate.select(F.inline(F.array(*rows, benchmark)))
 
 
 def denominator_audit(

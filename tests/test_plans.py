@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from builders import base_resources, warehouse
 
+from carepulse.plans import diagnostics
+
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -40,3 +42,12 @@ def test_staging_reads_only_its_resource_type_partition(spark, scratch):
         # Fields of the resource are columns of the scan, not read out of whole resources.
         assert all("resource:struct<0:" in line for line in scan), name
     spark.conf.unset("spark.sql.maxMetadataStringLength")
+
+
+def test_shares_and_scenarios_read_the_measure_once(spark):
+    measure = spark.range(1).selectExpr("'a' patient_id", "'NO_RESULT' numerator_reason", "double(id) hba1c_value", "true in_numerator")
+    rates = diagnostics.scenario_rates(spark, diagnostics.measure_rate(measure))
+    for df in (diagnostics.numerator_breakdown(measure), rates):
+        assert _plan(df).count("Range (0, 1") == 1
+    # The second range holds the bins.
+    assert _plan(diagnostics.hba1c_histogram(spark, measure)).count("Range (") == 2
